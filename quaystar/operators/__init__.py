@@ -24,7 +24,7 @@ from quaystar.operators.load import (
     orphans,
     upsert,
 )
-from quaystar.operators.nested import FeedSpec, Level, classify, unknown_field_occurrences, unnest
+from quaystar.operators.nested import FeedSpec, Level, classify, unknown_field_occurrences, unnest, unnest_parents
 from quaystar.sources.warehouse import check_foreign_key, check_not_null, check_unique
 
 __all__ = [
@@ -55,6 +55,7 @@ __all__ = [
     "classify",
     "unknown_field_occurrences",
     "unnest",
+    "unnest_parents",
     "check_foreign_key",
     "check_not_null",
     "check_unique",

@@ -80,7 +80,10 @@ def distinct_rows(df: DataFrame, order: str | None = None) -> DataFrame:
 
 def first_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The row with the smallest ``order`` for each key value (NULL keys group together)."""
+    order = [c for c in order if c not in key]
     rest = [c for c in df.columns if c not in key and c not in order]
+    if not order + rest:
+        return df.select(*key).distinct()
     packed = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_w")
     out = df.groupBy(*key).agg(packed)
     return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order + rest]).select(*df.columns)
@@ -88,7 +91,10 @@ def first_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
 
 def last_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key value."""
+    order = [c for c in order if c not in key]
     rest = [c for c in df.columns if c not in key and c not in order]
+    if not order + rest:
+        return df.select(*key).distinct()
     packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_w")
     out = df.groupBy(*key).agg(packed)
     return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order + rest]).select(*df.columns)

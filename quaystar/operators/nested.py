@@ -130,14 +130,9 @@ def classify(df: DataFrame, spec: FeedSpec, body: str = "body") -> DataFrame:
     return df
 
 
-def unnest(parsed: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
-    """One row per record of every parsed response, with carried ancestor fields.
-
-    Intermediate levels are flattened across the whole response, so ``parent_pos``
-    counts in document order across deliveries and frames; ``record_pos`` is the
-    position inside the record's own array. Empty or missing arrays give no rows.
-    Absent and mistyped fields are NULL; unknown fields are ignored.
-    """
+def unnest_parents(parsed: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
+    """One row per parent of the record level (for calls: per journey), carrying the
+    ancestor fields, the parent position and the typed record array ``_records``."""
     keep = list(keep or [])
     root = F.variant_get(F.col("_v"), _path(spec.root), "variant")
     carried: list[str] = [c for c, _, _ in spec.root_carry]
@@ -150,16 +145,34 @@ def unnest(parsed: DataFrame, spec: FeedSpec, keep: list[str] | None = None) ->
     ppos = spec.parent_pos or "_ppos"
     out = parsed.select(*keep, F.posexplode(parents).alias(ppos, "_p"))
     records = F.try_variant_get(F.col("_p._node"), _path(leaf), f"array<{spec.record_type}>")
-    out = out.select(*keep, ppos, *[F.col(f"_p.{c}").alias(c) for c in carried], F.posexplode(records).alias(spec.record_pos, "_r"))
+    cols = [F.col(c) for c in keep] + [F.col(ppos).cast("int").alias(ppos)]
+    for c in carried:
+        e = F.col(f"_p.{c}")
+        cols.append((wall_clock(e) if c in spec.timestamp_columns else e).alias(c))
+    return out.select(*cols, records.alias("_records"))
+
+
+def unnest(parsed: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
+    """One row per record of every parsed response, with carried ancestor fields.
+
+    Intermediate levels are flattened across the whole response, so ``parent_pos``
+    counts in document order across deliveries and frames; ``record_pos`` is the
+    position inside the record's own array. Empty or missing arrays give no rows.
+    Absent and mistyped fields are NULL; unknown fields are ignored.
+    """
+    keep = list(keep or [])
+    carried = [c for c, _, _ in spec.root_carry] + [c for lvl in spec.levels[:-1] for c, _, _ in lvl.carry]
+    ppos = spec.parent_pos or "_ppos"
+    out = unnest_parents(parsed, spec, keep).select(
+        *keep, ppos, *carried, F.posexplode("_records").alias(spec.record_pos, "_r")
+    )
     cols: list[Column] = [F.col(c) for c in keep]
     if spec.parent_pos:
-        cols.append(F.col(ppos).cast("int").alias(ppos))
+        cols.append(F.col(ppos))
     cols.append(F.col(spec.record_pos).cast("int").alias(spec.record_pos))
-    names = carried + [c for c, _ in spec.record_columns]
-    exprs = {c: F.col(c) for c in carried}
-    exprs.update({c: F.col(f"_r.{f}") for c, f in spec.record_columns})
-    for c in names:
-        e = exprs[c]
+    cols += [F.col(c) for c in carried]
+    for c, f in spec.record_columns:
+        e = F.col(f"_r.{f}")
         if c in spec.timestamp_columns:
             e = wall_clock(e)
         cols.append(e.alias(c))

@@ -16,7 +16,7 @@ from quaystar import specs
 from quaystar.operators.load import assign_ids, insert_ignore
 from quaystar.operators.nested import FeedSpec, classify, unknown_field_occurrences, unnest
 from quaystar.plans.feeds import FEEDS, LINES, STOPS, TIMETABLE
-from quaystar.session import run_dir
+from quaystar.plans.common import seeded_warehouse
 from quaystar.sources.inputs import read_source
 from quaystar.sources.warehouse import Warehouse
 
@@ -161,11 +161,6 @@ def load_feed(wh: Warehouse, feed: str, responses: DataFrame, load: int | None =
 # ---------------------------------------------------------------- registered jobs
 
 
-def _bronze_warehouse(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
-    seeds = {t: read_source(spark, source_dir, t) for t in ("raw_calls", "raw_lines", "raw_stops")}
-    return Warehouse(spark, run_dir(spark, label), seeds)
-
-
 def parse_timetable_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify every saved timetable response: parsed, or rejected with a reason."""
     return payload_report(read_source(spark, source_dir, "timetable_responses"), TIMETABLE)
@@ -209,17 +204,17 @@ def payload_unknown_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def timetable_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the new calls of the saved timetable responses to bronze; return them."""
-    wh = _bronze_warehouse(spark, source_dir, "timetable-bronze")
+    wh = seeded_warehouse(spark, source_dir, "timetable-bronze")
     return load_feed(wh, "timetable", read_source(spark, source_dir, "timetable_responses"))
 
 
 def lines_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append new line versions of the saved lines responses to bronze; return them."""
-    wh = _bronze_warehouse(spark, source_dir, "lines-bronze")
+    wh = seeded_warehouse(spark, source_dir, "lines-bronze")
     return load_feed(wh, "lines", read_source(spark, source_dir, "line_responses"))
 
 
 def stops_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the saved stop snapshots to bronze, skipping held records; return them."""
-    wh = _bronze_warehouse(spark, source_dir, "stops-bronze")
+    wh = seeded_warehouse(spark, source_dir, "stops-bronze")
     return load_feed(wh, "stops", read_source(spark, source_dir, "stop_responses"))

@@ -142,6 +142,7 @@ QUARANTINE = struct(
     ("reason", S),
 )
 PROMOTED = struct(("ResponseTimestamp", TS),)
+LINE_WINDOWS = struct(("window_start", TS), ("LineRef", S), ("n_calls", L), ("n_realtime", L))
 
 
 @dataclass(frozen=True)
@@ -186,6 +187,7 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("promoted_calls", PROMOTED, "append"),
         TableSpec("promoted_lines", PROMOTED, "append"),
         TableSpec("promoted_stops", PROMOTED, "append"),
+        TableSpec("line_windows", LINE_WINDOWS, "snapshot", ("window_start", "LineRef")),
     ]
 }
 
