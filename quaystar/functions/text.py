@@ -3,20 +3,18 @@ this is one small vectorised pandas UDF; callers apply it to distinct values onl
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _normal(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", s).strip().casefold()
+def normal_name(col: Column | str) -> Column:
+    """NFC form, outer white space removed, then full Unicode case folding."""
+
+    def normalise(names):
+        import unicodedata
 
+        return names.map(lambda s: unicodedata.normalize("NFC", s).strip().casefold(), na_action="ignore")
 
-@F.pandas_udf(T.StringType())
-def normal_name(names: pd.Series) -> pd.Series:
-    """NFC form, outer white space removed, then full Unicode case folding."""
-    return names.map(_normal, na_action="ignore")
+    udf = F.pandas_udf(normalise, T.StringType())
+    return udf(F.col(col) if isinstance(col, str) else col)

@@ -15,8 +15,15 @@ from quaystar.functions.geo import great_circle_m
 from quaystar.functions.text import normal_name
 from quaystar.functions.timestamps import seconds_between
 from quaystar.operators.batches import latest_batch
-from quaystar.plans.gold import star_from_source
-from quaystar.plans.silver import silver_calls_all, stations_of, stops_state
+from quaystar.plans.gold import DIRECTIONS_REPLAY_SQL, FACT_FULL_HISTORY_SQL, star_from_source
+from quaystar.plans.silver import (
+    LINES_REPLAY_SQL,
+    SILVER_CALLS_PENDING_SQL,
+    STOPS_REPLAY_SQL,
+    silver_calls_all,
+    stations_of,
+    stops_state,
+)
 from quaystar.sources.inputs import read_source
 
 TS = "ResponseTimestamp"
@@ -347,3 +354,138 @@ def line_change_log_of(raw_lines: DataFrame) -> DataFrame:
 def line_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each change of a line's attributes across the bronze line history."""
     return line_change_log_of(read_source(spark, source_dir, "raw_lines"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of the analyses above; the star tables are spelled out from
+# bronze with the silver and gold statements.
+
+_FACT = f"({FACT_FULL_HISTORY_SQL})"
+_STATIONS = f"({STOPS_REPLAY_SQL})"
+_LINES = f"({LINES_REPLAY_SQL})"
+_SILVER = f"({SILVER_CALLS_PENDING_SQL})"
+
+
+def _haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    return (
+        f"2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))"
+    )
+
+
+FACT_STAR_VIEW_SQL = f"""
+SELECT f.id, f.StopCode, s.StopName, s.LogicalStopCode, s.Longitude, s.Latitude,
+       f.LineRef, l.LineName, l.RouteType, l.LineHidden,
+       d.DirectionRef AS direction_ref, d.DestinationName, d.Via,
+       f.ExpectedDepartureTime, f.ExpectedArrivalTime
+FROM {_FACT} f JOIN {_STATIONS} s ON f.StopCode = s.StopCode
+JOIN {_LINES} l ON f.LineRef = l.LineRef
+JOIN ({DIRECTIONS_REPLAY_SQL}) d ON f.DirectionRef = d.id
+"""
+
+CALLS_PER_LINE_HOUR_SQL = f"""
+SELECT LineRef, CAST(ExpectedDepartureTime AS DATE) AS dep_date, CAST(hour(ExpectedDepartureTime) AS INTEGER) AS dep_hour,
+       count(*) AS n_predictions, count(DISTINCT StopCode) AS n_stops
+FROM {_FACT} f GROUP BY 1, 2, 3
+"""
+
+BUSIEST_STOPS_TOPK_SQL = f"""
+WITH c AS (SELECT StopCode, count(*) AS n_predictions FROM {_FACT} f GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY n_predictions DESC, StopCode ASC) AS INTEGER) AS rank FROM c)
+SELECT r.rank, r.StopCode, s.StopName, r.n_predictions
+FROM r LEFT JOIN {_STATIONS} s ON r.StopCode = s.StopCode WHERE r.rank <= 20
+"""
+
+UNUSED_STATIONS_SQL = f"""
+SELECT StopCode, StopName, IsFlexhopStop FROM {_STATIONS} s
+WHERE StopCode NOT IN (SELECT StopCode FROM {_FACT} f)
+"""
+
+LINE_STOP_COUNTS_SQL = f"""
+SELECT LineRef, count(DISTINCT StopCode) AS n_stops, count(DISTINCT DirectionRef) AS n_directions, count(*) AS n_predictions
+FROM {_FACT} f GROUP BY 1
+"""
+
+_DWELL = "(epoch_us(ExpectedDepartureTime) - epoch_us(ExpectedArrivalTime)) // 1000000"
+
+STOP_DWELL_STATS_SQL = f"""
+WITH d AS (SELECT StopCode, {_DWELL} AS dwell FROM {_SILVER} s)
+SELECT StopCode, count(*) AS n_calls, avg(dwell) AS avg_dwell_s, max(dwell) AS max_dwell_s,
+       avg(CASE WHEN dwell = 0 THEN 1.0 ELSE 0.0 END) AS zero_share
+FROM d GROUP BY 1
+"""
+
+REALTIME_SHARE_BY_LINE_SQL = f"""
+SELECT LineRef, count(*) AS n_calls, count(*) FILTER (WHERE IsRealTime) AS n_realtime,
+       (count(*) FILTER (WHERE IsRealTime)) / count(*) AS share
+FROM {_SILVER} s GROUP BY 1
+"""
+
+SHORT_TURN_SHARE_SQL = f"""
+WITH d AS (SELECT LineRef, DirectionRef, DestinationName, count(*) AS n FROM {_SILVER} s GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY LineRef, DirectionRef ORDER BY n DESC, DestinationName ASC) AS rn FROM d)
+SELECT LineRef, DirectionRef, CAST(sum(n) AS BIGINT) AS n_calls, count(*) AS n_destinations,
+       max(DestinationName) FILTER (WHERE rn = 1) AS main_destination,
+       max(n) FILTER (WHERE rn = 1) / sum(n) AS main_share
+FROM r GROUP BY 1, 2
+"""
+
+STATION_CENTROIDS_SQL = f"""
+SELECT LogicalStopCode, count(*) AS n_quays, avg(Longitude) AS lon, avg(Latitude) AS lat, min(StopName) AS name
+FROM {_STATIONS} s GROUP BY 1
+"""
+
+STOP_POSITION_OUTLIERS_SQL = f"""
+WITH s AS {_STATIONS},
+c AS (SELECT LogicalStopCode, avg(Longitude) AS lon, avg(Latitude) AS lat FROM s GROUP BY 1 HAVING count(*) >= 2),
+d AS (SELECT s.StopCode, s.LogicalStopCode, {_haversine_sql("s.Longitude", "s.Latitude", "c.lon", "c.lat")} AS distance_m
+      FROM s JOIN c ON s.LogicalStopCode = c.LogicalStopCode)
+SELECT * FROM d WHERE distance_m > 300
+"""
+
+STALE_STATIONS_SQL = f"""
+SELECT StopCode, ResponseTimestamp AS last_seen FROM {_STATIONS} s
+WHERE StopCode NOT IN (SELECT StopCode FROM raw_stops
+                       WHERE StopCode IS NOT NULL AND ResponseTimestamp = (SELECT max(ResponseTimestamp) FROM raw_stops))
+"""
+
+STOP_MOVES_SQL = f"""
+WITH r AS (SELECT * FROM raw_stops WHERE ResponseTimestamp IS NOT NULL AND Longitude IS NOT NULL AND Latitude IS NOT NULL
+           AND NOT isnan(Longitude) AND NOT isnan(Latitude)),
+l AS (SELECT StopPointRef, ResponseTimestamp, arg_max(StopCode, ingest_seq) AS StopCode,
+             arg_max(Longitude, ingest_seq) AS lon, arg_max(Latitude, ingest_seq) AS lat FROM r GROUP BY 1, 2),
+p AS (SELECT StopPointRef, StopCode, lag(ResponseTimestamp) OVER w AS from_ts, ResponseTimestamp AS to_ts,
+             lag(lon) OVER w AS lon0, lag(lat) OVER w AS lat0, lon, lat
+      FROM l WINDOW w AS (PARTITION BY StopPointRef ORDER BY ResponseTimestamp)),
+d AS (SELECT StopPointRef, StopCode, from_ts, to_ts, {_haversine_sql("lon0", "lat0", "lon", "lat")} AS distance_m
+      FROM p WHERE from_ts IS NOT NULL)
+SELECT * FROM d WHERE distance_m > 10
+"""
+
+LINE_COLOUR_ISSUES_SQL = f"""
+WITH l AS {_LINES},
+v AS (SELECT LineRef, 'RouteColor' AS column_name, RouteColor AS value FROM l
+      UNION ALL SELECT LineRef, 'RouteTextColor', RouteTextColor FROM l),
+i AS (SELECT *, CASE WHEN value IS NULL THEN 'missing'
+                     WHEN regexp_full_match(value, '#[0-9A-F]{{6}}') THEN NULL
+                     WHEN regexp_full_match(value, '#[0-9A-Fa-f]{{6}}') THEN 'lower_case'
+                     ELSE 'malformed' END AS issue FROM v)
+SELECT * FROM i WHERE issue IS NOT NULL
+"""
+
+LINE_CHANGE_LOG_SQL = """
+WITH r AS (SELECT *, row_number() OVER w AS rn,
+             lag(LineName) OVER w AS p1, lag(RouteType) OVER w AS p2, lag(RouteColor) OVER w AS p3,
+             lag(RouteTextColor) OVER w AS p4, lag(LineHidden) OVER w AS p5
+           FROM raw_lines WHERE ResponseTimestamp IS NOT NULL
+           WINDOW w AS (PARTITION BY LineRef ORDER BY ResponseTimestamp, ingest_seq)),
+c AS (SELECT LineRef, ResponseTimestamp, ingest_seq,
+        CASE WHEN rn = 1 THEN ['new'] ELSE list_filter([
+          CASE WHEN LineName IS DISTINCT FROM p1 THEN 'LineName' END,
+          CASE WHEN RouteType IS DISTINCT FROM p2 THEN 'RouteType' END,
+          CASE WHEN RouteColor IS DISTINCT FROM p3 THEN 'RouteColor' END,
+          CASE WHEN RouteTextColor IS DISTINCT FROM p4 THEN 'RouteTextColor' END,
+          CASE WHEN LineHidden IS DISTINCT FROM p5 THEN 'LineHidden' END], lambda x: x IS NOT NULL) END AS changed
+      FROM r)
+SELECT * FROM c WHERE len(changed) > 0
+"""

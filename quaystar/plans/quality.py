@@ -20,7 +20,7 @@ from quaystar.operators.batches import latest_batch, rank_batches
 from quaystar.operators.clean import distinct_rows, is_complete
 from quaystar.plans.bronze import classify_responses, parsed
 from quaystar.plans.feeds import TIMETABLE
-from quaystar.plans.silver import silver_calls_latest
+from quaystar.plans.silver import SILVER_CALLS_LATEST_SQL, silver_calls_latest
 from quaystar.sources.inputs import read_source
 from quaystar.sources.warehouse import check_not_null
 
@@ -291,3 +291,101 @@ def duplicate_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_responses_of({f: read_source(spark, source_dir, t) for f, t in names.items()})
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of the reports above over tables registered under their names.
+
+_KEY_SQL = ", ".join(specs.CALL_KEY)
+_KEY_COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in specs.CALL_KEY)
+_LABEL_SQL = "LineRef || '-' || DirectionRef || '-' || DestinationName"
+
+BRONZE_BATCHES_SQL = """
+WITH t AS (
+  SELECT 'raw_calls' AS table_name, ResponseTimestamp AS response_ts, count(*) AS n_rows FROM raw_calls GROUP BY 2
+  UNION ALL SELECT 'raw_lines', ResponseTimestamp, count(*) FROM raw_lines GROUP BY 2
+  UNION ALL SELECT 'raw_stops', ResponseTimestamp, count(*) FROM raw_stops GROUP BY 2)
+SELECT table_name, response_ts,
+       CAST(dense_rank() OVER (PARTITION BY table_name ORDER BY response_ts DESC NULLS LAST) AS INTEGER) AS batch_rank,
+       n_rows
+FROM t
+"""
+
+
+def _null_count_sql(table: str, column: str, double: bool) -> str:
+    cond = f"{column} IS NULL" + (f" OR isnan({column})" if double else "")
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) FILTER (WHERE {cond}) AS null_count FROM {table}"
+
+
+REQUIRED_COLUMN_NULLS_SQL = "\nUNION ALL\n".join(
+    _null_count_sql(t, c, c in ("Longitude", "Latitude")) for t, cols in REQUIRED_BY_TABLE.items() for c in cols
+)
+
+NULL_PROFILE_BY_BATCH_SQL = """
+SELECT ResponseTimestamp AS response_ts, count(*) AS n_rows,
+  count(*) FILTER (WHERE StopPointName IS NULL) AS null_stop_name,
+  count(*) FILTER (WHERE DestinationShortName IS NULL) AS null_short_name,
+  count(*) FILTER (WHERE ExpectedArrivalTime IS NULL) AS null_arrival,
+  count(*) FILTER (WHERE ExpectedDepartureTime IS NULL) AS null_departure,
+  count(*) FILTER (WHERE IsCheckOut IS NULL) AS null_checkout,
+  count(*) FILTER (WHERE LineRef IS NULL) AS null_line,
+  count(*) FILTER (WHERE DirectionRef IS NULL) AS null_direction
+FROM raw_calls WHERE ResponseTimestamp IS NOT NULL GROUP BY 1
+"""
+
+DUPLICATE_CALL_KEYS_SQL = f"""
+SELECT {_KEY_SQL}, count(*) AS n_rows, min(id) AS first_id
+FROM raw_calls WHERE {_KEY_COMPLETE_SQL}
+GROUP BY {_KEY_SQL} HAVING count(*) > 1
+"""
+
+DIRECTION_KEY_COLLISIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT LineRef, DirectionRef, DestinationName FROM raw_calls
+           WHERE LineRef IS NOT NULL AND DirectionRef IS NOT NULL AND DestinationName IS NOT NULL)
+SELECT md5({_LABEL_SQL}) AS id, min({_LABEL_SQL}) AS label, count(*) AS n_triples
+FROM t GROUP BY 1 HAVING count(*) > 1
+"""
+
+DIRECTION_UPSERT_CONFLICTS_SQL = f"""
+WITH s AS ({SILVER_CALLS_LATEST_SQL}),
+v AS (SELECT DISTINCT md5({_LABEL_SQL}) AS id, DirectionRef, DestinationName, DestinationShortName, Via, ResponseTimestamp FROM s)
+SELECT id, count(*) AS n_variants,
+       CAST(count(DISTINCT Via) + max(CASE WHEN Via IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_vias
+FROM v GROUP BY id HAVING count(*) > 1
+"""
+
+_STOP_COLS = ", ".join(specs.STOP_FIELDS)
+_STOP_FULL = " AND ".join(f"{c} IS NOT NULL" for c in specs.STOP_FIELDS) + " AND NOT isnan(Longitude) AND NOT isnan(Latitude)"
+
+STOP_KEEP_LAST_LOSSES_SQL = f"""
+WITH c AS (SELECT {_STOP_COLS}, min(ingest_seq) AS ingest_seq FROM raw_stops
+           WHERE ResponseTimestamp = (SELECT max(ResponseTimestamp) FROM raw_stops) GROUP BY ALL),
+f AS (SELECT *, coalesce({_STOP_FULL}, false) AS is_full FROM c),
+l AS (SELECT StopCode, max(ingest_seq) AS dropped_seq, arg_max(is_full, ingest_seq) AS last_full,
+             max(ingest_seq) FILTER (WHERE is_full) AS complete_seq FROM f GROUP BY StopCode)
+SELECT StopCode, dropped_seq, complete_seq FROM l WHERE NOT last_full AND complete_seq IS NOT NULL
+"""
+
+_ALL_BUT_ID = ", ".join(c for c in specs.CALLS.names if c != "id")
+_CALL_FULL = " AND ".join(f"{c} IS NOT NULL" for c in specs.CALL_REQUIRED)
+
+TIMETABLE_SILVER_REJECTS_SQL = f"""
+WITH b AS (SELECT * FROM raw_calls WHERE ResponseTimestamp = (SELECT max(ResponseTimestamp) FROM raw_calls)),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_ALL_BUT_ID} ORDER BY id) AS dup_rn,
+             coalesce({_CALL_FULL}, false) AS is_full FROM b),
+k AS (SELECT id, row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY id) AS key_rn
+      FROM r WHERE IsCheckOut AND dup_rn = 1 AND is_full),
+x AS (SELECT r.id, CASE WHEN IsCheckOut IS NOT TRUE THEN 'not_checked_out'
+                        WHEN dup_rn > 1 THEN 'duplicate_row'
+                        WHEN NOT is_full THEN 'incomplete'
+                        WHEN key_rn > 1 THEN 'duplicate_key' END AS reason
+      FROM r LEFT JOIN k ON r.id = k.id)
+SELECT id, reason FROM x WHERE reason IS NOT NULL
+"""
+
+POLL_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT ResponseTimestamp AS ts FROM raw_calls WHERE ResponseTimestamp IS NOT NULL),
+g AS (SELECT lag(ts) OVER (ORDER BY ts) AS prev_ts, ts AS next_ts FROM p)
+SELECT prev_ts, next_ts, (epoch_us(next_ts) - epoch_us(prev_ts)) // 1000000 AS gap_seconds
+FROM g WHERE prev_ts IS NOT NULL AND (epoch_us(next_ts) - epoch_us(prev_ts)) // 1000000 > 1800
+"""
