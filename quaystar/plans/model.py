@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quaystar.functions.timestamps import seconds_between
 from quaystar.operators.load import dimension_keys
 from quaystar.plans.silver import lines_state, silver_calls_all
+from quaystar.session import work_dir
 from quaystar.sources.inputs import read_source
 
 TS = "ResponseTimestamp"
@@ -51,11 +52,11 @@ def realtime_examples(silver_calls: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def realtime_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["lead_min"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=0.0, maxIter=50)
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def fit_realtime(examples: DataFrame) -> PipelineModel:
@@ -71,7 +72,10 @@ def realtime_flag_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on polls before the cut-off and score every later silver call."""
     silver = silver_calls_all(read_source(spark, source_dir, "raw_calls"))
     lines = lines_state(read_source(spark, source_dir, "raw_lines"))
-    ex = realtime_examples(silver, lines)
+    # The examples feed the indexer pass and every optimiser iteration: write them
+    # once to the shared folder rather than recomputing silver each time.
+    work_dir(spark)
+    ex = realtime_examples(silver, lines).checkpoint(eager=True)
     cut = F.lit(TRAIN_BEFORE).cast("timestamp_ntz")
     train = ex.where(F.col(TS) < cut)
     test = ex.where(F.col(TS) >= cut)
