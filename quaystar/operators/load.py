@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from quaystar.operators.clean import first_per_key, last_per_key
 from quaystar.sources.warehouse import check_unique
 
-# Dimension key sets up to this many rows are broadcast; larger ones are joined by
-# shuffle (with adaptive skew handling), so a broadcast never grows with the data.
-BROADCAST_KEYS_LIMIT = 2_000_000
+# Dimension key sets whose estimated size is at most this many bytes are broadcast;
+# larger ones are joined by shuffle (with adaptive skew handling), so a broadcast
+# never grows with the data.
+BROADCAST_KEYS_LIMIT = 64 * 1024 * 1024
 
 
 def complete_key(key: list[str]) -> Column:
@@ -111,12 +112,20 @@ def id_bucket(col: str, width: int = 1 << 20) -> Column:
     return F.floor(F.col(col) / F.lit(width))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (file sizes for stored tables,
+    propagated through the plan); computing it runs no job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
 def dimension_keys(dim: DataFrame, key: str, limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
-    """Distinct keys of a dimension, marked for broadcast only if their count is
-    within ``limit`` (checked, not assumed)."""
+    """Distinct keys of a dimension, marked for broadcast only if their estimated
+    size is within ``limit`` bytes (checked, not assumed). Larger key sets are left to
+    a shuffle join, which adaptive execution may still turn into a broadcast from
+    the measured size."""
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-    n = keys.count()
-    return F.broadcast(keys) if n <= limit else keys
+    return F.broadcast(keys) if estimated_bytes(keys) <= limit else keys
 
 
 def match_dimensions(fact: DataFrame, dims: list[tuple[DataFrame, str]], limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:

@@ -27,7 +27,7 @@ class Level:
     """One array level of a feed, below its parent object."""
 
     name: str
-    # (output column, path relative to an element, SQL type); carried down to records.
+    # (output column, dotted field path inside an element, SQL type); carried down.
     carry: tuple[tuple[str, str, str], ...] = ()
 
 
@@ -69,22 +69,6 @@ def _level_ok(name: str):
     return lambda n: _absent(n, name) | _array(n, name).isNotNull()
 
 
-def _descend(lvl: Level, carried: tuple[str, ...]):
-    """Element builder for one level: carried fields, this level's fields, the node."""
-
-    def step(p):
-        return F.transform(
-            F.coalesce(_array(p["_node"], lvl.name), _empty()),
-            lambda e: F.struct(
-                *[p[c].alias(c) for c in carried],
-                *[F.try_variant_get(e, path, t).alias(c) for c, path, t in lvl.carry],
-                e.alias("_node"),
-            ),
-        )
-
-    return step
-
-
 def _object_or_elements(k: str):
     """An object child as a one-element list; an array child as its elements."""
     return lambda n: F.coalesce(
@@ -99,57 +83,118 @@ def classify(df: DataFrame, spec: FeedSpec, body: str = "body") -> DataFrame:
 
     ``reason`` is ``null_body``, ``invalid_json`` or ``wrong_shape`` (the root is not
     an object, or an array level holds something other than an array). Counts and the
-    timestamp are NULL for rejected rows.
+    timestamp are NULL for rejected rows. The shape checks bind the parsed document
+    once (as a lambda argument), so an optimizer that inlines them elsewhere still
+    parses each body once per evaluation.
     """
-    v = F.try_parse_json(F.col(body))
-    df = df.withColumn("_v", v)
-    root = F.variant_get(F.col("_v"), _path(spec.root), "variant")
-    root_ok = F.try_variant_get(F.col("_v"), _path(spec.root), "struct<>").isNotNull()
-    nodes = F.array(root)
-    shape_ok = root_ok
-    level_nodes: dict[str, Column] = {}
-    for lvl in spec.levels:
-        ok = F.forall(nodes, _level_ok(lvl.name))
-        shape_ok = shape_ok & ok
-        nodes = _children(nodes, lvl.name)
-        level_nodes[lvl.name] = nodes
-    reason = (
-        F.when(F.col(body).isNull(), F.lit("null_body"))
-        .when(F.col("_v").isNull(), F.lit("invalid_json"))
-        .when(~shape_ok, F.lit("wrong_shape"))
-    )
+
+    def shape(v: Column) -> Column:
+        root = F.variant_get(v, _path(spec.root), "variant")
+        nodes = F.array(root)
+        ok = F.try_variant_get(v, _path(spec.root), "struct<>").isNotNull()
+        counts = {}
+        for lvl in spec.levels:
+            ok = ok & F.forall(nodes, _level_ok(lvl.name))
+            nodes = _children(nodes, lvl.name)
+            counts[lvl.name] = F.size(nodes)
+        reason = F.when(v.isNull(), F.lit("invalid_json")).when(~ok, F.lit("wrong_shape"))
+        return F.struct(reason.alias("reason"), *[counts[level].cast("bigint").alias(out) for out, level in spec.counts])
+
+    checked = F.transform(F.array(F.try_parse_json(F.col(body))), shape)[0]
+    df = df.withColumn("_v", F.try_parse_json(F.col(body))).withColumn("_shape", checked)
+    reason = F.when(F.col(body).isNull(), F.lit("null_body")).otherwise(F.col("_shape.reason"))
     df = df.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("rejected"))
     )
     parsed = F.col("status") == "parsed"
-    for out, level in spec.counts:
-        df = df.withColumn(out, F.when(parsed, F.size(level_nodes[level]).cast("bigint")))
+    for out, _ in spec.counts:
+        df = df.withColumn(out, F.when(parsed, F.col(f"_shape.{out}")))
     if spec.response_ts:
         ts = wall_clock(F.variant_get(F.col("_v"), spec.response_ts, "string"))
         df = df.withColumn("response_ts", F.when(parsed, ts))
-    return df
+    return df.drop("_shape")
+
+
+def _struct_ddl(fields: list[tuple[str, str]]) -> str:
+    """SQL struct type holding dotted field paths with their types."""
+    tree: dict = {}
+    for path, typ in fields:
+        node = tree
+        parts = path.split(".")
+        for part in parts[:-1]:
+            node = node.setdefault(part, {})
+        node[parts[-1]] = typ
+
+    def ddl(node: dict) -> str:
+        return "struct<" + ", ".join(f"`{k}`: {ddl(v) if isinstance(v, dict) else v}" for k, v in node.items()) + ">"
+
+    return ddl(tree)
+
+
+def _element_types(spec: FeedSpec) -> list[str]:
+    """Typed element of each array level, innermost (the record) last."""
+    types = [spec.record_type]
+    for i in range(len(spec.levels) - 2, -1, -1):
+        lvl, below = spec.levels[i], spec.levels[i + 1]
+        fields = [(path, t) for _, path, t in lvl.carry] + [(below.name, f"array<{types[0]}>")]
+        types.insert(0, _struct_ddl(fields))
+    return types
+
+
+def _root_type(spec: FeedSpec) -> str:
+    first = spec.levels[0]
+    return _struct_ddl([(path, t) for _, path, t in spec.root_carry] + [(first.name, f"array<{_element_types(spec)[0]}>")])
+
+
+def _field(c: Column, path: str) -> Column:
+    for part in path.split("."):
+        c = c[part]
+    return c
+
+
+def _descend_typed(lvl: Level, carried: tuple[str, ...], elem_type: str):
+    def step(p):
+        return F.transform(
+            F.coalesce(p["_node"][lvl.name], F.array().cast(f"array<{elem_type}>")),
+            lambda e: F.struct(
+                *[p[c].alias(c) for c in carried],
+                *[_field(e, path).alias(c) for c, path, _ in lvl.carry],
+                e.alias("_node"),
+            ),
+        )
+
+    return step
 
 
 def unnest_parents(parsed: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:
     """One row per parent of the record level (for calls: per journey), carrying the
-    ancestor fields, the parent position and the typed record array ``_records``."""
+    ancestor fields, the parent position and the typed record array ``_records``.
+    Takes classified responses (only parsed ones produce rows) or parsed ones.
+
+    The parsed document is cast once to the feed's typed structure (fields the feed
+    does not declare are skipped, mistyped ones become NULL); the levels are then
+    walked as plain arrays of structs.
+    """
     keep = list(keep or [])
-    root = F.variant_get(F.col("_v"), _path(spec.root), "variant")
+    root = F.try_variant_get(F.col("_v"), _path(spec.root), _root_type(spec))
+    elems = _element_types(spec)
     carried: list[str] = [c for c, _, _ in spec.root_carry]
-    first = [F.try_variant_get(root, p, t).alias(c) for c, p, t in spec.root_carry]
-    parents = F.array(F.struct(*first, root.alias("_node")))
-    for lvl in spec.levels[:-1]:
-        parents = F.flatten(F.transform(parents, _descend(lvl, tuple(carried))))
+    parents = F.array(F.struct(*[_field(root, path).alias(c) for c, path, _ in spec.root_carry], root.alias("_node")))
+    for i, lvl in enumerate(spec.levels[:-1]):
+        parents = F.flatten(F.transform(parents, _descend_typed(lvl, tuple(carried), elems[i])))
         carried += [c for c, _, _ in lvl.carry]
+    if "status" in parsed.columns:
+        # Rejected responses explode nothing; guarding here rather than filtering
+        # keeps the parse out of any filter the optimizer would push to the scan.
+        parents = F.when(F.col("status") == "parsed", parents)
     leaf = spec.levels[-1].name
     ppos = spec.parent_pos or "_ppos"
     out = parsed.select(*keep, F.posexplode(parents).alias(ppos, "_p"))
-    records = F.try_variant_get(F.col("_p._node"), _path(leaf), f"array<{spec.record_type}>")
     cols = [F.col(c) for c in keep] + [F.col(ppos).cast("int").alias(ppos)]
     for c in carried:
         e = F.col(f"_p.{c}")
         cols.append((wall_clock(e) if c in spec.timestamp_columns else e).alias(c))
-    return out.select(*cols, records.alias("_records"))
+    return out.select(*cols, F.col(f"_p._node.{leaf}").alias("_records"))
 
 
 def unnest(parsed: DataFrame, spec: FeedSpec, keep: list[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ Rejected responses go to a quarantine table instead.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,19 +70,19 @@ CALL_UNNEST_COLUMNS = [
 def call_records(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per predicted call of every parsed timetable response."""
     keep = keep or ["response_id"]
-    rows = unnest(parsed(classify(responses, TIMETABLE)), TIMETABLE, keep=keep)
+    rows = unnest(classify(responses, TIMETABLE), TIMETABLE, keep=keep)
     return rows.select(*keep, *[c for c in CALL_UNNEST_COLUMNS if c not in keep])
 
 
 def line_records(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or ["response_id"]
-    rows = unnest(parsed(classify(responses, LINES)), LINES, keep=keep)
+    rows = unnest(classify(responses, LINES), LINES, keep=keep)
     return rows.select(*keep, "pos", *specs.LINE_FIELDS)
 
 
 def stop_records(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or ["response_id"]
-    rows = unnest(parsed(classify(responses, STOPS)), STOPS, keep=keep)
+    rows = unnest(classify(responses, STOPS), STOPS, keep=keep)
     return rows.select(*keep, "pos", *specs.STOP_FIELDS)
 
 
@@ -104,43 +105,57 @@ def unknown_fields(feeds: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- loads (pure)
 
 
-def new_calls(responses: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _new_rows(
+    spec: FeedSpec,
+    responses: DataFrame,
+    target: DataFrame,
+    key: list[str],
+    id_col: str,
+    schema,
+    prune_on: str | None,
+    cache: bool,
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Rows to append (ids continuing after the target's), rejects, cached frames.
+
+    With ``cache`` the parsed responses and the candidates are kept (memory, then
+    disk) for the few passes of one load, so each body is parsed once; the caller
+    releases them after the write.
+    """
+    c = classify(responses, spec).drop("body")
+    if cache:
+        c = c.persist(StorageLevel.MEMORY_AND_DISK)
+    order = [*RESPONSE_ORDER, *([spec.parent_pos] if spec.parent_pos else []), spec.record_pos]
+    cand = unnest(c, spec, keep=RESPONSE_ORDER)
+    if cache:
+        cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
+    new = insert_ignore(target, cand, key, order, prune_on=prune_on)
+    start = target.agg(F.max(id_col)).first()[0] or 0
+    rows = assign_ids(new, order, bucket=[F.col(x) for x in RESPONSE_ORDER], start=start, id_col=id_col)
+    return rows.select(*schema.names), rejected(c), ([c, cand] if cache else [])
+
+
+def new_calls(responses: DataFrame, target: DataFrame, cache: bool = False):
     """(rows to append to the bronze calls, rejected responses)."""
-    c = classify(responses, TIMETABLE)
-    order = [*RESPONSE_ORDER, "journey_pos", "call_pos"]
-    cand = unnest(parsed(c), TIMETABLE, keep=RESPONSE_ORDER)
-    new = insert_ignore(target, cand, specs.CALL_KEY, order, prune_on="ExpectedDepartureTime")
-    start = target.agg(F.max("id")).first()[0] or 0
-    rows = assign_ids(new, order, bucket=[F.col(c) for c in RESPONSE_ORDER], start=start)
-    return rows.select(*specs.CALLS.names), rejected(c)
+    rows, rejects, _ = _new_rows(TIMETABLE, responses, target, specs.CALL_KEY, "id", specs.CALLS, "ExpectedDepartureTime", cache)
+    return rows, rejects
 
 
-def new_lines(responses: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+def new_lines(responses: DataFrame, target: DataFrame, cache: bool = False):
     """(line versions to append to the bronze lines, rejected responses)."""
-    c = classify(responses, LINES)
-    order = [*RESPONSE_ORDER, "pos"]
-    cand = unnest(parsed(c), LINES, keep=RESPONSE_ORDER)
-    new = insert_ignore(target, cand, specs.LINE_VERSION_KEY, order)
-    start = target.agg(F.max("ingest_seq")).first()[0] or 0
-    rows = assign_ids(new, order, bucket=[F.col(c) for c in RESPONSE_ORDER], start=start, id_col="ingest_seq")
-    return rows.select(*specs.RAW_LINES.names), rejected(c)
+    rows, rejects, _ = _new_rows(LINES, responses, target, specs.LINE_VERSION_KEY, "ingest_seq", specs.RAW_LINES, None, cache)
+    return rows, rejects
 
 
-def new_stops(responses: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+def new_stops(responses: DataFrame, target: DataFrame, cache: bool = False):
     """(stop records to append to the bronze stops, rejected responses)."""
-    c = classify(responses, STOPS)
-    order = [*RESPONSE_ORDER, "pos"]
-    cand = unnest(parsed(c), STOPS, keep=RESPONSE_ORDER)
-    new = insert_ignore(target, cand, specs.STOP_RECORD_KEY, order, prune_on="ResponseTimestamp")
-    start = target.agg(F.max("ingest_seq")).first()[0] or 0
-    rows = assign_ids(new, order, bucket=[F.col(c) for c in RESPONSE_ORDER], start=start, id_col="ingest_seq")
-    return rows.select(*specs.RAW_STOPS.names), rejected(c)
+    rows, rejects, _ = _new_rows(STOPS, responses, target, specs.STOP_RECORD_KEY, "ingest_seq", specs.RAW_STOPS, "ResponseTimestamp", cache)
+    return rows, rejects
 
 
 _LOADERS = {
-    "timetable": (new_calls, "raw_calls", "quarantine_timetable"),
-    "lines": (new_lines, "raw_lines", "quarantine_lines"),
-    "stops": (new_stops, "raw_stops", "quarantine_stops"),
+    "timetable": (TIMETABLE, specs.CALL_KEY, "id", specs.CALLS, "ExpectedDepartureTime", "raw_calls", "quarantine_timetable"),
+    "lines": (LINES, specs.LINE_VERSION_KEY, "ingest_seq", specs.RAW_LINES, None, "raw_lines", "quarantine_lines"),
+    "stops": (STOPS, specs.STOP_RECORD_KEY, "ingest_seq", specs.RAW_STOPS, "ResponseTimestamp", "raw_stops", "quarantine_stops"),
 }
 
 
@@ -151,11 +166,15 @@ def load_feed(wh: Warehouse, feed: str, responses: DataFrame, load: int | None =
     ``load`` the write is idempotent for that load number (streaming retries). The
     target is read as it was before that load, so a retry sees the same state.
     """
-    fn, table, quarantine = _LOADERS[feed]
+    spec, key, id_col, schema, prune_on, table, quarantine = _LOADERS[feed]
     target = wh.read(table, before=load)
-    rows, rejects = fn(responses, target)
-    wh.write(quarantine, rejects, load=load, check=False)
-    return wh.write(table, rows, load=load)
+    rows, rejects, cached = _new_rows(spec, responses, target, key, id_col, schema, prune_on, cache=True)
+    try:
+        wh.write(quarantine, rejects, load=load, check=False)
+        return wh.write(table, rows, load=load)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 # ---------------------------------------------------------------- registered jobs

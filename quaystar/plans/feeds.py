@@ -8,14 +8,14 @@ TIMETABLE = FeedSpec(
     feed="timetable",
     root="ServiceDelivery",
     levels=(
-        Level("EstimatedTimetableDelivery", (("ResponseTimestamp", "$['ResponseTimestamp']", "string"),)),
+        Level("EstimatedTimetableDelivery", (("ResponseTimestamp", "ResponseTimestamp", "string"),)),
         Level("EstimatedJourneyVersionFrame"),
         Level(
             "EstimatedVehicleJourney",
             (
-                ("journey_ref", "$['FramedVehicleJourneyRef']['DatedVehicleJourneyRef']", "string"),
-                ("LineRef", "$['LineRef']", "string"),
-                ("DirectionRef", "$['DirectionRef']", "string"),
+                ("journey_ref", "FramedVehicleJourneyRef.DatedVehicleJourneyRef", "string"),
+                ("LineRef", "LineRef", "string"),
+                ("DirectionRef", "DirectionRef", "string"),
             ),
         ),
         Level("EstimatedCalls"),
@@ -69,7 +69,7 @@ TIMETABLE = FeedSpec(
 LINES = FeedSpec(
     feed="lines",
     root="LinesDelivery",
-    root_carry=(("ResponseTimestamp", "$['ResponseTimestamp']", "string"),),
+    root_carry=(("ResponseTimestamp", "ResponseTimestamp", "string"),),
     levels=(Level("AnnotatedLineRef"),),
     record_type=(
         "struct<LineRef: string, LineName: string, Extension: struct<RouteType: string, "
@@ -102,7 +102,7 @@ LINES = FeedSpec(
 STOPS = FeedSpec(
     feed="stops",
     root="StopPointsDelivery",
-    root_carry=(("ResponseTimestamp", "$['ResponseTimestamp']", "string"),),
+    root_carry=(("ResponseTimestamp", "ResponseTimestamp", "string"),),
     levels=(Level("AnnotatedStopPointRef"),),
     record_type=(
         "struct<StopPointRef: string, StopName: string, Location: struct<Longitude: double, "

@@ -119,7 +119,8 @@ def star_from_source(spark: SparkSession, source_dir: str, calls_mode: str = "pe
 
 def run_directions(wh: Warehouse, new_silver: DataFrame) -> DataFrame:
     """Upsert the directions of newly promoted calls into the direction dimension."""
-    return wh.write("dim_directions", upsert(wh.read("dim_directions"), directions_of(new_silver), ["id"]))
+    # One row per id by construction; the write re-checks the key.
+    return wh.write("dim_directions", upsert(wh.read("dim_directions"), directions_of(new_silver), ["id"], "last", [TS]))
 
 
 def run_fact(wh: Warehouse, new_silver: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def run_lines(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFram
     candidates = line_candidates(batch)
     silver = wh.write("silver_lines", upsert(wh.read("silver_lines"), candidates, ["LineRef"], "last", [TS, "ingest_seq"]))
     changed = silver.join(candidates.select("LineRef", TS).distinct(), on=["LineRef", TS], how="left_semi")
-    dim = wh.write("dim_lines", upsert(wh.read("dim_lines"), changed, ["LineRef"]))
+    dim = wh.write("dim_lines", upsert(wh.read("dim_lines"), changed, ["LineRef"], "last", [TS]))
     wh.write("promoted_lines", batch.select(TS).where(F.col(TS).isNotNull()).distinct(), check=False)
     return silver, dim
 
@@ -164,7 +164,7 @@ def run_stops(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFram
     candidates = stop_candidates(batch)
     silver = wh.write("silver_stops", upsert(wh.read("silver_stops"), candidates, ["StopCode"], "last", [TS, "ingest_seq"]))
     changed = silver.join(candidates.select("StopCode", TS).distinct(), on=["StopCode", TS], how="left_semi")
-    dim = wh.write("dim_stations", upsert(wh.read("dim_stations"), stations_of(changed), ["StopCode"]))
+    dim = wh.write("dim_stations", upsert(wh.read("dim_stations"), stations_of(changed), ["StopCode"], "last", [TS]))
     wh.write("promoted_stops", batch.select(TS).where(F.col(TS).isNotNull()).distinct(), check=False)
     return silver, dim
 

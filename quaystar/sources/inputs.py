@@ -8,9 +8,29 @@ from pyspark.sql import functions as F
 from quaystar import specs
 
 
+RESPONSE_TABLES = ("timetable_responses", "line_responses", "stop_responses")
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet`` with its declared schema (no inference)."""
-    return spark.read.schema(specs.SOURCES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<source_dir>/<name>.parquet`` with its declared schema (no inference).
+
+    Saved responses are few rows of large text that is expensive to parse; when the
+    scan yields fewer splits than the cluster has cores, the rows are spread over the
+    cores first. With many files (the usual case at scale) the scan is left alone.
+    """
+    df = spark.read.schema(specs.SOURCES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    if name in RESPONSE_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the default parallelism if the input has fewer
+    partitions than that; otherwise return the input unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_payload_files(spark: SparkSession, path: str, start_id: int = 0) -> DataFrame:

@@ -151,23 +151,39 @@ class Warehouse:
     # ------------------------------------------------------------------ checks
 
     def violations(self, spec: specs.TableSpec, df: DataFrame, unique_key: bool) -> dict[str, int]:
-        """Counts of rows breaking NOT NULL, key uniqueness and references."""
+        """Counts of rows breaking NOT NULL, key uniqueness and references.
+
+        NOT NULL and key uniqueness are one aggregation over the staged rows; all
+        references are checked together in one more pass.
+        """
         problems: dict[str, int] = {}
+        aggs = []
         if spec.required:
-            row = check_not_null(df, list(spec.required)).first()
-            problems.update({f"null:{c}": n for c, n in row.asDict().items() if n})
+            aggs += [F.count_if(_missing(df, c)).alias(f"null:{c}") for c in spec.required]
         if unique_key and spec.key:
-            n = check_unique(df, list(spec.key)).count()
-            if n:
-                problems["duplicate_key"] = n
-        for col, ref_table, ref_col in spec.references:
-            dim = self.read(ref_table).select(F.col(ref_col).alias(col))
-            n = check_foreign_key(df, dim, col).count()
-            if n:
-                problems[f"orphan:{col}"] = n
+            aggs += [(F.count(F.lit(1)) - F.count_distinct(F.struct(*spec.key))).alias("duplicate_key")]
+        if aggs:
+            row = df.agg(*aggs).first().asDict()
+            problems.update({k: v for k, v in row.items() if v})
+        if spec.references:
+            probe = df
+            flags = []
+            for i, (col, ref_table, ref_col) in enumerate(spec.references):
+                keys = self.read(ref_table).select(F.col(ref_col).alias(col)).distinct().withColumn(f"_found{i}", F.lit(True))
+                probe = probe.join(keys, on=col, how="left")
+                flags.append(F.count_if(F.col(f"_found{i}").isNull() & F.col(col).isNotNull()).alias(f"orphan:{col}"))
+            row = probe.agg(*flags).first().asDict()
+            problems.update({k: v for k, v in row.items() if v})
         return problems
 
 
+def _missing(df: DataFrame, c: str):
+    miss = F.col(c).isNull()
+    if dict(df.dtypes)[c] in ("double", "float"):
+        miss = miss | F.isnan(F.col(c))
+    return miss
+
+
 def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row: for each column the number of NULL (or NaN) values. One pass."""
     types = dict(df.dtypes)
