@@ -42,16 +42,27 @@ def insert_ignore(
     winners = first_per_key(batch.where(complete), key, order)
     existing = target.select(*key).where(complete_key(key))
     if prune_on is not None:
-        lo, hi = batch.where(complete).agg(F.min(prune_on), F.max(prune_on)).first()
-        if lo is None:
-            existing = existing.where(F.lit(False))
-        else:
-            t = dict(target.dtypes)[prune_on]
-            existing = existing.where(F.col(prune_on).between(F.lit(str(lo)).cast(t), F.lit(str(hi)).cast(t)))
+        existing = within_range_of(existing, batch.where(complete), prune_on)
     new = winners.join(existing, on=key, how="left_anti")
     return new.unionByName(batch.where(~complete))
 
 
+def within_range_of(target: DataFrame, batch: DataFrame, col: str) -> DataFrame:
+    """Target rows whose ``col`` lies in the batch's [min, max] of ``col``.
+
+    Only valid when ``col`` is part of the key being matched: a target row outside
+    the range cannot equal any batch key. The bounds are fetched as two scalars and
+    applied as literals, so they reach the Parquet scan. An empty target is left
+    alone (no job)."""
+    if estimated_bytes(target) == 0:
+        return target
+    lo, hi = batch.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return target.where(F.lit(False))
+    t = dict(target.dtypes)[col]
+    return target.where(F.col(col).between(F.lit(str(lo)).cast(t), F.lit(str(hi)).cast(t)))
+
+
 def upsert(
     target: DataFrame,
     batch: DataFrame,

@@ -17,7 +17,7 @@ from quaystar import specs
 from quaystar.functions.keys import direction_id
 from quaystar.operators.batches import latest_batch
 from quaystar.operators.clean import last_per_key
-from quaystar.operators.load import insert_ignore, match_dimensions, orphans, upsert
+from quaystar.operators.load import insert_ignore, match_dimensions, orphans, upsert, within_range_of
 from quaystar.plans import bronze as bronze_plans
 from quaystar.plans.common import seeded_warehouse
 from quaystar.plans.silver import (
@@ -127,7 +127,10 @@ def run_fact(wh: Warehouse, new_silver: DataFrame) -> DataFrame:
     """Insert-if-new the newly promoted calls into the fact. Stations, lines and
     directions must be loaded first; the write re-checks every reference."""
     cand = fact_of(new_silver, wh.read("dim_stations"), wh.read("dim_lines"))
-    rows = insert_ignore(wh.read("fact_calls"), cand, ["id"], order=["id"])
+    # A fact id is a silver call, whose departure time is fixed: only stored fact rows
+    # in the batch's departure range can hold one of these ids.
+    held = within_range_of(wh.read("fact_calls"), cand, "ExpectedDepartureTime")
+    rows = insert_ignore(held, cand, ["id"], order=["id"])
     return wh.write("fact_calls", rows)
 
 

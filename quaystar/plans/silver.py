@@ -21,7 +21,7 @@ from quaystar import specs
 from quaystar.functions.keys import prefix_colour
 from quaystar.operators.batches import latest_batch
 from quaystar.operators.clean import distinct_rows, drop_incomplete, filter_flag, first_per_key, last_per_key
-from quaystar.operators.load import assign_ids, id_bucket, upsert
+from quaystar.operators.load import assign_ids, id_bucket, upsert, within_range_of
 from quaystar.plans.common import seeded_warehouse
 from quaystar.sources.warehouse import Warehouse
 
@@ -44,7 +44,10 @@ def promote_calls(batch: DataFrame, silver: DataFrame, start: int | None = None)
     continue after silver's in (poll, bronze id) order.
     """
     rows = first_per_key(qualifying_calls(batch), specs.CALL_KEY, [TS, "id"])
-    rows = rows.join(silver.select(*specs.CALL_KEY), on=specs.CALL_KEY, how="left_anti")
+    # Departure time is part of the call key: only silver rows in the batch's range
+    # can conflict, and that range reaches the scan of the (large) silver table.
+    held = within_range_of(silver.select(*specs.CALL_KEY), rows, "ExpectedDepartureTime")
+    rows = rows.join(held, on=specs.CALL_KEY, how="left_anti")
     if start is None:
         start = silver.agg(F.max("id")).first()[0] or 0
     rows = rows.withColumnRenamed("id", "_bronze_id")

@@ -122,7 +122,10 @@ class Warehouse:
         self.ensure(name)
         table = self._path(name)
         stage = f"{table}/_staging-{uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema]).write.mode("errorifexists").parquet(stage)
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema])
+        if spec.sort_by:
+            out = out.sortWithinPartitions(*spec.sort_by)
+        out.write.mode("errorifexists").parquet(stage)
         staged = self.spark.read.schema(spec.schema).parquet(stage)
         if check:
             if unique_key is None:

@@ -155,15 +155,18 @@ class TableSpec:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     references: tuple[tuple[str, str, str], ...] = field(default=())  # (column, table, column)
+    # Rows of a load are sorted by these columns inside each file, so Parquet row-group
+    # statistics let range filters on them skip most of the table.
+    sort_by: tuple[str, ...] = ()
 
 
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in [
-        TableSpec("raw_calls", CALLS, "append", ("id",), ("id",)),
+        TableSpec("raw_calls", CALLS, "append", ("id",), ("id",), sort_by=("ExpectedDepartureTime",)),
         TableSpec("raw_lines", RAW_LINES, "append", ("ingest_seq",), ("ingest_seq",)),
         TableSpec("raw_stops", RAW_STOPS, "append", ("ingest_seq",), ("ingest_seq",)),
-        TableSpec("silver_calls", CALLS, "append", ("id",), tuple(["id", *CALL_REQUIRED])),
+        TableSpec("silver_calls", CALLS, "append", ("id",), tuple(["id", *CALL_REQUIRED]), sort_by=("ExpectedDepartureTime",)),
         TableSpec("silver_lines", LINES, "snapshot", ("LineRef",), tuple(LINE_REQUIRED)),
         TableSpec("silver_stops", STOPS, "snapshot", ("StopCode",), tuple(STOP_FIELDS)),
         TableSpec("dim_lines", LINES, "snapshot", ("LineRef",), tuple(LINE_REQUIRED)),
@@ -180,6 +183,7 @@ TABLES: dict[str, TableSpec] = {
                 ("LineRef", "dim_lines", "LineRef"),
                 ("DirectionRef", "dim_directions", "id"),
             ),
+            sort_by=("ExpectedDepartureTime",),
         ),
         TableSpec("quarantine_timetable", QUARANTINE, "append"),
         TableSpec("quarantine_lines", QUARANTINE, "append"),
