@@ -130,7 +130,11 @@ def _new_rows(
         cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
     new = insert_ignore(target, cand, key, order, prune_on=prune_on)
     start = target.agg(F.max(id_col)).first()[0] or 0
-    rows = assign_ids(new, order, bucket=[F.col(x) for x in RESPONSE_ORDER], start=start, id_col=id_col)
+    # Buckets: a response, split every 4096 parent records, so one huge response
+    # is numbered by several tasks.
+    parent = spec.parent_pos or spec.record_pos
+    bucket = [*[F.col(x) for x in RESPONSE_ORDER], F.floor(F.col(parent) / F.lit(4096))]
+    rows = assign_ids(new, order, bucket=bucket, start=start, id_col=id_col)
     return rows.select(*schema.names), rejected(c), ([c, cand] if cache else [])
 
 

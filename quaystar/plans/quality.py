@@ -180,21 +180,26 @@ def stop_keep_last_losses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_rejects_of(raw_calls: DataFrame) -> DataFrame:
-    """Why each call of the newest bronze poll did not reach silver (first reason)."""
+    """Why each call of the newest bronze poll did not reach silver (first reason).
+
+    The first row of each group of copies, and the first kept row of each call key,
+    are found by aggregation (combined map-side, so a group holding a large share of
+    the rows is reduced in every task) and matched back by the unique id.
+    """
     batch = latest_batch(raw_calls, TS)
     others = [c for c in specs.CALLS.names if c != "id"]
-    same_row = Window.partitionBy(*others).orderBy("id")
-    same_key = Window.partitionBy(*specs.CALL_KEY).orderBy("id")
     checked = F.col("IsCheckOut") == F.lit(True)
     complete = is_complete(batch, specs.CALL_REQUIRED)
-    b = batch.withColumn("_dup_row", F.row_number().over(same_row) > 1)
-    kept = b.where(checked & ~F.col("_dup_row") & complete).withColumn("_dup_key", F.row_number().over(same_key) > 1)
-    b = b.join(kept.select("id", "_dup_key"), on="id", how="left")
+    first_copy = batch.groupBy(*others).agg(F.min("id").alias("id")).select("id", F.lit(True).alias("_first_copy"))
+    b = batch.join(first_copy, on="id", how="left")
+    kept = b.where(checked & F.col("_first_copy").isNotNull() & complete)
+    first_key = kept.groupBy(*specs.CALL_KEY).agg(F.min("id").alias("id")).select("id", F.lit(True).alias("_first_key"))
+    b = b.join(first_key, on="id", how="left")
     reason = (
         F.when(~checked | F.col("IsCheckOut").isNull(), F.lit("not_checked_out"))
-        .when(F.col("_dup_row"), F.lit("duplicate_row"))
+        .when(F.col("_first_copy").isNull(), F.lit("duplicate_row"))
         .when(~complete, F.lit("incomplete"))
-        .when(F.col("_dup_key"), F.lit("duplicate_key"))
+        .when(F.col("_first_key").isNull(), F.lit("duplicate_key"))
     )
     return b.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -209,8 +214,9 @@ def timetable_silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def running_max_before(df: DataFrame, value: str, order: list[str], day: Column) -> DataFrame:
     """Add ``newest_before``: the greatest ``value`` over rows strictly before each row
-    in ``order``. ``day`` must be a coarse prefix of the order; rows are ordered only
-    within their day, and earlier days contribute one per-day maximum each."""
+    in ``order``. ``day`` must be a coarse prefix of the order (a day or an hour);
+    rows are ordered only within their bucket, and earlier buckets contribute one
+    maximum each."""
     d = df.withColumn("_day", day)
     per_day = d.groupBy("_day").agg(F.max(value).alias("_day_max"))
     prior = per_day.select(
@@ -223,7 +229,7 @@ def running_max_before(df: DataFrame, value: str, order: list[str], day: Column)
 
 def late_responses_of(responses: DataFrame) -> DataFrame:
     p = parsed(classify_responses(responses, TIMETABLE)).select("response_id", "fetched_at", "response_ts")
-    r = running_max_before(p, "response_ts", ["fetched_at", "response_id"], F.to_date("fetched_at"))
+    r = running_max_before(p, "response_ts", ["fetched_at", "response_id"], F.date_trunc("hour", "fetched_at"))
     return r.where(F.col("response_ts") < F.col("newest_before")).select(
         "response_id", "response_ts", "newest_before", seconds_between("response_ts", "newest_before").alias("lag_seconds")
     )

@@ -240,3 +240,19 @@ def test_load_number_is_written_once(spark, scratch):
     wh.write("promoted_calls", a, load=1, check=False)
     wh.write("promoted_calls", b, load=1, check=False)
     assert rows(wh.read("promoted_calls"), "ResponseTimestamp") == [(dt.datetime(2025, 3, 10, 8),)]
+
+
+def test_bucketed_scans_equal_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from quaystar.operators.ordered import previous_in_order, running_total
+
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") * 7 % 2999).alias("o"), (F.col("id") % 5).alias("v")
+    )
+    df = df.union(spark.createDataFrame([(None, 5000, 1), (None, 5001, 2)], df.schema))
+    w = Window.partitionBy("g").orderBy("o")
+    expected = df.withColumn("pv", F.lag("v").over(w)).withColumn("rt", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    got = previous_in_order(df, ["g"], ["o"], F.floor(F.col("o") / 37), ["v"])
+    got = running_total(got, ["g"], ["o"], F.floor(F.col("o") / 37), "v", "rt")
+    assert rows(got, "g", "o", "prev_v", "rt") == rows(expected, "g", "o", "pv", "rt")
