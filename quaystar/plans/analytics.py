@@ -15,6 +15,7 @@ from quaystar.functions.geo import great_circle_m
 from quaystar.functions.text import normal_name
 from quaystar.functions.timestamps import seconds_between
 from quaystar.operators.batches import latest_batch
+from quaystar.operators.ordered import previous_in_order
 from quaystar.plans.gold import DIRECTIONS_REPLAY_SQL, FACT_FULL_HISTORY_SQL, star_from_source
 from quaystar.plans.silver import (
     LINES_REPLAY_SQL,
@@ -266,19 +267,13 @@ def stop_moves_of(raw_stops: DataFrame, min_m: float = 10.0) -> DataFrame:
     rows = raw_stops.where(F.col(TS).isNotNull() & F.col("Longitude").isNotNull() & F.col("Latitude").isNotNull())
     rows = rows.where(~F.isnan("Longitude") & ~F.isnan("Latitude"))
     last = rows.groupBy("StopPointRef", TS).agg(F.max_by(F.struct("StopCode", "Longitude", "Latitude"), F.col("ingest_seq")).alias("r"))
-    w = Window.partitionBy("StopPointRef").orderBy(TS)
-    seq = last.select(
-        "StopPointRef",
-        F.col("r.StopCode").alias("StopCode"),
-        F.lag(TS).over(w).alias("from_ts"),
-        F.col(TS).alias("to_ts"),
-        F.lag("r.Longitude").over(w).alias("_lon0"),
-        F.lag("r.Latitude").over(w).alias("_lat0"),
-        F.col("r.Longitude").alias("_lon1"),
-        F.col("r.Latitude").alias("_lat1"),
-    ).where(F.col("from_ts").isNotNull())
-    d = seq.withColumn("distance_m", great_circle_m(F.col("_lon0"), F.col("_lat0"), F.col("_lon1"), F.col("_lat1")))
-    return d.where(F.col("distance_m") > min_m).select("StopPointRef", "StopCode", "from_ts", "to_ts", "distance_m")
+    last = last.select("StopPointRef", TS, "r.*")
+    seq = previous_in_order(last, ["StopPointRef"], [TS], F.to_date(TS), [TS, "Longitude", "Latitude"])
+    seq = seq.where(F.col(f"prev_{TS}").isNotNull())
+    d = seq.withColumn("distance_m", great_circle_m(F.col("prev_Longitude"), F.col("prev_Latitude"), F.col("Longitude"), F.col("Latitude")))
+    return d.where(F.col("distance_m") > min_m).select(
+        "StopPointRef", "StopCode", F.col(f"prev_{TS}").alias("from_ts"), F.col(TS).alias("to_ts"), "distance_m"
+    )
 
 
 def stop_moves(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,12 +337,11 @@ _LINE_ATTRS = ["LineName", "RouteType", "RouteColor", "RouteTextColor", "LineHid
 
 def line_change_log_of(raw_lines: DataFrame) -> DataFrame:
     rows = raw_lines.where(F.col(TS).isNotNull())
-    w = Window.partitionBy("LineRef").orderBy(TS, "ingest_seq")
-    prev = {c: F.lag(c).over(w) for c in _LINE_ATTRS}
-    first = F.row_number().over(w) == 1
-    diffs = F.array(*[F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in _LINE_ATTRS])
+    seq = previous_in_order(rows, ["LineRef"], [TS, "ingest_seq"], F.to_date(TS), ["ingest_seq", *_LINE_ATTRS])
+    first = F.col("prev_ingest_seq").isNull()
+    diffs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in _LINE_ATTRS])
     changed = F.when(first, F.array(F.lit("new"))).otherwise(F.filter(diffs, lambda x: x.isNotNull()))
-    out = rows.select("LineRef", TS, "ingest_seq", changed.alias("changed"))
+    out = seq.select("LineRef", TS, "ingest_seq", changed.alias("changed"))
     return out.where(F.size("changed") > 0)
 
 

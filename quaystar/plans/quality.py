@@ -18,6 +18,7 @@ from quaystar.functions.keys import direction_id
 from quaystar.functions.timestamps import exact_seconds_between, instant, seconds_between
 from quaystar.operators.batches import latest_batch, rank_batches
 from quaystar.operators.clean import distinct_rows, is_complete
+from quaystar.operators.ordered import previous_in_order
 from quaystar.plans.bronze import classify_responses, parsed
 from quaystar.plans.feeds import TIMETABLE
 from quaystar.plans.silver import SILVER_CALLS_LATEST_SQL, silver_calls_latest
@@ -242,16 +243,14 @@ def late_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poll_gaps_of(raw_calls: DataFrame, threshold_s: int = 1800) -> DataFrame:
     polls = raw_calls.where(F.col(TS).isNotNull()).select(TS).distinct()
-    w = Window.orderBy(TS)
-    g = polls.select(F.lag(TS).over(w).alias("prev_ts"), F.col(TS).alias("next_ts"))
+    g = previous_in_order(polls, [], [TS], F.to_date(TS), [TS]).select(F.col(f"prev_{TS}").alias("prev_ts"), F.col(TS).alias("next_ts"))
     g = g.where(F.col("prev_ts").isNotNull()).withColumn("gap_seconds", seconds_between("prev_ts", "next_ts"))
     return g.where(F.col("gap_seconds") > threshold_s)
 
 
 def poll_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gaps over 30 minutes between consecutive bronze polls of calls (feed outages).
-
-    The window runs over distinct poll timestamps only - one row per poll."""
+    """Gaps over 30 minutes between consecutive bronze polls of calls (feed outages),
+    over distinct poll timestamps ordered inside day buckets."""
     return poll_gaps_of(read_source(spark, source_dir, "raw_calls"))
 
 
