@@ -21,7 +21,13 @@ from quaystar.operators.clean import distinct_rows, is_complete
 from quaystar.operators.ordered import previous_in_order
 from quaystar.plans.bronze import classify_responses, parsed
 from quaystar.plans.feeds import TIMETABLE
-from quaystar.plans.silver import SILVER_CALLS_LATEST_SQL, silver_calls_latest
+from quaystar.plans.silver import (
+    LINES_REPLAY_SQL,
+    SILVER_CALLS_LATEST_SQL,
+    SILVER_CALLS_PENDING_SQL,
+    STOPS_REPLAY_SQL,
+    silver_calls_latest,
+)
 from quaystar.sources.inputs import read_source
 from quaystar.sources.warehouse import check_not_null
 
@@ -394,3 +400,70 @@ g AS (SELECT lag(ts) OVER (ORDER BY ts) AS prev_ts, ts AS next_ts FROM p)
 SELECT prev_ts, next_ts, (epoch_us(next_ts) - epoch_us(prev_ts)) // 1000000 AS gap_seconds
 FROM g WHERE prev_ts IS NOT NULL AND (epoch_us(next_ts) - epoch_us(prev_ts)) // 1000000 > 1800
 """
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def quarantine_report_of(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rejected saved responses per feed, reason and storage day."""
+    from quaystar.plans.feeds import FEEDS
+
+    parts = []
+    for feed, responses in feeds.items():
+        c = classify_responses(responses, FEEDS[feed])
+        parts.append(
+            c.where(F.col("status") == "rejected").select(
+                F.lit(feed).alias("feed"), "reason", F.to_date("fetched_at").alias("fetched_date"), "fetched_at", "source_path"
+            )
+        )
+    rej = reduce(DataFrame.unionByName, parts)
+    return rej.groupBy("feed", "reason", "fetched_date").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.min("source_path").alias("example_path"),
+    )
+
+
+def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected saved responses per feed, reason and day, to follow outages."""
+    names = {"timetable": "timetable_responses", "lines": "line_responses", "stops": "stop_responses"}
+    return quarantine_report_of({f: read_source(spark, source_dir, t) for f, t in names.items()})
+
+
+def dimension_coverage_of(silver_calls: DataFrame, stations: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per poll date, silver calls and how many miss a station or a line in the
+    dimensions - the share of predictions the fact table cannot hold."""
+    from quaystar.operators.load import dimension_keys
+
+    st = dimension_keys(stations, "StopCode").withColumn("_st", F.lit(True))
+    li = dimension_keys(lines, "LineRef").withColumn("_li", F.lit(True))
+    j = silver_calls.select(F.to_date(TS).alias("poll_date"), "StopCode", "LineRef").join(st, "StopCode", "left").join(li, "LineRef", "left")
+    return j.groupBy("poll_date").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(F.col("_st").isNull()).alias("n_unknown_station"),
+        F.count_if(F.col("_li").isNull()).alias("n_unknown_line"),
+        F.count_if(F.col("_st").isNotNull() & F.col("_li").isNotNull()).alias("n_in_fact"),
+    )
+
+
+def dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily share of promoted calls whose stop and line are known to the dimensions."""
+    from quaystar.plans.silver import lines_state, silver_calls_all, stations_of, stops_state
+
+    return dimension_coverage_of(
+        silver_calls_all(read_source(spark, source_dir, "raw_calls")),
+        stations_of(stops_state(read_source(spark, source_dir, "raw_stops"))),
+        lines_state(read_source(spark, source_dir, "raw_lines")),
+    )
+
+
+DIMENSION_COVERAGE_SQL = f"""
+WITH s AS ({SILVER_CALLS_PENDING_SQL}), st AS ({STOPS_REPLAY_SQL}), li AS ({LINES_REPLAY_SQL})
+SELECT CAST(ResponseTimestamp AS DATE) AS poll_date, count(*) AS n_calls,
+       count(*) FILTER (WHERE StopCode NOT IN (SELECT StopCode FROM st)) AS n_unknown_station,
+       count(*) FILTER (WHERE LineRef NOT IN (SELECT LineRef FROM li)) AS n_unknown_line,
+       count(*) FILTER (WHERE StopCode IN (SELECT StopCode FROM st) AND LineRef IN (SELECT LineRef FROM li)) AS n_in_fact
+FROM s GROUP BY 1
+"""

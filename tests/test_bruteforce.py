@@ -415,3 +415,29 @@ def test_name_variants(spark, src):
 
     assert rows_of([tuple(x) for x in analytics.stop_name_variants(spark, src).collect()]) == rows_of(expected)
     assert any(e[2] < e[1] for e in expected)
+
+
+def test_quarantine_report(spark, src):
+    expected = Counter()
+    for feed, t in [("timetable", "timetable_responses"), ("lines", "line_responses"), ("stops", "stop_responses")]:
+        for r in table(src, t):
+            reason, _ = classify(r["body"], feed)
+            if reason:
+                expected[(feed, reason, r["fetched_at"].astimezone(dt.timezone.utc).date())] += 1
+    got = {(r["feed"], r["reason"], r["fetched_date"]): r["n_responses"] for r in quality.quarantine_report(spark, src).collect()}
+    assert got == dict(expected)
+
+
+def test_landing_folder_of_json_files(spark, scratch):
+    from builders import call, journey, timetable_body
+    from quaystar.sources.inputs import read_payload_files
+
+    # Made-up responses written as files, as a poller would land them.
+    bodies = [timetable_body("2025-03-10T08:00:00+01:00", [journey("A", "0", [call("10A"), call("11A")])]), "{bad"]
+    for i, b in enumerate(bodies):
+        with open(os.path.join(scratch, f"resp-{i}.json"), "w") as fh:
+            fh.write(b)
+    responses = read_payload_files(spark, scratch)
+    report = {r["response_id"]: r["status"] for r in bronze.payload_report(responses, bronze.TIMETABLE).collect()}
+    assert sorted(report.values()) == ["parsed", "rejected"]
+    assert bronze.call_records(responses).count() == 2
