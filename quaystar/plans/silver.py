@@ -43,10 +43,11 @@ def promote_calls(batch: DataFrame, silver: DataFrame, start: int | None = None)
     of each call key by (poll, bronze id) is kept unless silver holds the key. Ids
     continue after silver's in (poll, bronze id) order.
     """
-    rows = first_per_key(qualifying_calls(batch), specs.CALL_KEY, [TS, "id"])
+    qualifying = qualifying_calls(batch)
+    rows = first_per_key(qualifying, specs.CALL_KEY, [TS, "id"])
     # Departure time is part of the call key: only silver rows in the batch's range
     # can conflict, and that range reaches the scan of the (large) silver table.
-    held = within_range_of(silver.select(*specs.CALL_KEY), rows, "ExpectedDepartureTime")
+    held = within_range_of(silver.select(*specs.CALL_KEY), qualifying, "ExpectedDepartureTime")
     rows = rows.join(held, on=specs.CALL_KEY, how="left_anti")
     if start is None:
         start = silver.agg(F.max("id")).first()[0] or 0

@@ -84,14 +84,14 @@ class Warehouse:
                 return self.spark.read.schema(spec.schema).parquet(loads[-1])
             if seed is not None:
                 return seed.select(*spec.schema.names)
-            return self.spark.createDataFrame([], spec.schema)
+            return empty_frame(self.spark, spec.schema)
         parts: list[DataFrame] = []
         if seed is not None:
             parts.append(seed.select(*spec.schema.names))
         if loads:
             parts.append(self.spark.read.schema(spec.schema).parquet(*loads))
         if not parts:
-            return self.spark.createDataFrame([], spec.schema)
+            return empty_frame(self.spark, spec.schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -180,6 +180,12 @@ class Warehouse:
         return problems
 
 
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """A typed empty table the optimizer knows is empty (size 0): joins against it
+    are removed and it is never mistaken for a large input."""
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
 def _missing(df: DataFrame, c: str):
     miss = F.col(c).isNull()
     if dict(df.dtypes)[c] in ("double", "float"):
