@@ -441,3 +441,52 @@ def test_landing_folder_of_json_files(spark, scratch):
     report = {r["response_id"]: r["status"] for r in bronze.payload_report(responses, bronze.TIMETABLE).collect()}
     assert sorted(report.values()) == ["parsed", "rejected"]
     assert bronze.call_records(responses).count() == 2
+
+
+def test_journey_stitching(spark, src):
+    rows = sorted((r for r in table(src, "raw_calls") if r["ResponseTimestamp"] is not None), key=lambda r: (r["ResponseTimestamp"], r["id"]))
+    expected, prev, n = Counter(), None, 0
+    for r in rows:
+        t = r["ExpectedDepartureTime"] or r["ExpectedArrivalTime"]
+        new = (
+            prev is None
+            or prev["ResponseTimestamp"] != r["ResponseTimestamp"]
+            or any(prev[c] != r[c] for c in ["LineRef", "DirectionRef", "DestinationName"])
+            or (t is not None and prev["_t"] is not None and t < prev["_t"])
+        )
+        if prev is None or prev["ResponseTimestamp"] != r["ResponseTimestamp"]:
+            n = 0
+        n += int(new)
+        expected[(r["ResponseTimestamp"], n)] += 1
+        prev = dict(r, _t=t)
+    got = {(r["ResponseTimestamp"], r["journey_no"]): r["n_calls"] for r in network.bronze_journey_stitching(spark, src).collect()}
+    assert got == dict(expected)
+
+
+def test_nest_then_unnest_round_trip(spark, data_root):
+    """Bronze lines and stops nested back into feed documents with Spark, then
+    unnested, give the same records."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from quaystar import specs
+    from quaystar.sources.inputs import read_source
+
+    src = os.path.join(data_root, "sf0.001")
+    stops = read_source(spark, src, "raw_stops").where("ResponseTimestamp IS NOT NULL")
+    rec = F.struct(
+        "StopPointRef", "StopName", F.struct("Longitude", "Latitude").alias("Location"),
+        F.struct("StopCode", "LogicalStopCode", "IsFlexhopStop").alias("Extension"),
+    )
+    docs = stops.groupBy("ResponseTimestamp").agg(F.sort_array(F.collect_list(F.struct("ingest_seq", rec.alias("r")))).alias("rs"))
+    body = F.to_json(F.struct(F.struct(
+        F.date_format("ResponseTimestamp", "yyyy-MM-dd'T'HH:mm:ss'+01:00'").alias("ResponseTimestamp"),
+        F.transform("rs", lambda x: x["r"]).alias("AnnotatedStopPointRef"),
+    ).alias("StopPointsDelivery")))
+    responses = docs.select(
+        F.row_number().over(Window.orderBy("ResponseTimestamp")).cast("bigint").alias("response_id"),
+        F.current_timestamp().alias("fetched_at"), F.lit(200).alias("http_status"), F.lit("x").alias("source_path"), body.alias("body"),
+    )
+    back = bronze.stop_records(responses).select(*specs.STOP_FIELDS)
+    original = stops.select(*specs.STOP_FIELDS)
+    assert rows_of([tuple(r) for r in back.collect()]) == rows_of([tuple(r) for r in original.collect()])
