@@ -118,15 +118,25 @@ def star_from_source(spark: SparkSession, source_dir: str, calls_mode: str = "pe
 
 
 def run_directions(wh: Warehouse, new_silver: DataFrame) -> DataFrame:
-    """Upsert the directions of newly promoted calls into the direction dimension."""
+    """Upsert the directions of newly promoted calls into the direction dimension.
+
+    Ids that arrive with several attribute sets (a strict upsert would refuse them)
+    are reported in ``direction_conflicts``; the call with the greatest silver id
+    gives the stored row."""
+    from quaystar.plans.quality import direction_conflicts_of
+
+    wh.write("direction_conflicts", direction_conflicts_of(new_silver), check=False)
     # One row per id by construction; the write re-checks the key.
     return wh.write("dim_directions", upsert(wh.read("dim_directions"), directions_of(new_silver), ["id"], "last", [TS]))
 
 
 def run_fact(wh: Warehouse, new_silver: DataFrame) -> DataFrame:
     """Insert-if-new the newly promoted calls into the fact. Stations, lines and
-    directions must be loaded first; the write re-checks every reference."""
-    cand = fact_of(new_silver, wh.read("dim_stations"), wh.read("dim_lines"))
+    directions must be loaded first; the write re-checks every reference. Calls
+    whose stop or line is unknown are reported in ``orphan_calls``."""
+    stations, lines = wh.read("dim_stations"), wh.read("dim_lines")
+    wh.write("orphan_calls", orphan_calls(new_silver, stations, lines), check=False)
+    cand = fact_of(new_silver, stations, lines)
     # A fact id is a silver call, whose departure time is fixed: only stored fact rows
     # in the batch's departure range can hold one of these ids.
     held = within_range_of(wh.read("fact_calls"), cand, "ExpectedDepartureTime")

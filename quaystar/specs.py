@@ -142,6 +142,8 @@ QUARANTINE = struct(
     ("reason", S),
 )
 PROMOTED = struct(("ResponseTimestamp", TS),)
+DIRECTION_CONFLICTS = struct(("id", S), ("n_variants", L), ("n_vias", L))
+ORPHAN_CALLS = struct(("id", L), ("StopCode", S), ("LineRef", S), ("missing", S))
 LINE_WINDOWS = struct(("window_start", TS), ("LineRef", S), ("n_calls", L), ("n_realtime", L))
 
 
@@ -192,6 +194,8 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("promoted_lines", PROMOTED, "append"),
         TableSpec("promoted_stops", PROMOTED, "append"),
         TableSpec("line_windows", LINE_WINDOWS, "snapshot", ("window_start", "LineRef")),
+        TableSpec("direction_conflicts", DIRECTION_CONFLICTS, "append"),
+        TableSpec("orphan_calls", ORPHAN_CALLS, "append"),
     ]
 }
 

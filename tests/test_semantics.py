@@ -256,3 +256,30 @@ def test_bucketed_scans_equal_plain_windows(spark):
     got = previous_in_order(df, ["g"], ["o"], F.floor(F.col("o") / 37), ["v"])
     got = running_total(got, ["g"], ["o"], F.floor(F.col("o") / 37), "v", "rt")
     assert rows(got, "g", "o", "prev_v", "rt") == rows(expected, "g", "o", "pv", "rt")
+
+
+def test_pending_promotion_logs_polls_and_never_repeats(spark, scratch):
+    def c(i, stop, t):
+        return (i, stop, "N", "D", "S", None, ts("2025-03-10 09:00:00"), ts("2025-03-10 08:59:00"), True, True, "L1", "0", ts(t))
+
+    calls = spark.createDataFrame([c(1, "10A", "2025-03-10 08:00:00"), c(2, "11A", "2025-03-10 08:01:00")], specs.CALLS)
+    wh = Warehouse(spark, scratch, {"raw_calls": calls})
+    first = silver.run_calls(wh, "pending")
+    assert first.count() == 2
+    assert rows(wh.read("promoted_calls"), "ResponseTimestamp") == [(dt.datetime(2025, 3, 10, 8, 0),), (dt.datetime(2025, 3, 10, 8, 1),)]
+    assert silver.run_calls(wh, "pending").count() == 0
+    assert wh.read("silver_calls").count() == 2
+
+
+def test_fact_load_reports_orphans_and_direction_conflicts(spark, scratch):
+    def c(i, stop, via):
+        return (i, stop, "N", "Univ", "U", via, ts("2025-03-10 09:00:00"), ts("2025-03-10 09:00:00"), True, True, "L1", "0", ts("2025-03-10 08:00:00"))
+
+    calls = spark.createDataFrame([c(1, "10A", "Centre"), c(2, "99T", "Gare")], specs.CALLS)
+    lines = _raw_lines(spark, [("L1", "Line", "2025-03-10 07:00:00")])
+    stops = spark.createDataFrame([("P1", "Marché", 7.5, 48.5, "10A", "10", False, ts("2025-03-10 07:00:00"), 1)], specs.RAW_STOPS)
+    wh = _warehouse(spark, scratch, calls, lines, stops)
+    gold.refresh_star(wh)
+    assert rows(wh.read("orphan_calls"), "StopCode", "missing") == [("99T", "station")]
+    assert rows(wh.read("direction_conflicts"), "n_variants", "n_vias") == [(2, 2)]
+    assert wh.read("dim_directions").first()["Via"] == "Gare"
