@@ -58,7 +58,8 @@ def promote_calls(batch: DataFrame, silver: DataFrame, start: int | None = None)
 
 def pending_polls(bronze: DataFrame, promoted: DataFrame) -> DataFrame:
     """Bronze rows of polls absent from the promoted-poll log (NULL polls never)."""
-    return bronze.where(F.col(TS).isNotNull()).join(promoted.select(TS).distinct(), on=TS, how="left_anti")
+    done = promoted.select(TS).where(F.col(TS).isNotNull()).distinct()
+    return bronze.where(F.col(TS).isNotNull()).join(done, on=TS, how="left_anti")
 
 
 def silver_calls_latest(bronze: DataFrame) -> DataFrame:
@@ -124,52 +125,74 @@ def stations_of(silver_stops: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs on a table folder
 
 
-def _batch(wh: Warehouse, bronze: str, log: str, mode: str) -> DataFrame:
-    rows = wh.read(bronze)
+def _batch(wh: Warehouse, bronze: str, log: str, mode: str) -> tuple[DataFrame, int | None]:
+    """Rows to promote and, in pending mode, the last bronze load they cover.
+
+    Pending mode reads only bronze loads after the last one an earlier pending run
+    covered (the first run reads everything), minus polls already promoted, so an
+    incremental run costs the new data rather than the whole history."""
     if mode == "latest":
-        return latest_batch(rows, TS)
-    if mode == "pending":
-        return pending_polls(rows, wh.read(log))
-    raise ValueError(mode)
+        return latest_batch(wh.read(bronze), TS), None
+    if mode != "pending":
+        raise ValueError(mode)
+    promoted = wh.read(log)
+    covered = promoted.agg(F.max("bronze_load")).first()[0]
+    last = wh.last_load(bronze)
+    rows = wh.read(bronze, after=covered) if covered is not None else wh.read(bronze)
+    return pending_polls(rows, promoted), last
+
+
+def _log_polls(wh: Warehouse, log: str, batch: DataFrame, covered: int | None) -> None:
+    polls = batch.select(TS).where(F.col(TS).isNotNull()).distinct()
+    if covered is not None:
+        # Record the coverage even when no poll was new, so the next run starts after it.
+        polls = polls.unionByName(wh.spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias(TS)))
+    wh.write(log, polls.withColumn("bronze_load", F.lit(covered).cast("bigint")), check=False)
 
 
 def run_calls(wh: Warehouse, mode: str = "pending") -> DataFrame:
     """Promote calls into ``silver_calls`` and log the promoted polls. Returns the
     silver rows this run appended."""
-    batch = _batch(wh, "raw_calls", "promoted_calls", mode)
+    batch, covered = _batch(wh, "raw_calls", "promoted_calls", mode)
     if batch.limit(1).count() == 0:
+        if covered is not None:
+            _log_polls(wh, "promoted_calls", batch, covered)
         return wh.read("silver_calls").limit(0)
     new = promote_calls(batch, wh.read("silver_calls"))
     written = wh.write("silver_calls", new)
-    wh.write("promoted_calls", batch.select(TS).where(F.col(TS).isNotNull()).distinct(), check=False)
+    _log_polls(wh, "promoted_calls", batch, covered)
     return written
 
 
 def run_lines(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFrame]:
     """Promote lines to silver, then upsert the promoted rows into the line dimension.
     Returns (silver lines, line dimension) as committed."""
-    batch = _batch(wh, "raw_lines", "promoted_lines", mode)
+    batch, covered = _batch(wh, "raw_lines", "promoted_lines", mode)
     if batch.limit(1).count() == 0:
+        if covered is not None:
+            _log_polls(wh, "promoted_lines", batch, covered)
         return wh.read("silver_lines"), wh.read("dim_lines")
     candidates = line_candidates(batch)
     silver = wh.write("silver_lines", upsert(wh.read("silver_lines"), candidates, ["LineRef"], "last", [TS, "ingest_seq"]))
     changed = silver.join(candidates.select("LineRef", TS).distinct(), on=["LineRef", TS], how="left_semi")
     dim = wh.write("dim_lines", upsert(wh.read("dim_lines"), changed, ["LineRef"], "last", [TS]))
-    wh.write("promoted_lines", batch.select(TS).where(F.col(TS).isNotNull()).distinct(), check=False)
+    _log_polls(wh, "promoted_lines", batch, covered)
     return silver, dim
 
 
 def run_stops(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFrame]:
     """Promote stops to silver, then upsert the promoted rows into the station
     dimension. Returns (silver stops, station dimension) as committed."""
-    batch = _batch(wh, "raw_stops", "promoted_stops", mode)
+    batch, covered = _batch(wh, "raw_stops", "promoted_stops", mode)
     if batch.limit(1).count() == 0:
+        if covered is not None:
+            _log_polls(wh, "promoted_stops", batch, covered)
         return wh.read("silver_stops"), wh.read("dim_stations")
     candidates = stop_candidates(batch)
     silver = wh.write("silver_stops", upsert(wh.read("silver_stops"), candidates, ["StopCode"], "last", [TS, "ingest_seq"]))
     changed = silver.join(candidates.select("StopCode", TS).distinct(), on=["StopCode", TS], how="left_semi")
     dim = wh.write("dim_stations", upsert(wh.read("dim_stations"), stations_of(changed), ["StopCode"], "last", [TS]))
-    wh.write("promoted_stops", batch.select(TS).where(F.col(TS).isNotNull()).distinct(), check=False)
+    _log_polls(wh, "promoted_stops", batch, covered)
     return silver, dim
 
 

@@ -74,11 +74,13 @@ class Warehouse:
 
     # ------------------------------------------------------------------ reads
 
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """The table's rows, optionally as of just before load number ``before``."""
+    def read(self, name: str, before: int | None = None, after: int | None = None) -> DataFrame:
+        """The table's rows, optionally as of just before load number ``before``, or
+        only the loads numbered above ``after`` (an append table's newer rows, seed
+        excluded): older loads are not listed to the scan at all."""
         spec = specs.TABLES[name]
-        loads = [p for n, p in self.loads(name) if before is None or n < before]
-        seed = (self.seeds or {}).get(name)
+        loads = [p for n, p in self.loads(name) if (before is None or n < before) and (after is None or n > after)]
+        seed = (self.seeds or {}).get(name) if after is None else None
         if spec.mode == "snapshot":
             if loads:
                 return self.spark.read.schema(spec.schema).parquet(loads[-1])

@@ -141,7 +141,8 @@ QUARANTINE = struct(
     ("fetched_at", T.TimestampType()),
     ("reason", S),
 )
-PROMOTED = struct(("ResponseTimestamp", TS),)
+# A promoted poll, and the last bronze load the promotion had read (pending mode).
+PROMOTED = struct(("ResponseTimestamp", TS), ("bronze_load", L))
 DIRECTION_CONFLICTS = struct(("id", S), ("n_variants", L), ("n_vias", L))
 ORPHAN_CALLS = struct(("id", L), ("StopCode", S), ("LineRef", S), ("missing", S))
 LINE_WINDOWS = struct(("window_start", TS), ("LineRef", S), ("n_calls", L), ("n_realtime", L))

@@ -235,8 +235,8 @@ def test_fact_keeps_revisions_drops_orphans_and_checks_directions(spark, scratch
 
 def test_load_number_is_written_once(spark, scratch):
     wh = Warehouse(spark, scratch)
-    a = spark.createDataFrame([(ts("2025-03-10 08:00:00"),)], specs.PROMOTED)
-    b = spark.createDataFrame([(ts("2025-03-11 08:00:00"),)], specs.PROMOTED)
+    a = spark.createDataFrame([(ts("2025-03-10 08:00:00"), 1)], specs.PROMOTED)
+    b = spark.createDataFrame([(ts("2025-03-11 08:00:00"), 2)], specs.PROMOTED)
     wh.write("promoted_calls", a, load=1, check=False)
     wh.write("promoted_calls", b, load=1, check=False)
     assert rows(wh.read("promoted_calls"), "ResponseTimestamp") == [(dt.datetime(2025, 3, 10, 8),)]
@@ -266,9 +266,15 @@ def test_pending_promotion_logs_polls_and_never_repeats(spark, scratch):
     wh = Warehouse(spark, scratch, {"raw_calls": calls})
     first = silver.run_calls(wh, "pending")
     assert first.count() == 2
-    assert rows(wh.read("promoted_calls"), "ResponseTimestamp") == [(dt.datetime(2025, 3, 10, 8, 0),), (dt.datetime(2025, 3, 10, 8, 1),)]
+    logged = wh.read("promoted_calls").where("ResponseTimestamp IS NOT NULL")
+    assert rows(logged, "ResponseTimestamp") == [(dt.datetime(2025, 3, 10, 8, 0),), (dt.datetime(2025, 3, 10, 8, 1),)]
     assert silver.run_calls(wh, "pending").count() == 0
     assert wh.read("silver_calls").count() == 2
+    # A new bronze load: the next run reads only that load and promotes its new poll.
+    more = spark.createDataFrame([c(3, "12A", "2025-03-10 08:02:00"), c(4, "10A", "2025-03-10 08:02:00")], specs.CALLS)
+    wh.write("raw_calls", more)
+    third = silver.run_calls(wh, "pending")
+    assert rows(third, "id", "StopCode") == [(3, "12A")]
 
 
 def test_fact_load_reports_orphans_and_direction_conflicts(spark, scratch):
