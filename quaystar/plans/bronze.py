@@ -114,6 +114,7 @@ def _new_rows(
     schema,
     prune_on: str | None,
     cache: bool,
+    start: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Rows to append (ids continuing after the target's), rejects, cached frames.
 
@@ -129,7 +130,8 @@ def _new_rows(
     if cache:
         cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
     new = insert_ignore(target, cand, key, order, prune_on=prune_on)
-    start = target.agg(F.max(id_col)).first()[0] or 0
+    if start is None:
+        start = target.agg(F.max(id_col)).first()[0] or 0
     # Buckets: a response, split every 4096 parent records, so one huge response
     # is numbered by several tasks.
     parent = spec.parent_pos or spec.record_pos
@@ -172,7 +174,8 @@ def load_feed(wh: Warehouse, feed: str, responses: DataFrame, load: int | None =
     """
     spec, key, id_col, schema, prune_on, table, quarantine = _LOADERS[feed]
     target = wh.read(table, before=load)
-    rows, rejects, cached = _new_rows(spec, responses, target, key, id_col, schema, prune_on, cache=True)
+    start = wh.newest_max(table, id_col, before=load) or 0
+    rows, rejects, cached = _new_rows(spec, responses, target, key, id_col, schema, prune_on, cache=True, start=start)
     try:
         wh.write(quarantine, rejects, load=load, check=False)
         return wh.write(table, rows, load=load)

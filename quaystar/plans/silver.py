@@ -158,7 +158,7 @@ def run_calls(wh: Warehouse, mode: str = "pending") -> DataFrame:
         if covered is not None:
             _log_polls(wh, "promoted_calls", batch, covered)
         return wh.read("silver_calls").limit(0)
-    new = promote_calls(batch, wh.read("silver_calls"))
+    new = promote_calls(batch, wh.read("silver_calls"), start=wh.newest_max("silver_calls", "id") or 0)
     written = wh.write("silver_calls", new)
     _log_polls(wh, "promoted_calls", batch, covered)
     return written

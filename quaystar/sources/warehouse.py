@@ -99,6 +99,19 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def newest_max(self, name: str, col: str, before: int | None = None):
+        """Greatest value of a column that only grows from load to load (an id or a
+        sequence): read from the newest committed load alone, or from the seed when
+        the table has no load yet - never from the whole history."""
+        spec = specs.TABLES[name]
+        loads = [p for n, p in self.loads(name) if before is None or n < before]
+        for path in reversed(loads):
+            v = self.spark.read.schema(spec.schema).parquet(path).agg(F.max(col)).first()[0]
+            if v is not None:
+                return v
+        seed = (self.seeds or {}).get(name)
+        return seed.agg(F.max(col)).first()[0] if seed is not None else None
+
     def ensure(self, name: str) -> None:
         """Create the table, empty and typed, if it does not exist yet."""
         fs, p = self._fs(self._path(name))
