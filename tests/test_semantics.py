@@ -289,3 +289,18 @@ def test_fact_load_reports_orphans_and_direction_conflicts(spark, scratch):
     assert rows(wh.read("orphan_calls"), "StopCode", "missing") == [("99T", "station")]
     assert rows(wh.read("direction_conflicts"), "n_variants", "n_vias") == [(2, 2)]
     assert wh.read("dim_directions").first()["Via"] == "Gare"
+
+
+def test_null_in_required_column_refuses_the_load(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ok = spark.createDataFrame([("L1", "Line", "bus", None, "#FFFFFF", False, ts("2025-03-10 08:00:00"))], specs.LINES)
+    wh.write("dim_lines", ok)
+    bad = spark.createDataFrame([("L2", None, "bus", None, "#FFFFFF", False, ts("2025-03-10 08:00:00"))], specs.LINES)
+    with pytest.raises(ConstraintViolation) as err:
+        wh.write("dim_lines", bad)
+    assert err.value.problems == {"null:LineName": 1}
+    twice = spark.createDataFrame([("L1", "A", "bus", None, None, False, ts("2025-03-10 08:00:00"))] * 2, specs.LINES)
+    with pytest.raises(ConstraintViolation):
+        wh.write("dim_lines", twice)
+    assert rows(wh.read("dim_lines"), "LineRef", "LineName") == [("L1", "Line")]
+    assert len(wh.loads("dim_lines")) == 1
