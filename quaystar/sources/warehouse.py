@@ -177,18 +177,18 @@ class Warehouse:
     def violations(self, spec: specs.TableSpec, df: DataFrame, unique_key: bool, nulls: bool = True) -> dict[str, int]:
         """Counts of rows breaking NOT NULL, key uniqueness and references.
 
-        NOT NULL and key uniqueness are one aggregation over the staged rows; all
-        references are checked together in one more pass.
+        NOT NULL is one aggregation over the staged rows (or gathered during the write),
+        key uniqueness one grouping by the key, and all references are checked
+        together in one more pass.
         """
         problems: dict[str, int] = {}
-        aggs = []
         if nulls and spec.required:
-            aggs += [F.count_if(_missing(df, c)).alias(f"null:{c}") for c in spec.required]
-        if unique_key and spec.key:
-            aggs += [(F.count(F.lit(1)) - F.count_distinct(F.struct(*spec.key))).alias("duplicate_key")]
-        if aggs:
-            row = df.agg(*aggs).first().asDict()
+            row = df.agg(*[F.count_if(_missing(df, c)).alias(f"null:{c}") for c in spec.required]).first().asDict()
             problems.update({k: v for k, v in row.items() if v})
+        if unique_key and spec.key:
+            # One shuffle by key; stops at the first repeated key.
+            if check_unique(df, list(spec.key)).limit(1).count():
+                problems["duplicate_key"] = 1
         if spec.references:
             probe = df
             flags = []
