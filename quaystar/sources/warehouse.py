@@ -23,7 +23,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar import specs
@@ -140,18 +140,12 @@ class Warehouse:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema])
         if spec.sort_by:
             out = out.sortWithinPartitions(*spec.sort_by)
-        observed = None
-        if check and spec.required:
-            # NOT NULL counts are gathered by the write itself (no extra pass).
-            observed = Observation(f"checks-{uuid.uuid4().hex}")
-            out = out.observe(observed, *[F.count_if(_missing(out, c)).alias(f"null:{c}") for c in spec.required])
         out.write.mode("errorifexists").parquet(stage)
         staged = self.spark.read.schema(spec.schema).parquet(stage)
         if check:
             if unique_key is None:
                 unique_key = bool(spec.key)
-            problems = {k: v for k, v in (observed.get if observed is not None else {}).items() if v}
-            problems.update(self.violations(spec, staged, unique_key, nulls=False))
+            problems = self.violations(spec, staged, unique_key)
             if problems:
                 self._delete(stage)
                 raise ConstraintViolation(name, problems)
@@ -177,9 +171,8 @@ class Warehouse:
     def violations(self, spec: specs.TableSpec, df: DataFrame, unique_key: bool, nulls: bool = True) -> dict[str, int]:
         """Counts of rows breaking NOT NULL, key uniqueness and references.
 
-        NOT NULL is one aggregation over the staged rows (or gathered during the write),
-        key uniqueness one grouping by the key, and all references are checked
-        together in one more pass.
+        NOT NULL is one aggregation over the staged rows, key uniqueness one grouping
+        by the key, and all references are checked together in one more pass.
         """
         problems: dict[str, int] = {}
         if nulls and spec.required:
