@@ -244,3 +244,33 @@ def stops_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the saved stop snapshots to bronze, skipping held records; return them."""
     wh = seeded_warehouse(spark, source_dir, "stops-bronze")
     return load_feed(wh, "stops", read_source(spark, source_dir, "stop_responses"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of the record-feed classification (JSON functions of DuckDB).
+
+
+def _record_payloads_sql(table: str, root: str, records: str) -> str:
+    shape_ok = (
+        f"coalesce(json_type(body, '$.{root}') = 'OBJECT', false) "
+        f"AND coalesce(json_type(body, '$.{root}.{records}'), 'NULL') IN ('ARRAY', 'NULL')"
+    )
+    ts = f"json_extract_string(body, '$.{root}.ResponseTimestamp')"
+    return f"""
+WITH c AS (
+  SELECT response_id, body,
+         CASE WHEN body IS NULL THEN 'null_body'
+              WHEN NOT json_valid(body) THEN 'invalid_json'
+              WHEN NOT ({shape_ok}) THEN 'wrong_shape' END AS reason
+  FROM {table})
+SELECT response_id,
+       CASE WHEN reason IS NULL THEN 'parsed' ELSE 'rejected' END AS status,
+       reason,
+       CASE WHEN reason IS NULL THEN CAST(coalesce(json_array_length(body, '$.{root}.{records}'), 0) AS BIGINT) END AS n_records,
+       CASE WHEN reason IS NULL THEN TRY_CAST(regexp_replace({ts}, '([+-][0-9]{{2}}:[0-9]{{2}}|Z)$', '') AS TIMESTAMP) END AS response_ts
+FROM c
+"""
+
+
+PARSE_LINE_PAYLOADS_SQL = _record_payloads_sql("line_responses", "LinesDelivery", "AnnotatedLineRef")
+PARSE_STOP_PAYLOADS_SQL = _record_payloads_sql("stop_responses", "StopPointsDelivery", "AnnotatedStopPointRef")
