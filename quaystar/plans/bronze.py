@@ -274,3 +274,32 @@ FROM c
 
 PARSE_LINE_PAYLOADS_SQL = _record_payloads_sql("line_responses", "LinesDelivery", "AnnotatedLineRef")
 PARSE_STOP_PAYLOADS_SQL = _record_payloads_sql("stop_responses", "StopPointsDelivery", "AnnotatedStopPointRef")
+
+_ETD = "$.ServiceDelivery.EstimatedTimetableDelivery"
+_FRAMES = f"{_ETD}[*].EstimatedJourneyVersionFrame"
+_JOURNEYS = f"{_FRAMES}[*].EstimatedVehicleJourney"
+_CALLS = f"{_JOURNEYS}[*].EstimatedCalls"
+
+
+def _arrays_where_present(path: str) -> str:
+    return f"len(list_filter(json_type(body, '{path}'), lambda t: t NOT IN ('ARRAY', 'NULL'))) = 0"
+
+
+PARSE_TIMETABLE_PAYLOADS_SQL = f"""
+WITH c AS (
+  SELECT response_id, body,
+    CASE WHEN body IS NULL THEN 'null_body'
+         WHEN NOT json_valid(body) THEN 'invalid_json'
+         WHEN NOT (coalesce(json_type(body, '$.ServiceDelivery') = 'OBJECT', false)
+                   AND coalesce(json_type(body, '{_ETD}'), 'NULL') IN ('ARRAY', 'NULL')
+                   AND {_arrays_where_present(_FRAMES)}
+                   AND {_arrays_where_present(_JOURNEYS)}
+                   AND {_arrays_where_present(_CALLS)}) THEN 'wrong_shape' END AS reason
+  FROM timetable_responses)
+SELECT response_id, CASE WHEN reason IS NULL THEN 'parsed' ELSE 'rejected' END AS status, reason,
+  CASE WHEN reason IS NULL THEN CAST(coalesce(list_sum(json_array_length(body, '{_JOURNEYS}')), 0) AS BIGINT) END AS n_journeys,
+  CASE WHEN reason IS NULL THEN CAST(coalesce(list_sum(json_array_length(body, '{_CALLS}')), 0) AS BIGINT) END AS n_calls,
+  CASE WHEN reason IS NULL THEN TRY_CAST(regexp_replace(json_extract_string(body, '{_ETD}[0].ResponseTimestamp'),
+       '([+-][0-9]{{2}}:[0-9]{{2}}|Z)$', '') AS TIMESTAMP) END AS response_ts
+FROM c
+"""
