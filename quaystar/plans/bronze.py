@@ -303,3 +303,51 @@ SELECT response_id, CASE WHEN reason IS NULL THEN 'parsed' ELSE 'rejected' END A
        '([+-][0-9]{{2}}:[0-9]{{2}}|Z)$', '') AS TIMESTAMP) END AS response_ts
 FROM c
 """
+
+
+def _unnest_records_sql(table: str, classify_sql: str, root: str, records: str, fields: list[tuple[str, str, str]]) -> str:
+    cols = ",\n       ".join(f"TRY_CAST(json_extract_string(rec, '$.{path}') AS {typ}) AS {name}" for name, path, typ in fields)
+    return f"""
+WITH p AS ({classify_sql}),
+r AS (SELECT t.response_id, json_extract(t.body, '$.{root}.{records}[*]') AS recs,
+             TRY_CAST(regexp_replace(json_extract_string(t.body, '$.{root}.ResponseTimestamp'), '([+-][0-9]{{2}}:[0-9]{{2}}|Z)$', '')
+                      AS TIMESTAMP) AS ResponseTimestamp
+      FROM {table} t JOIN p ON t.response_id = p.response_id WHERE p.status = 'parsed'),
+e AS (SELECT response_id, ResponseTimestamp, generate_subscripts(recs, 1) - 1 AS pos, unnest(recs) AS rec FROM r)
+SELECT response_id, CAST(pos AS INTEGER) AS pos,
+       {cols},
+       ResponseTimestamp
+FROM e
+"""
+
+
+UNNEST_LINES_SQL = _unnest_records_sql(
+    "line_responses",
+    PARSE_LINE_PAYLOADS_SQL,
+    "LinesDelivery",
+    "AnnotatedLineRef",
+    [
+        ("LineRef", "LineRef", "VARCHAR"),
+        ("LineName", "LineName", "VARCHAR"),
+        ("RouteType", "Extension.RouteType", "VARCHAR"),
+        ("RouteColor", "Extension.RouteColor", "VARCHAR"),
+        ("RouteTextColor", "Extension.RouteTextColor", "VARCHAR"),
+        ("LineHidden", "Extension.LineHidden", "BOOLEAN"),
+    ],
+)
+
+UNNEST_STOPS_SQL = _unnest_records_sql(
+    "stop_responses",
+    PARSE_STOP_PAYLOADS_SQL,
+    "StopPointsDelivery",
+    "AnnotatedStopPointRef",
+    [
+        ("StopPointRef", "StopPointRef", "VARCHAR"),
+        ("StopName", "StopName", "VARCHAR"),
+        ("Longitude", "Location.Longitude", "DOUBLE"),
+        ("Latitude", "Location.Latitude", "DOUBLE"),
+        ("StopCode", "Extension.StopCode", "VARCHAR"),
+        ("LogicalStopCode", "Extension.LogicalStopCode", "VARCHAR"),
+        ("IsFlexhopStop", "Extension.IsFlexhopStop", "BOOLEAN"),
+    ],
+)
