@@ -351,3 +351,40 @@ UNNEST_STOPS_SQL = _unnest_records_sql(
         ("IsFlexhopStop", "Extension.IsFlexhopStop", "BOOLEAN"),
     ],
 )
+
+
+def _ts_sql(expr: str) -> str:
+    return f"TRY_CAST(regexp_replace({expr}, '([+-][0-9]{{2}}:[0-9]{{2}}|Z)$', '') AS TIMESTAMP)"
+
+
+UNNEST_CALLS_SQL = f"""
+WITH p AS ({PARSE_TIMETABLE_PAYLOADS_SQL}),
+r AS (SELECT t.response_id, json_extract(t.body, '{_ETD}[*]') AS ds
+      FROM timetable_responses t JOIN p ON t.response_id = p.response_id WHERE p.status = 'parsed'),
+d AS (SELECT response_id, generate_subscripts(ds, 1) AS di, unnest(ds) AS d FROM r),
+f AS (SELECT response_id, di, json_extract_string(d, '$.ResponseTimestamp') AS rt,
+             generate_subscripts(json_extract(d, '$.EstimatedJourneyVersionFrame[*]'), 1) AS fi,
+             unnest(json_extract(d, '$.EstimatedJourneyVersionFrame[*]')) AS f FROM d),
+j AS (SELECT response_id, di, fi, rt,
+             generate_subscripts(json_extract(f, '$.EstimatedVehicleJourney[*]'), 1) AS ji,
+             unnest(json_extract(f, '$.EstimatedVehicleJourney[*]')) AS j FROM f),
+jp AS (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY di, fi, ji) - 1 AS journey_pos FROM j),
+c AS (SELECT response_id, journey_pos, rt, j,
+             generate_subscripts(json_extract(j, '$.EstimatedCalls[*]'), 1) - 1 AS call_pos,
+             unnest(json_extract(j, '$.EstimatedCalls[*]')) AS c FROM jp)
+SELECT response_id, CAST(journey_pos AS INTEGER) AS journey_pos, CAST(call_pos AS INTEGER) AS call_pos,
+       json_extract_string(j, '$.FramedVehicleJourneyRef.DatedVehicleJourneyRef') AS journey_ref,
+       json_extract_string(j, '$.LineRef') AS LineRef,
+       json_extract_string(j, '$.DirectionRef') AS DirectionRef,
+       json_extract_string(c, '$.StopPointRef') AS StopCode,
+       json_extract_string(c, '$.StopPointName') AS StopPointName,
+       json_extract_string(c, '$.DestinationName') AS DestinationName,
+       json_extract_string(c, '$.DestinationShortName') AS DestinationShortName,
+       json_extract_string(c, '$.Via') AS Via,
+       {_ts_sql("json_extract_string(c, '$.ExpectedDepartureTime')")} AS ExpectedDepartureTime,
+       {_ts_sql("json_extract_string(c, '$.ExpectedArrivalTime')")} AS ExpectedArrivalTime,
+       TRY_CAST(json_extract_string(c, '$.Extension.IsRealTime') AS BOOLEAN) AS IsRealTime,
+       TRY_CAST(json_extract_string(c, '$.Extension.IsCheckOut') AS BOOLEAN) AS IsCheckOut,
+       {_ts_sql("rt")} AS ResponseTimestamp
+FROM c
+"""
