@@ -388,3 +388,35 @@ SELECT response_id, CAST(journey_pos AS INTEGER) AS journey_pos, CAST(call_pos A
        {_ts_sql("rt")} AS ResponseTimestamp
 FROM c
 """
+
+
+def _bronze_load_sql(unnest_sql: str, responses: str, target: str, key: list[str], columns: list[str],
+                     positions: list[str], id_col: str) -> str:
+    order = ", ".join(["t.fetched_at", "u.response_id", *[f"u.{p}" for p in positions]])
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in key)
+    held = " AND ".join(f"h.{k} = k.{k}" for k in key)
+    new_id = f"CAST((SELECT max({id_col}) FROM {target}) + row_number() OVER (ORDER BY arrival) AS BIGINT) AS {id_col}"
+    # Bronze calls put the id first; lines and stops put the sequence last.
+    select = [new_id, *columns] if id_col == "id" else [*columns, new_id]
+    return f"""
+WITH u AS ({unnest_sql}),
+cand AS (SELECT u.*, row_number() OVER (ORDER BY {order}) AS arrival
+         FROM u JOIN {responses} t ON u.response_id = t.response_id),
+k AS (SELECT *, coalesce({complete}, false) AS complete_key,
+             row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY arrival) AS rn FROM cand),
+n AS (SELECT * FROM k
+      WHERE NOT complete_key OR (rn = 1 AND NOT EXISTS (SELECT 1 FROM {target} h WHERE {held})))
+SELECT {", ".join(select)}
+FROM n
+"""
+
+
+TIMETABLE_TO_BRONZE_SQL = _bronze_load_sql(
+    UNNEST_CALLS_SQL, "timetable_responses", "raw_calls", specs.CALL_KEY, specs.CALL_FIELDS, ["journey_pos", "call_pos"], "id"
+)
+LINES_TO_BRONZE_SQL = _bronze_load_sql(
+    UNNEST_LINES_SQL, "line_responses", "raw_lines", specs.LINE_VERSION_KEY, specs.LINE_FIELDS, ["pos"], "ingest_seq"
+)
+STOPS_TO_BRONZE_SQL = _bronze_load_sql(
+    UNNEST_STOPS_SQL, "stop_responses", "raw_stops", specs.STOP_RECORD_KEY, specs.STOP_FIELDS, ["pos"], "ingest_seq"
+)
