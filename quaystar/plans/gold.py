@@ -8,6 +8,7 @@ direction key is derived from the same calls, so it always is.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -253,3 +254,19 @@ SELECT id, StopCode, LineRef,
        CASE WHEN ms AND ml THEN 'station_and_line' WHEN ms THEN 'station' ELSE 'line' END AS missing
 FROM f WHERE ms OR ml
 """
+
+
+def _with_new_bronze(sql: str) -> str:
+    """A statement over bronze tables extended by the rows the saved responses add."""
+    from quaystar.plans.bronze import LINES_TO_BRONZE_SQL, STOPS_TO_BRONZE_SQL, TIMETABLE_TO_BRONZE_SQL
+
+    over_new = re.sub(r"\braw_calls\b", "all_calls", re.sub(r"\braw_lines\b", "all_lines", re.sub(r"\braw_stops\b", "all_stops", sql)))
+    return f"""
+WITH all_calls AS (SELECT * FROM raw_calls UNION ALL SELECT * FROM ({TIMETABLE_TO_BRONZE_SQL})),
+all_lines AS (SELECT * FROM raw_lines UNION ALL SELECT * FROM ({LINES_TO_BRONZE_SQL})),
+all_stops AS (SELECT * FROM raw_stops UNION ALL SELECT * FROM ({STOPS_TO_BRONZE_SQL}))
+SELECT * FROM ({over_new})
+"""
+
+
+STAR_SCHEMA_REFRESH_SQL = _with_new_bronze(FACT_FULL_HISTORY_SQL)
