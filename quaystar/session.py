@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,11 +32,14 @@ def build_session(app_name: str = "quaystar", master: str | None = None, conf: d
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names none
-    (a local run or a test) is a fresh local folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. Only a session on the local machine
+    may name none: a fresh local folder is then created and registered. Elsewhere the
+    executors could not see such a folder, so that is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="quaystar-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
