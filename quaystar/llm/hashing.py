@@ -77,6 +77,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each item the index of its first word (one
     more entry at the end). Items are the spans between ``offsets``."""
+    return placed_words(data, offsets)[:2]
+
+
+def placed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``words``, and the first byte of each word and the byte after it."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
     np.logical_not(_BLANK[data], out=inside[1:-1])
@@ -87,7 +92,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     up, down = _powers_to(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets), starts, ends
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -128,3 +133,50 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of several spans, one span after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+class HashRows:
+    """Numbers 64-bit hashes in the order in which they are added: a hash table in two
+    arrays, looked up for many hashes at once."""
+
+    def __init__(self, size: int = 1 << 12):
+        self._keys, self._rows = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+        self.count = 0
+
+    def __len__(self) -> int:
+        return self.count
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, -1 where it is unknown."""
+        hashes, mask = np.maximum(hashes, np.uint64(1)), np.uint64(len(self._keys) - 1)
+        slots = (hashes & mask).astype(np.int64)
+        at = self._keys[slots]
+        out = np.where(at == hashes, self._rows[slots], np.int32(-1))
+        todo = np.flatnonzero((at != hashes) & (at != 0))
+        while len(todo):
+            slots[todo] = slots[todo] + 1 & int(mask)
+            at = self._keys[slots[todo]]
+            hit = at == hashes[todo]
+            out[todo[hit]] = self._rows[slots[todo[hit]]]
+            todo = todo[~hit & (at != 0)]
+        return out
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Number hashes that are distinct and unknown so far."""
+        hashes = np.maximum(hashes, np.uint64(1))
+        rows = np.arange(self.count, self.count + len(hashes), dtype=np.int32)
+        self.count += len(hashes)
+        if 2 * self.count > len(self._keys):
+            old = self._keys != 0
+            hashes, rows = np.concatenate([self._keys[old], hashes]), np.concatenate([self._rows[old], rows])
+            size = 1 << int(4 * self.count).bit_length()
+            self._keys, self._rows = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+        mask = len(self._keys) - 1
+        slots, todo = (hashes & np.uint64(mask)).astype(np.int64), np.arange(len(hashes))
+        while len(todo):
+            free = todo[self._keys[slots[todo]] == 0]
+            self._keys[slots[free]] = hashes[free]  # the last of several for one slot gets it
+            in_place = self._keys[slots[todo]] == hashes[todo]
+            self._rows[slots[todo[in_place]]] = rows[todo[in_place]]
+            todo = todo[~in_place]
+            slots[todo] = slots[todo] + 1 & mask

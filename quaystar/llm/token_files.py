@@ -23,6 +23,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.llm import hashing
-from quaystar.llm.pieces import PieceEncoder
 from quaystar.llm.tables import table
 from quaystar.session import run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: Words that a task remembers before it starts afresh; only speed depends on it.
+MEMORY_WORDS = 3_000_000
 #: For each control byte, which bytes of its four 32-bit numbers are present.
 _PRESENT = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]
 CODED = "id long, n long, control binary, data binary"
@@ -73,21 +75,48 @@ def unpack(counts: np.ndarray, control: pa.Array, data: pa.Array) -> tuple[np.nd
     return numbers.view("<u4").ravel()[hashing.ranges(np.cumsum(padded) - padded, counts)], np.concatenate([[0], np.cumsum(counts)])
 
 
-@lru_cache(maxsize=2)
-def _words_of(definition: str) -> PieceEncoder:
-    """Encodes texts given as lists of words in UTF-8. The tokenizer drops white space
-    before it looks for tokens, so each word can be encoded by itself."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Token ids of whole texts by a tokenizer that drops white space before it looks for
+    tokens, and lower-cases: each distinct word is then encoded once, by itself."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._forget()
 
-    tokenizer = Tokenizer.from_str(definition)
+    def _forget(self) -> None:
+        self._known = hashing.HashRows()
+        self._ids, self._starts, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+    def _learn(self, words: list[str]) -> None:
+        ids = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.int32, lengths.sum()), lengths
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())])
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts between ``offsets``, and the bounds of each text in them."""
+        if len(self._known) > MEMORY_WORDS:
+            self._forget()
+        hashes, bounds, starts, ends = hashing.placed_words(data, offsets)
+        rows = self._known.find(hashes)
+        unknown = np.flatnonzero(rows < 0)
+        if len(unknown):
+            new, first = np.unique(hashes[unknown], return_index=True)
+            raw, first = data.tobytes(), unknown[first]
+            self._known.add(new)
+            self._learn([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
+            rows[unknown] = self._known.find(hashes[unknown])
+        lengths = self._lengths[rows]
+        return self._ids[hashing.ranges(self._starts[rows], lengths)], np.concatenate([[0], np.cumsum(lengths)])[bounds]
 
-    return PieceEncoder(encode)
+
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def _encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -95,11 +124,10 @@ def _encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _words_of(definition.value)
+        encode = _encoder(definition.value)
         for batch in batches:
             for s in hashing.slices(batch.column("text")):
-                raw, o = s.data.tobytes(), s.offsets.tolist()
-                ids, bounds = encode([raw[a:b].split() for a, b in zip(o[:-1], o[1:], strict=True)])
+                ids, bounds = encode(s.data, s.offsets)
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
                 yield pa.RecordBatch.from_arrays([batch.column("id")[s.first : s.last], pa.array(np.diff(bounds)), *pack(ids, bounds)], ["id", "n", "control", "data"])
