@@ -74,25 +74,31 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the bytes between each start and end, A-Z in lower case."""
+    up, down = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each item the index of its first word (one
     more entry at the end). Items are the spans between ``offsets``."""
     return placed_words(data, offsets)[:2]
 
 
-def placed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """As ``words``, and the first byte of each word and the byte after it."""
+def placed_words(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``words``, and the first byte of each word and the byte after it. ``blank``
+    marks the byte values that separate words."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    np.logical_not(_BLANK[data], out=inside[1:-1])
+    np.logical_not(blank[data], out=inside[1:-1])
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
-    up, down = _powers_to(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets), starts, ends
+    return spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
