@@ -6,7 +6,8 @@ allows bounds all vectors in it. Leaves are visited from the best bound on, and
 queries whose kth result so far isn't better than the bound. A task passes the results
 from shard to shard, so later shards start with a high kth score.
 
-Queries travel in blocks, each of which meets every shard.
+Queries travel in blocks. Shards are dealt into lots of a fixed size, and each block of
+queries goes to every lot, where it meets the shards one after the other.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from quaystar.llm.tables import table
 K = 20
 #: Components are multiplied by this and rounded down.
 SCALE = 64
-SHARD_VECTORS = 1 << 14
-BLOCK_QUERIES = 1 << 12
+#: Vector components in a shard, in a block of queries, and in a lot of shards.
+SHARD_SIZE, BLOCK_SIZE, LOT_SIZE = 1 << 18, 1 << 17, 1 << 19
+#: Blocks of queries whose results a task holds at once.
+HELD_BLOCKS = 16
 LEAF_VECTORS = 512
 #: Sums of products up to here are exact in 64-bit floating point.
 EXACT = 2.0**53
@@ -96,15 +99,16 @@ class Best:
 
 
 def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """Rows of about ``size`` vectors: (n, ids, vectors), all little-endian 64-bit."""
+    """Rows of up to ``size`` vector components: (width, ids, vectors), ids and components
+    as little-endian 64-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, len(batch), size):
-                part = batch.slice(a, size)
-                width = np.diff(part.column("v").offsets.to_numpy())
-                for w in np.unique(width):  # only vectors of one length can be compared
-                    own = part.filter(pa.array(width == w))
+            width = batch.column("v").value_lengths().to_numpy()
+            for w in np.unique(width):  # only vectors of one length can be compared
+                alike = batch.filter(pa.array(width == w))
+                for a in range(0, len(alike), max(1, size // int(w))):
+                    own = alike.slice(a, max(1, size // int(w)))
                     flat = own.column("v").flatten().to_numpy().astype("<f8")
                     yield pa.RecordBatch.from_arrays([pa.array([int(w)], pa.int32()), pa.array([own.column("id").to_numpy().tobytes()]), pa.array([flat.tobytes()])], ["width", "ids", "vectors"])
 
@@ -128,9 +132,11 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = K, id_col: str = "vec_
     x = F.transform(vector_col, lambda v: F.floor(v.cast("double") * scale).cast("double"))
     whole = F.forall(vector_col, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), x.alias("v"), queries.alias("asks"), F.col(vector_col)).where(F.col("id").isNotNull() & (F.size(vector_col) > 0) & whole).select("id", "v", "asks")
-    shards = _packed(rows.select("id", "v"), SHARD_VECTORS)
-    asked = _packed(rows.where("asks").select("id", "v"), BLOCK_QUERIES)
-    asked = asked.select("width", F.xxhash64("ids").alias("block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    size, ask_size = rows.agg(F.coalesce(F.sum(F.size("v")), F.lit(0)), F.coalesce(F.sum(F.when(F.col("asks"), F.size("v"))), F.lit(0))).first()
+    lots = size // LOT_SIZE + 1
+    shards = _packed(rows.select("id", "v"), SHARD_SIZE).withColumn("lot", F.pmod(F.xxhash64("ids"), F.lit(lots).cast("long")))
+    asked = _packed(rows.where("asks").select("id", "v").repartition(ask_size // BLOCK_SIZE + 1), BLOCK_SIZE)
+    asked = asked.select("width", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1).cast("long"))).alias("lot"), F.xxhash64("ids").alias("block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[tuple[int, int], Best] = {}
@@ -142,7 +148,7 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = K, id_col: str = "vec_
                     leaves, of = kd_leaves(ids, held), row["ids"]
                 key = row["width"], row["block"]
                 if key not in blocks:
-                    if len(blocks) >= 64:  # results of more blocks wouldn't fit in memory
+                    if len(blocks) >= HELD_BLOCKS:
                         yield blocks.pop(next(iter(blocks))).rows()
                     blocks[key] = Best(*_unpack(row, "q_"), k)
                 best = blocks[key]
@@ -152,8 +158,8 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = K, id_col: str = "vec_
         for best in blocks.values():
             yield best.rows()
 
-    # Every block of queries meets every shard: rows of thousands of vectors each.
-    met = shards.join(asked, "width")
+    # Rows of thousands of vectors each; all shards and blocks meet.
+    met = shards.join(asked, ["width", "lot"])
     found = met.mapInArrow(run, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
