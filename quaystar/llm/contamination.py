@@ -56,34 +56,47 @@ def _windows(rows: DataFrame, size: Column) -> DataFrame:
     return rows.withColumn("window", F.concat_ws(" ", F.slice("words", F.col("at"), F.col("size")))).drop("words")
 
 
-def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
-    """Where documents hold windows of items: distinct (``doc_id`` column, ``at``,
-    ``size``, ``item``), with the place of the first word from 1 on, the number of words
-    and the item's id as text.
-
-    Words are those of the whole text with A-Z in lower case. Null and empty texts hold
-    nothing and are held by none. Rows with one id count as one document.
-    """
-    item_words = items.select(F.col(item_col).cast("string").alias("item"), words_of(F.translate(text_col, _UPPER, _LOWER)).alias("words"))
-    short_sizes = [row.n for row in item_words.select(F.size("words").alias("n")).where(f"n between 1 and {WINDOW_WORDS - 1}").distinct().collect()]
+def _marked(docs: DataFrame, items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row for each document with ``counted`` true and its number of words, and rows
+    with ``marked`` true for those that share a fingerprint with an item."""
     marks = items.select(words_of(_folded(text_col)).alias("words")).select(F.explode(_fingerprints("words")).alias("mark")).distinct()
+    words = docs.select(F.col(id_col).alias("doc"), words_of(_folded(text_col)).alias("words"))
+    rows = words.select("doc", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(_fingerprints("words")).alias("at", "mark"))
+    rows = rows.join(marks.withColumn("marked", F.lit(True)), "mark", "left")
+    rows = rows.select("doc", "n_words", (F.coalesce("at", F.lit(0)) == 0).alias("counted"), F.coalesce("marked", F.lit(False)).alias("marked"))
+    return stored(rows.where("counted or marked"), "marked-documents")
 
+
+def _passages(docs: DataFrame, items: DataFrame, marked: DataFrame, id_col: str, text_col: str, item_col: str) -> DataFrame:
+    exact = lambda text: words_of(F.translate(text, _UPPER, _LOWER))
+    item_words = items.select(F.col(item_col).cast("string").alias("item"), exact(text_col).alias("words"))
+    short_sizes = [row.n for row in item_words.select(F.size("words").alias("n")).where(f"n between 1 and {WINDOW_WORDS - 1}").distinct().collect()]
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    hit = texts.select("doc", words_of(_folded("text")).alias("words")).select("doc", F.explode(_fingerprints("words")).alias("mark")).join(marks, "mark").select("doc")
+    hit = marked.where("marked").select("doc")
     if short_sizes:
         # Too short for fingerprints: documents with the item's longest word are compared.
         longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
         rare = item_words.where(F.size("words").between(1, WINDOW_WORDS - 1)).select(longest.alias("word")).distinct()
-        seen = texts.select("doc", F.explode(F.array_distinct(words_of(F.translate("text", _UPPER, _LOWER)))).alias("word"))
+        seen = texts.select("doc", F.explode(F.array_distinct(exact("text"))).alias("word"))
         hit = hit.unionByName(seen.join(rare, "word").select("doc"))
-    hit = stored(hit.distinct(), "marked-documents")
 
-    found = texts.join(hit, "doc").select("doc", words_of(F.translate("text", _UPPER, _LOWER)).alias("words"))
+    found = texts.join(hit.distinct(), "doc").select("doc", exact("text").alias("words"))
     sizes = F.explode(F.array(*map(F.lit, [WINDOW_WORDS, *short_sizes])))
     windows = _windows(item_words, F.least(F.size("words"), F.lit(WINDOW_WORDS))).select("item", "size", "window").distinct()
     return _windows(found, sizes).join(windows, ["size", "window"]).select(F.col("doc").alias(id_col), "at", "size", "item").distinct()
 
 
+def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+    """Where documents hold windows of items: distinct (id column, ``at``, ``size``,
+    ``item``), with the place of the first word from 1 on, the number of words and the
+    item's id as text.
+
+    Words are those of the whole text with A-Z in lower case. Null and empty texts hold
+    nothing and are held by none. Rows with one id count as one document.
+    """
+    return _passages(docs, items, _marked(docs, items, id_col, text_col), id_col, text_col, item_col)
+
+
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """How much of each document lies in passages of items: (id column, ``n_words``,
     ``n_hit``, ``n_items``, ``items_sha256``, ``contaminated``).
@@ -91,11 +104,12 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     ``items_sha256`` is that of the items' ids, sorted as text and joined by commas; a
     document without hits has that of the empty text. Other columns don't matter.
     """
-    passages = stored(find_passages(docs, items, id_col, text_col, item_col), "passages")
+    marked = _marked(docs, items, id_col, text_col)
+    passages = stored(_passages(docs, items, marked, id_col, text_col, item_col), "passages")
     places = passages.select(id_col, "at", "size").distinct().select(id_col, F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("place"))
     hit = places.distinct().groupBy(id_col).agg(F.count(F.lit(1)).alias("n_hit"))
     held = passages.select(id_col, "item").distinct().groupBy(id_col).agg(F.array_sort(F.collect_list("item")).alias("items"))
-    rows = docs.select(id_col, F.size(words_of(text_col)).cast("long").alias("n_words")).join(hit.join(held, id_col), id_col, "left")
+    rows = marked.where("counted").select(F.col("doc").alias(id_col), "n_words").join(hit.join(held, id_col), id_col, "left")
     items_ = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return rows.select(id_col, "n_words", n_hit.alias("n_hit"), F.size(items_).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", items_).cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
