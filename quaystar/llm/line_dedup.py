@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quaystar.llm import hashing
 from quaystar.llm.sharing import shared_tokens
@@ -166,15 +167,17 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_wor
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, by order of id and line.
 
-    Returns (id column, text column, ``n_lines`` before, ``n_removed``). Lines end at
-    U+000A; a line with fewer than ``least_words`` words stays. A null text stays null and
-    has no lines. Rows with the same id and text count as one text, and keep the same
-    lines; rows without an id come first. Other columns don't matter.
+    Returns (id column, text column, ``n_lines`` before, ``n_removed``, ``others``), where
+    ``others`` is a struct of all other columns of ``docs``. Lines end at U+000A; a line
+    with fewer than ``least_words`` words stays. A null text stays null and has no lines.
+    Rows with the same id and text count as one text, and keep the same lines; rows
+    without an id come first.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    gone = repeated_lines(rows, percent, least_words)
-    here = F.struct(F.coalesce("id", F.lit(0)), F.col("id").isNull(), "version")
-    rows = rows.withColumn("key", here).join(gone.select(here.alias("key"), "lines"), "key", "left").select("id", "text", "lines")
+    others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"), others.alias("others"))
+    gone = repeated_lines(rows.select("id", "version", "text"), percent, least_words)
+    key = F.struct(F.coalesce("id", F.lit(0)), F.col("id").isNull(), "version")
+    rows = rows.withColumn("key", key).join(gone.select(key.alias("key"), "lines"), "key", "left").select("id", "text", "others", "lines")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,11 +189,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     gone = set(gone)
                     text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
                 texts.append(text)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], ["id", "text", "n_lines", "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), batch.column("others")], ["id", "text", "n_lines", "n_removed", "others"])
 
-    return rows.mapInArrow(cut, "id long, text string, n_lines long, n_removed long").withColumnsRenamed({"id": id_col, "text": text_col})
+    schema = StructType([StructField("id", LongType()), StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_removed", LongType()), rows.schema["others"]])
+    return rows.mapInArrow(cut, schema).withColumnsRenamed({"id": id_col, "text": text_col})
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line of any of them."""
-    return dedup_lines(table(spark, source_dir, "documents"))
+    return dedup_lines(table(spark, source_dir, "documents").select("doc_id", "text")).drop("others")
