@@ -4,8 +4,8 @@ Lines are compared as sets of word shingles by their Jaccard similarity; of two
 reach the threshold the later goes. The join is exact:
 
 1. Lines with equal sets are one line with several places.
-2. Two similar lines share a token among the few first of each, in any one order. A
-   first pass by an arbitrary order, over all lines, leaves those that share one.
+2. Two similar lines share some of the first tokens of each, in any one order. A first
+   pass by an arbitrary order, over all lines, leaves those that share enough.
 3. The tokens of these are ordered by rarity. Lines that share a token of their rare
    prefixes are compared if their lengths and the token's positions still allow the
    similarity, first with the most copied line of the token, then, if that doesn't
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -58,28 +58,42 @@ def _need(n: np.ndarray, percent: int) -> np.ndarray:
     return -(-n * percent // 100)
 
 
-def _by_text(docs: DataFrame, percent: int, least_words: int, shingle_words: int) -> DataFrame:
-    """Per text its lines: numbers, digests, and the first tokens of each in hash order."""
+def _in_common(n):
+    """How many tokens the first pass looks for in lines of ``n``.
+
+    Of two similar sets, the k smallest common tokens are among the first n - need + k of
+    either. With k by the smaller set, that holds for both.
+    """
+    return n // 20 + 1
+
+
+def _by_text(docs: DataFrame, least_words: int, shingle_words: int) -> DataFrame:
+    """Per text the number of its lines; and numbers, digests and set sizes of those to
+    compare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in hashing.slices(batch.column("text")):
-                text, number, digest, at, tokens = _lines(s, least_words, shingle_words)
-                n = np.diff(at)
-                first = n - _need(n, percent) + 1
+                text, number, digest, at, _ = _lines(s, least_words, shingle_words)
                 per_text = np.searchsorted(text, np.arange(s.last - s.first + 1))
-                ends = np.concatenate([[0], np.cumsum(first)])
+                breaks = np.concatenate([[0], np.cumsum(s.data == hashing.NEWLINE)])[s.offsets]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[s.first : s.last] for c in ("id", "version")), _lists(number.astype(np.int32), per_text), _lists(digest, per_text), _lists(first.astype(np.int32), per_text), _lists(tokens[hashing.ranges(at[:-1], first)].view(np.int64), ends[per_text])],
-                    ["id", "version", "line", "digest", "first", "tokens"],
+                    [*(batch.column(c)[s.first : s.last] for c in ("id", "version")), pa.array(np.diff(breaks) + 1), *(_lists(x, per_text) for x in (number.astype(np.int32), digest, np.diff(at)))],
+                    ["id", "version", "n_lines", "line", "digest", "n"],
                 )
 
-    return docs.mapInArrow(run, "id long, version long, line array<int>, digest array<long>, first array<int>, tokens array<long>")
+    return docs.mapInArrow(run, "id long, version long, n_lines long, line array<int>, digest array<long>, n array<long>")
 
 
-def _first_tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    flat = lambda name: batch.column(name).flatten().to_numpy()
-    yield flat("digest"), flat("tokens").view(np.uint64), np.concatenate([[0], np.cumsum(flat("first"), dtype=np.int64)])
+def _first_tokens(percent: int, least_words: int, shingle_words: int):
+    def sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for s in hashing.slices(batch.column("text")):
+            _, _, digest, at, tokens = _lines(s, least_words, shingle_words)
+            n = np.diff(at)
+            first = n - _need(n, percent) + _in_common(n)
+            yield digest, tokens[hashing.ranges(at[:-1], first)], np.concatenate([[0], np.cumsum(first)])
+
+    return sets
 
 
 def _filter_of(digests: DataFrame) -> np.ndarray:
@@ -133,9 +147,10 @@ def _pairs(later: DataFrame, earlier: DataFrame, sets: DataFrame, percent: int)
 
 def _near_copies(sets: DataFrame, percent: int) -> DataFrame:
     """Digests of the lines in (digest, tokens, at, copies) that an earlier one is similar to."""
-    tokens = sets.select("digest", F.size("tokens").alias("n"), "at", "copies", F.explode("tokens").alias("token"))
+    tokens = sets.select("digest", F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    held = tokens.join(common, "token").groupBy("digest").agg(F.first("n").alias("n"), F.first("at").alias("at"), F.first("copies").alias("copies"), F.array_sort(F.collect_list(F.struct("lines", "token"))).alias("open"))
+    held = tokens.join(common, "token").groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("lines", "token"))).alias("open"))
+    held = held.join(sets.select("digest", "n", "at", "copies"), "digest").where(100 * F.size("open") >= percent * F.col("n"))
     # Tokens of one line only come first and match nothing; the rest follow by rarity.
     alone = F.col("n") - F.size("open")
     prefix = held.select("digest", "n", "at", "copies", alone.alias("alone"), F.posexplode("open").alias("k", "x")).select("digest", "n", "at", "copies", (F.col("alone") + F.col("k") + 1).alias("place"), F.col("x")["token"].alias("token"))
@@ -147,21 +162,30 @@ def _near_copies(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_words: int = LEAST_WORDS, shingle_words: int = hashing.SHINGLE_WORDS) -> DataFrame:
-    """The lines to remove from (id, version, text): (id, version, lines), by number."""
-    texts = stored(_by_text(docs, percent, least_words, shingle_words), "lines")
-    lines = texts.select("id", "version", F.explode(F.arrays_zip("line", "digest")).alias("x")).select("id", "version", "x.*")
+    """For each row of (id, version, text) the number of its lines and those to remove:
+    (id, version, n_lines, lines), by number from 0 on; null if there are none."""
+    texts = stored(_by_text(docs, least_words, shingle_words), "lines")
+    lines = texts.select("id", "version", F.explode(F.arrays_zip("line", "digest", "n")).alias("x")).select("id", "version", "x.*")
     at = F.struct("id", "version", "line")
-    firsts = lines.groupBy("digest").agg(F.min(at).alias("at"), F.count(F.lit(1)).alias("copies"))
-
-    total = texts.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0]
-    candidates = stored(shared_tokens(texts.select("digest", "first", "tokens"), _first_tokens, total).select(F.col("item").alias("digest")).distinct(), "similar-lines")
-    sets = _line_sets(docs, _filter_of(candidates), least_words, shingle_words).join(candidates, "digest", "left_semi").dropDuplicates(["digest"])
-    sets = stored(sets.join(firsts, "digest"), "line-sets")
+    firsts = stored(lines.groupBy("digest").agg(F.min("n").alias("n"), F.min(at).alias("at"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
+
+    total = firsts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] * (100 - percent) // 100
+    shared = shared_tokens(docs.select("text"), _first_tokens(percent, least_words, shingle_words), total).groupBy(F.col("item").alias("digest")).agg(F.count(F.lit(1)).alias("common"))
+    enough = F.floor(F.ceil(F.col("n") * percent / 100) / 20) + 1
+    candidates = stored(shared.join(firsts, "digest").where(F.col("common") >= enough), "similar-lines").drop("common")
+    sets = _line_sets(docs, _filter_of(candidates), least_words, shingle_words).join(candidates, "digest")
+    sets = stored(sets.dropDuplicates(["digest"]), "line-sets")
     near = _near_copies(sets, percent).withColumn("near", F.lit(True))
 
     gone = firsts.join(near, "digest", "left").where("near or copies > 1").select("digest", F.col("at").alias("first_at"), "near")
     gone = lines.join(gone, "digest").where(F.col("near").isNotNull() | (at != F.col("first_at")))
-    return gone.groupBy("id", "version").agg(F.collect_set("line").alias("lines"))
+    gone = gone.groupBy(_key()).agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    return texts.withColumn("key", _key()).join(gone, "key", "left").select("id", "version", "n_lines", "lines")
+
+
+def _key() -> Column:
+    """Id and version in a form in which null equals null."""
+    return F.struct(F.coalesce("id", F.lit(0)), F.col("id").isNull(), F.coalesce("version", F.lit(0))).alias("key")
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -176,8 +200,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"), others.alias("others"))
     gone = repeated_lines(rows.select("id", "version", "text"), percent, least_words)
-    key = F.struct(F.coalesce("id", F.lit(0)), F.col("id").isNull(), "version")
-    rows = rows.withColumn("key", key).join(gone.select(key.alias("key"), "lines"), "key", "left").select("id", "text", "others", "lines")
+    gone = gone.where("lines is not null").select(_key(), "lines").dropDuplicates(["key"])
+    rows = rows.withColumn("key", _key()).join(gone, "key", "left").select("id", "text", "others", "lines")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,6 +219,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInArrow(cut, schema).withColumnsRenamed({"id": id_col, "text": text_col})
 
 
-def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents without the lines that repeat an earlier line of any of them."""
-    return dedup_lines(table(spark, source_dir, "documents").select("doc_id", "text")).drop("others")
+def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which lines of all documents repeat an earlier one of any document: how many lines
+    each has, how many go, and their numbers from 0 on."""
+    docs = table(spark, source_dir, "documents")
+    found = repeated_lines(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text"))
+    lines = F.coalesce("lines", F.array().cast("array<int>"))
+    return found.select(F.col("id").alias("doc_id"), "n_lines", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines"))

@@ -57,7 +57,7 @@ def _pack(tokens: np.ndarray, items: np.ndarray, slots: int, seed: int) -> pa.Re
     spread = np.random.Generator(np.random.PCG64(seed)).integers(0, slots, len(t))
     parts = [(tokens[~known], items[~known], (tokens[~known] // np.uint64(width)).astype(np.int64)), (t[first], np.zeros(first.sum(), np.int64), (t[first] // np.uint64(width)).astype(np.int64)), (t, i, -1 - spread)]
     tokens, items, slot = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.argsort(slot, kind="stable")
+    order = np.lexsort((items, slot))  # equal items side by side take little space
     tokens, items, slot = tokens[order], items[order], slot[order]
     at = np.flatnonzero(np.diff(slot, prepend=slot[0] - 1)) if len(slot) else np.zeros(0, int)
     cuts = (np.append(at, len(slot)) * 8).astype(np.int32)
