@@ -126,11 +126,11 @@ def _learn(weights: np.ndarray, rows: np.ndarray, shares: np.ndarray, truth: np.
     """Move the weights of each feature along its mean gradient, less for rare ones."""
     np.negative(shares, out=shares)
     shares[np.arange(len(truth)), truth] += 1
+    slopes = np.ascontiguousarray(shares.T, np.float64)
     for own in rows:
-        order = np.argsort(own, kind="stable")
-        first = np.flatnonzero(np.diff(own[order], prepend=-1))
-        seen = np.diff(np.append(first, len(own)))[:, None]
-        weights[own[order[first]]] += np.add.reduceat(shares[order], first, axis=0) * (STEP / (seen + CAUTION)).astype(np.float32)
+        seen = np.bincount(own, minlength=len(weights))
+        total = np.stack([np.bincount(own, slope, len(weights)) for slope in slopes], axis=1)
+        weights += total * (STEP / (seen + CAUTION))[:, None]
 
 
 def _predict(vocabulary: Vocabulary, weights: Weights, tokens: np.ndarray, bounds: np.ndarray, places: np.ndarray, learn: bool) -> np.ndarray:
