@@ -6,7 +6,7 @@ threshold. The join never compares all documents, nor all pairs of a group of co
 1. Documents with equal sets become one class, so exact copies count once.
 2. Shingles that only one class holds can't link it. A class whose other shingles are
    too few for the threshold is done.
-3. Similar classes form groups around a leader that each member links with.
+3. Similar classes form groups around leaders that the members link with.
 4. A token-group matrix stores the union of each group's tokens. What a class has in
    common with the unions of other groups bounds its similarity to their members; only
    groups that reach the bound are opened, and their members checked exactly.
@@ -16,6 +16,7 @@ threshold. The join never compares all documents, nor all pairs of a group of co
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from quaystar.operators.graph import components_of
 SIMILARITY_PERCENT = 80
 #: Passes that look for leaders, each by another order of the tokens. More of them make
 #: fewer and larger groups; the links found are the same.
-LEADER_PASSES = 3
+LEADER_PASSES = 4
 
 
 def _sets(column: str, shingle_words: int):
@@ -65,26 +66,22 @@ def _linked(common: F.Column, n: str, other: str, percent: int) -> F.Column:
 
 
 def _group(sets: DataFrame, percent: int) -> DataFrame:
-    """Adds ``leader`` to (id, n, tokens): each row links with its leader, or leads itself.
+    """Links (src, dst) of the rows in (id, n, tokens) with leaders of similar rows.
 
     Similar sets mostly agree in the least token of a random order, so rows look for a
     leader among those that do. The row with the fewest tokens of its own leads: it is
-    the nearest to what the copies started from.
+    the nearest to what the copies started from. Leaders look for one in the next pass
+    too, which joins their groups.
     """
-    found, rest = [], sets
+    links = []
     for turn in range(LEADER_PASSES):
-        keyed = rest.withColumn("key", F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(turn)))))
+        keyed = sets.withColumn("key", F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(turn)))))
         first = keyed.groupBy("key").agg(F.min_by("id", F.struct(F.col("n") - F.size("tokens"), "id")).alias("leader"), F.count(F.lit(1)).alias("rows"))
         led = sets.select(F.col("id").alias("leader"), F.col("n").alias("leader_n"), F.col("tokens").alias("leader_tokens"))
         leaders = first.where("rows > 1").select("key", "leader").join(led, "leader")
-        keyed = keyed.join(leaders, "key", "left")
-        linked = F.coalesce(_linked(_overlap("tokens", "leader_tokens"), "n", "leader_n", percent), F.lit(False))
-        keyed = stored(keyed.select("id", "n", "tokens", F.when(linked, F.col("leader")).alias("leader")), "leaders")
-        found.append(keyed.where("leader is not null"))
-        rest = keyed.where("leader is null").drop("leader")
-    for part in found:
-        rest = (rest if "leader" in rest.columns else rest.withColumn("leader", F.col("id"))).unionByName(part)
-    return rest
+        linked = _linked(_overlap("tokens", "leader_tokens"), "n", "leader_n", percent)
+        links.append(stored(keyed.join(leaders, "key").where(linked & (F.col("id") != F.col("leader"))).select(F.col("id").alias("src"), F.col("leader").alias("dst")), "leaders"))
+    return reduce(DataFrame.unionByName, links)
 
 
 def _links_between_groups(grouped: DataFrame, percent: int) -> DataFrame:
@@ -135,8 +132,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = shared.groupBy(F.col("item").alias("digest")).agg(F.collect_list("token").alias("tokens")).join(classes, "digest")
     sets = stored(sets.where(100 * F.size("tokens") >= percent * F.col("n")).select(F.col("first").alias("id"), "n", "tokens"), "candidates")
 
-    grouped = _group(sets, percent)
-    links = _links_between_groups(grouped, percent).unionByName(grouped.select(F.col("id").alias("src"), F.col("leader").alias("dst")))
+    links = _group(sets, percent)
+    leaders = components_of(links).select(F.col("node").alias("id"), F.col("component").alias("leader"))
+    grouped = sets.join(leaders, "id", "left").withColumn("leader", F.coalesce("leader", "id"))
+    links = links.unionByName(_links_between_groups(grouped, percent))
     parts = components_of(links).withColumnRenamed("node", "first")
     classes = classes.join(parts, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     out = measured.join(classes, "digest", "left")
