@@ -2,18 +2,12 @@
 
 from quaystar.operators.batches import latest_batch, newest_timestamp, rank_batches
 from quaystar.operators.clean import (
-    conform_types,
-    derive_column,
     distinct_rows,
-    drop_columns,
     drop_incomplete,
     filter_flag,
     first_per_key,
     is_complete,
-    keep_last,
     last_per_key,
-    rename_columns,
-    select_columns,
 )
 from quaystar.operators.load import (
     assign_ids,
@@ -25,24 +19,18 @@ from quaystar.operators.load import (
     upsert,
 )
 from quaystar.operators.nested import FeedSpec, Level, classify, unknown_field_occurrences, unnest, unnest_parents
-from quaystar.sources.warehouse import check_foreign_key, check_not_null, check_unique
+from quaystar.sources.warehouse import check_not_null, check_unique
 
 __all__ = [
     "latest_batch",
     "newest_timestamp",
     "rank_batches",
-    "conform_types",
-    "derive_column",
     "distinct_rows",
-    "drop_columns",
     "drop_incomplete",
     "filter_flag",
     "first_per_key",
     "is_complete",
-    "keep_last",
     "last_per_key",
-    "rename_columns",
-    "select_columns",
     "assign_ids",
     "dimension_keys",
     "id_bucket",
@@ -56,7 +44,6 @@ __all__ = [
     "unknown_field_occurrences",
     "unnest",
     "unnest_parents",
-    "check_foreign_key",
     "check_not_null",
     "check_unique",
 ]

@@ -1,4 +1,4 @@
-"""Projections, filters, de-duplication and keep-last, as DataFrame -> DataFrame steps.
+"""Filters, de-duplication and first or last row per key, as DataFrame -> DataFrame steps.
 
 De-duplication and keep-last are written as aggregations (``min``/``max_by`` of a
 struct) rather than windows: Spark aggregates them partially on the map side, so a key
@@ -11,27 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns; names that are absent are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Keep and reorder columns."""
-    return df.select(*names)
-
-
-def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Remove helper columns."""
-    return df.drop(*names)
-
-
-def derive_column(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Add columns or replace them in place."""
-    return df.withColumns(exprs)
 
 
 def filter_flag(df: DataFrame, column: str) -> DataFrame:
@@ -56,16 +35,6 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.where(is_complete(df, columns or df.columns))
 
 
-def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns, coercing each to its type; values that do not
-    convert become NULL instead of failing the job."""
-    cols = []
-    for f in schema:
-        c = F.col(f.name) if f.name in df.columns else F.lit(None)
-        cols.append(c.try_cast(f.dataType).alias(f.name) if f.name in df.columns else c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def distinct_rows(df: DataFrame, order: str | None = None) -> DataFrame:
     """Remove exact duplicates (NULL equals NULL).
 
@@ -98,8 +67,3 @@ def last_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_w")
     out = df.groupBy(*key).agg(packed)
     return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order + rest]).select(*df.columns)
-
-
-def keep_last(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Keep the last row per key by an explicit order column (never by file order)."""
-    return last_per_key(df, key, [order])

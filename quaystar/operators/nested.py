@@ -83,36 +83,42 @@ def classify(df: DataFrame, spec: FeedSpec, body: str = "body") -> DataFrame:
 
     ``reason`` is ``null_body``, ``invalid_json`` or ``wrong_shape`` (the root is not
     an object, or an array level holds something other than an array). Counts and the
-    timestamp are NULL for rejected rows. The shape checks bind the parsed document
-    once (as a lambda argument), so an optimizer that inlines them elsewhere still
-    parses each body once per evaluation.
+    timestamp are NULL for rejected rows. A body must be exactly one JSON document: the
+    parser stops after the first one, so the body is parsed as the content of an array,
+    which shows text or documents that follow. Of a repeated key the last value counts.
+    All results come from one expression over the parsed body, so it is parsed once.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    def shape(v: Column) -> Column:
-        root = F.variant_get(v, _path(spec.root), "variant")
-        nodes = F.array(root)
+    def check(documents: Column) -> Column:
+        v = F.get(documents, F.lit(0))
+        nodes = F.array(F.variant_get(v, _path(spec.root), "variant"))
         ok = F.try_variant_get(v, _path(spec.root), "struct<>").isNotNull()
         counts = {}
         for lvl in spec.levels:
             ok = ok & F.forall(nodes, _level_ok(lvl.name))
             nodes = _children(nodes, lvl.name)
             counts[lvl.name] = F.size(nodes)
-        reason = F.when(v.isNull(), F.lit("invalid_json")).when(~ok, F.lit("wrong_shape"))
-        return F.struct(reason.alias("reason"), *[counts[level].cast("bigint").alias(out) for out, level in spec.counts])
-
-    checked = F.transform(F.array(F.try_parse_json(F.col(body))), shape)[0]
-    df = df.withColumn("_v", F.try_parse_json(F.col(body))).withColumn("_shape", checked)
-    reason = F.when(F.col(body).isNull(), F.lit("null_body")).otherwise(F.col("_shape.reason"))
-    df = df.withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("rejected"))
-    )
-    parsed = F.col("status") == "parsed"
+        one = F.coalesce(F.size(documents) == 1, F.lit(False))
+        reason = F.when(~one, F.lit("invalid_json")).when(~ok, F.lit("wrong_shape"))
+        return F.struct(
+            v.alias("document"),
+            reason.alias("reason"),
+            *[counts[level].cast("bigint").alias(out) for out, level in spec.counts],
+            *([F.variant_get(v, spec.response_ts, "string").alias("response_ts")] if spec.response_ts else []),
+        )
+
+    documents = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$", "array<variant>")
+    df = df.withColumn("_checked", F.transform(F.array(documents), check)[0])
+    reason = F.when(F.col(body).isNull(), F.lit("null_body")).otherwise(F.col("_checked.reason"))
+    df = df.withColumns({"_v": F.col("_checked.document"), "reason": reason})
+    parsed = F.col("reason").isNull()
+    df = df.withColumn("status", F.when(parsed, F.lit("parsed")).otherwise(F.lit("rejected")))
     for out, _ in spec.counts:
-        df = df.withColumn(out, F.when(parsed, F.col(f"_shape.{out}")))
+        df = df.withColumn(out, F.when(parsed, F.col(f"_checked.{out}")))
     if spec.response_ts:
-        ts = wall_clock(F.variant_get(F.col("_v"), spec.response_ts, "string"))
-        df = df.withColumn("response_ts", F.when(parsed, ts))
-    return df.drop("_shape")
+        df = df.withColumn("response_ts", F.when(parsed, wall_clock(F.col("_checked.response_ts"))))
+    return df.drop("_checked")
 
 
 def _struct_ddl(fields: list[tuple[str, str]]) -> str:

@@ -165,25 +165,51 @@ _LOADERS = {
 }
 
 
-def load_feed(wh: Warehouse, feed: str, responses: DataFrame, load: int | None = None) -> DataFrame:
+def load_feed(
+    wh: Warehouse, feed: str, responses: DataFrame, batch: str | None = None, through: int | None = None
+) -> DataFrame:
     """Append a feed's new records to its bronze table and quarantine the rejects.
 
-    The rows are staged and checked before the bronze load is committed; with
-    ``load`` the write is idempotent for that load number (streaming retries). The
-    target is read as it was before that load, so a retry sees the same state.
+    A ``batch`` that is already loaded (a retry) adds nothing. The quarantine is
+    written first, so a batch found in the bronze table is complete.
     """
     spec, key, id_col, schema, prune_on, table, quarantine = _LOADERS[feed]
-    target = wh.read(table, before=load)
-    start = wh.newest_max(table, id_col, before=load) or 0
-    rows, rejects, cached = _new_rows(spec, responses, target, key, id_col, schema, prune_on, cache=True, start=start)
+    done = wh.batch_rows(table, batch)
+    if done is not None:
+        return done
+    start = wh.newest_max(table, id_col) or 0
+    rows, rejects, cached = _new_rows(spec, responses, wh.read(table), key, id_col, schema, prune_on, cache=True, start=start)
     try:
-        wh.write(quarantine, rejects, load=load, check=False)
-        return wh.write(table, rows, load=load)
+        wh.write(quarantine, rejects, batch=batch, check=False)
+        return wh.write(table, rows, batch=batch, through=through)
     finally:
         for df in cached:
             df.unpersist()
 
 
+def load_new_responses(wh: Warehouse, feed: str, responses: DataFrame) -> None:
+    """Load the saved responses that no earlier run on these tables has loaded.
+
+    Their ids are listed in ``claimed_<feed>`` before the load, and the bronze load
+    names the list that it covers. A run that finds a list without its load finishes
+    that one first, so a stop at any point neither loses nor repeats responses.
+    ``responses`` must still hold the responses of an unfinished list.
+    """
+    table, claims = _LOADERS[feed][5], f"claimed_{feed}"
+
+    def finish() -> None:
+        for number, path in wh.loads(claims):
+            if number > (wh.covered(table) or 0):
+                ids = wh.spark.read.schema(specs.CLAIMED).parquet(path)
+                load_feed(wh, feed, responses.join(ids, "response_id", "left_semi"), batch=f"{claims}:{number}", through=number)
+
+    finish()
+    new = responses.select("response_id").join(wh.read(claims), "response_id", "left_anti")
+    if not new.isEmpty():
+        wh.write(claims, new, check=False)
+        finish()
+
+
 # ---------------------------------------------------------------- registered jobs
 
 

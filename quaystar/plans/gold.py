@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quaystar import specs
 from quaystar.functions.keys import direction_id
 from quaystar.operators.batches import latest_batch
 from quaystar.operators.clean import last_per_key
-from quaystar.operators.load import insert_ignore, match_dimensions, orphans, upsert, within_range_of
+from quaystar.operators.load import match_dimensions, orphans, upsert
 from quaystar.plans import bronze as bronze_plans
 from quaystar.plans.common import seeded_warehouse
 from quaystar.plans.silver import (
@@ -39,14 +40,24 @@ from quaystar.sources.inputs import read_source
 from quaystar.sources.warehouse import Warehouse
 
 TS = "ResponseTimestamp"
+RESPONSE_TABLES = {"timetable": "timetable_responses", "lines": "line_responses", "stops": "stop_responses"}
+# Column of the run report -> table whose rows it counts.
+REPORTED_TABLES = {
+    "bronze_calls": "raw_calls",
+    "silver_calls": "silver_calls",
+    "lines": "dim_lines",
+    "stations": "dim_stations",
+    "directions": "dim_directions",
+    "facts": "fact_calls",
+}
 DIRECTION_ATTRS = ["DirectionRef", "DestinationName", "DestinationShortName", "Via", TS]
 
 
 def directions_of(silver_calls: DataFrame) -> DataFrame:
     """One direction row per direction id: the attributes of the call with the
-    greatest silver id (so two ``Via`` values never abort the load)."""
+    newest poll with the greatest silver id (so two ``Via`` values never abort the load)."""
     rows = silver_calls.select(direction_id().alias("id"), *DIRECTION_ATTRS, F.col("id").alias("_silver_id"))
-    return last_per_key(rows, ["id"], ["_silver_id"]).select(*specs.DIRECTIONS.names)
+    return last_per_key(rows, ["id"], [TS, "_silver_id"]).select(*specs.DIRECTIONS.names)
 
 
 def fact_candidates(silver_calls: DataFrame) -> DataFrame:
@@ -118,31 +129,52 @@ def star_from_source(spark: SparkSession, source_dir: str, calls_mode: str = "pe
 # ---------------------------------------------------------------- jobs on a table folder
 
 
-def run_directions(wh: Warehouse, new_silver: DataFrame) -> DataFrame:
-    """Upsert the directions of newly promoted calls into the direction dimension.
+# Each gold table names the silver loads that it covers, in the same step that commits its
+# rows. The jobs therefore start from stored silver, may run alone or after a stop, and
+# bring in every silver row that gold lacks exactly once.
+
+
+def uncovered_silver(wh: Warehouse, target: str) -> tuple[DataFrame | None, int]:
+    """Stored silver calls that ``target`` does not cover yet (None: it covers all), and
+    the last silver load."""
+    last, covered = wh.last_load("silver_calls"), wh.covered(target)
+    if covered is not None and covered >= last:
+        return None, last
+    return wh.read("silver_calls", after=covered), last
+
+
+def run_directions(wh: Warehouse) -> DataFrame:
+    """Upsert the directions of new silver calls into the direction dimension; values of
+    a newer poll are kept when an older one arrives late.
 
     Ids that arrive with several attribute sets (a strict upsert would refuse them)
-    are reported in ``direction_conflicts``; the call with the greatest silver id
-    gives the stored row."""
+    are reported in ``direction_conflicts``."""
     from quaystar.plans.quality import direction_conflicts_of
 
-    wh.write("direction_conflicts", direction_conflicts_of(new_silver), check=False)
-    # One row per id by construction; the write re-checks the key.
-    return wh.write("dim_directions", upsert(wh.read("dim_directions"), directions_of(new_silver), ["id"], "last", [TS]))
+    new, last = uncovered_silver(wh, "direction_conflicts")
+    if new is not None:
+        wh.write("direction_conflicts", direction_conflicts_of(new), through=last, check=False)
+    new, last = uncovered_silver(wh, "dim_directions")
+    if new is None:
+        return wh.read("dim_directions")
+    held = wh.read("dim_directions").withColumn("_new", F.lit(0))
+    rows = held.unionByName(directions_of(new).withColumn("_new", F.lit(1)))
+    return wh.write("dim_directions", last_per_key(rows, ["id"], [TS, "_new"]), through=last)
 
 
-def run_fact(wh: Warehouse, new_silver: DataFrame) -> DataFrame:
-    """Insert-if-new the newly promoted calls into the fact. Stations, lines and
-    directions must be loaded first; the write re-checks every reference. Calls
+def run_fact(wh: Warehouse) -> DataFrame:
+    """Append the new silver calls to the fact and return the rows added. Stations, lines
+    and directions must be loaded first; the write re-checks every reference. Calls
     whose stop or line is unknown are reported in ``orphan_calls``."""
     stations, lines = wh.read("dim_stations"), wh.read("dim_lines")
-    wh.write("orphan_calls", orphan_calls(new_silver, stations, lines), check=False)
-    cand = fact_of(new_silver, stations, lines)
-    # A fact id is a silver call, whose departure time is fixed: only stored fact rows
-    # in the batch's departure range can hold one of these ids.
-    held = within_range_of(wh.read("fact_calls"), cand, "ExpectedDepartureTime")
-    rows = insert_ignore(held, cand, ["id"], order=["id"])
-    return wh.write("fact_calls", rows)
+    new, last = uncovered_silver(wh, "orphan_calls")
+    if new is not None:
+        wh.write("orphan_calls", orphan_calls(new, stations, lines), through=last, check=False)
+    new, last = uncovered_silver(wh, "fact_calls")
+    if new is None:
+        return wh.read("fact_calls").limit(0)
+    # Silver ids are unique and each silver load is taken once, so no key can repeat.
+    return wh.write("fact_calls", fact_of(new, stations, lines), through=last)
 
 
 def refresh_star(wh: Warehouse, calls_mode: str = "pending") -> DataFrame:
@@ -150,12 +182,21 @@ def refresh_star(wh: Warehouse, calls_mode: str = "pending") -> DataFrame:
     directions before the fact. Returns the whole fact table."""
     run_lines(wh, "pending")
     run_stops(wh, "pending")
-    new_silver = run_calls(wh, calls_mode)
-    run_directions(wh, new_silver)
-    run_fact(wh, new_silver)
+    run_calls(wh, calls_mode)
+    run_directions(wh)
+    run_fact(wh)
     return wh.read("fact_calls")
 
 
+def refresh_tables(wh: Warehouse, responses: dict[str, DataFrame]) -> DataFrame:
+    """One run of the whole chain on standing tables: load the saved responses (by feed:
+    ``lines``, ``stops``, ``timetable``) that no earlier run has loaded, then bring silver
+    and gold up to date. Without new responses no table changes. Returns the fact."""
+    for feed in ("lines", "stops", "timetable"):
+        bronze_plans.load_new_responses(wh, feed, responses[feed])
+    return refresh_star(wh)
+
+
 # ---------------------------------------------------------------- registered jobs
 
 
@@ -178,15 +219,15 @@ def stops_to_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def directions_to_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Direction dimension loaded from the silver calls of the newest poll."""
     wh = seeded_warehouse(spark, source_dir, "directions-dimension")
-    new_silver = run_calls(wh, "latest")
-    return run_directions(wh, new_silver)
+    run_calls(wh, "latest")
+    return run_directions(wh)
 
 
 def directions_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Direction dimension after loading every silver poll in order."""
     wh = seeded_warehouse(spark, source_dir, "directions-replay")
-    new_silver = run_calls(wh, "pending")
-    return run_directions(wh, new_silver)
+    run_calls(wh, "pending")
+    return run_directions(wh)
 
 
 def calls_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,6 +252,23 @@ def star_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_star(wh, calls_mode="pending")
 
 
+def standing_table_runs(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the whole chain once per UTC half-day of saved responses on the same standing
+    tables (under ``root``, or a new folder), and reports the size of each table after
+    each run: shows how the tables grow as responses arrive."""
+    wh = seeded_warehouse(spark, source_dir, "standing-tables", root)
+    feeds = {f: read_source(spark, source_dir, t) for f, t in RESPONSE_TABLES.items()}
+    half_day = F.floor(F.unix_timestamp("fetched_at") / 43200)
+    arrived = reduce(DataFrame.unionByName, [df.select(half_day.alias("half_day")) for df in feeds.values()])
+    report = []
+    # One row per half-day comes to the driver; each is one run of the job.
+    for run, (period, n) in enumerate(arrived.groupBy("half_day").count().orderBy("half_day").collect(), 1):
+        refresh_tables(wh, {f: df.where(half_day == period) for f, df in feeds.items()})
+        report.append((run, n, *(wh.read(t).count() for t in REPORTED_TABLES.values())))
+    columns = ", ".join(f"{c} bigint" for c in ("n_responses", *REPORTED_TABLES))
+    return spark.createDataFrame(report, f"run_no int, {columns}")
+
+
 def fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest silver calls left out of the fact because the stop or line is unknown."""
     star = star_from_source(spark, source_dir, calls_mode="latest")

@@ -3,7 +3,8 @@
 A poll is the set of rows sharing one ``ResponseTimestamp``. Two promotion modes:
 
 * ``latest``  - only the newest poll of the whole bronze table (NULL never wins);
-* ``pending`` - every poll not yet promoted, in timestamp order.
+* ``pending`` - every bronze row not yet promoted, whatever its poll: rows of late polls
+  and of polls that arrived in parts are promoted too.
 
 Promoting several polls in order is computed in one set-based pass that gives the same
 result as promoting them one after the other: for calls the earliest (poll, bronze id)
@@ -22,7 +23,7 @@ from quaystar.functions.keys import prefix_colour
 from quaystar.operators.batches import latest_batch
 from quaystar.operators.clean import distinct_rows, drop_incomplete, filter_flag, first_per_key, last_per_key
 from quaystar.operators.load import assign_ids, id_bucket, upsert, within_range_of
-from quaystar.plans.common import seeded_warehouse
+from quaystar.plans.common import seeded_warehouse, written
 from quaystar.sources.warehouse import Warehouse
 
 TS = "ResponseTimestamp"
@@ -36,40 +37,33 @@ def qualifying_calls(bronze: DataFrame) -> DataFrame:
     return drop_incomplete(filter_flag(bronze, "IsCheckOut"), specs.CALL_REQUIRED)
 
 
-def promote_calls(batch: DataFrame, silver: DataFrame, start: int | None = None) -> DataFrame:
-    """New silver calls from bronze rows of one or more polls.
-
-    Equal rows collapse to their smallest id, incomplete rows go, and the first row
-    of each call key by (poll, bronze id) is kept unless silver holds the key. Ids
-    continue after silver's in (poll, bronze id) order.
-    """
+def new_silver_calls(batch: DataFrame, silver: DataFrame) -> DataFrame:
+    """Bronze rows of one or more polls that silver lacks: equal rows collapse to their
+    smallest id, incomplete rows go, and the first row of each call key by (poll, bronze
+    id) is kept unless silver holds the key."""
     qualifying = qualifying_calls(batch)
     rows = first_per_key(qualifying, specs.CALL_KEY, [TS, "id"])
     # Departure time is part of the call key: only silver rows in the batch's range
     # can conflict, and that range reaches the scan of the (large) silver table.
     held = within_range_of(silver.select(*specs.CALL_KEY), qualifying, "ExpectedDepartureTime")
-    rows = rows.join(held, on=specs.CALL_KEY, how="left_anti")
-    if start is None:
-        start = silver.agg(F.max("id")).first()[0] or 0
+    return rows.join(held, on=specs.CALL_KEY, how="left_anti")
+
+
+def with_silver_ids(rows: DataFrame, start: int) -> DataFrame:
+    """New silver calls, with ids after ``start`` in (poll, bronze id) order."""
     rows = rows.withColumnRenamed("id", "_bronze_id")
     out = assign_ids(rows, [TS, "_bronze_id"], bucket=[F.col(TS), id_bucket("_bronze_id")], start=start)
     return out.select(*specs.CALLS.names)
 
 
-def pending_polls(bronze: DataFrame, promoted: DataFrame) -> DataFrame:
-    """Bronze rows of polls absent from the promoted-poll log (NULL polls never)."""
-    done = promoted.select(TS).where(F.col(TS).isNotNull()).distinct()
-    return bronze.where(F.col(TS).isNotNull()).join(done, on=TS, how="left_anti")
-
-
 def silver_calls_latest(bronze: DataFrame) -> DataFrame:
     """Silver calls of the newest poll, into an empty silver table."""
-    return promote_calls(latest_batch(bronze, TS), bronze.limit(0), start=0)
+    return with_silver_ids(new_silver_calls(latest_batch(bronze, TS), bronze.limit(0)), 0)
 
 
 def silver_calls_all(bronze: DataFrame) -> DataFrame:
     """Silver calls after promoting every poll in order, from an empty silver table."""
-    return promote_calls(bronze.where(F.col(TS).isNotNull()), bronze.limit(0), start=0)
+    return with_silver_ids(new_silver_calls(bronze.where(F.col(TS).isNotNull()), bronze.limit(0)), 0)
 
 
 # ---------------------------------------------------------------- lines
@@ -125,75 +119,61 @@ def stations_of(silver_stops: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs on a table folder
 
 
-def _batch(wh: Warehouse, bronze: str, log: str, mode: str) -> tuple[DataFrame, int | None]:
-    """Rows to promote and, in pending mode, the last bronze load they cover.
+def _to_promote(wh: Warehouse, bronze: str, target: str, mode: str, key: str | None = None) -> tuple[DataFrame | None, int | None]:
+    """Bronze rows to promote (None: nothing new) and, in pending mode, the last bronze
+    load that they cover.
 
-    Pending mode reads only bronze loads after the last one an earlier pending run
-    covered (the first run reads everything), minus polls already promoted, so an
-    incremental run costs the new data rather than the whole history."""
+    Pending mode takes the bronze loads after those that ``target`` covers. With ``key``,
+    it takes all bronze rows of the keys found there: a late or partial poll can then
+    never replace newer values, as each key's state is derived from its whole history.
+    """
     if mode == "latest":
         return latest_batch(wh.read(bronze), TS), None
     if mode != "pending":
         raise ValueError(mode)
-    promoted = wh.read(log)
-    covered = promoted.agg(F.max("bronze_load")).first()[0]
-    last = wh.last_load(bronze)
-    rows = wh.read(bronze, after=covered) if covered is not None else wh.read(bronze)
-    return pending_polls(rows, promoted), last
-
-
-def _log_polls(wh: Warehouse, log: str, batch: DataFrame, covered: int | None) -> None:
-    polls = batch.select(TS).where(F.col(TS).isNotNull()).distinct()
-    if covered is not None:
-        # Record the coverage even when no poll was new, so the next run starts after it.
-        polls = polls.unionByName(wh.spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias(TS)))
-    wh.write(log, polls.withColumn("bronze_load", F.lit(covered).cast("bigint")), check=False)
+    last, covered = wh.last_load(bronze), wh.covered(target)
+    if covered is not None and covered >= last:
+        return None, last
+    rows = wh.read(bronze, after=covered)
+    if key and covered is not None:
+        rows = wh.read(bronze).join(rows.select(key).distinct(), key, "left_semi")
+    return rows.where(F.col(TS).isNotNull()), last
 
 
 def run_calls(wh: Warehouse, mode: str = "pending") -> DataFrame:
-    """Promote calls into ``silver_calls`` and log the promoted polls. Returns the
-    silver rows this run appended."""
-    batch, covered = _batch(wh, "raw_calls", "promoted_calls", mode)
-    if batch.limit(1).count() == 0:
-        if covered is not None:
-            _log_polls(wh, "promoted_calls", batch, covered)
+    """Promote calls into ``silver_calls``. Returns the silver rows this run appended."""
+    batch, last = _to_promote(wh, "raw_calls", "silver_calls", mode)
+    if batch is None:
         return wh.read("silver_calls").limit(0)
-    new = promote_calls(batch, wh.read("silver_calls"), start=wh.newest_max("silver_calls", "id") or 0)
-    written = wh.write("silver_calls", new)
-    _log_polls(wh, "promoted_calls", batch, covered)
-    return written
+    # Written before numbering, which reads the rows twice: their grouping is costly.
+    new = written(new_silver_calls(batch, wh.read("silver_calls")), "new-calls")
+    return wh.write("silver_calls", with_silver_ids(new, wh.newest_max("silver_calls", "id") or 0), through=last)
 
 
 def run_lines(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFrame]:
-    """Promote lines to silver, then upsert the promoted rows into the line dimension.
+    """Promote lines to silver, then upsert the promoted lines into the line dimension.
     Returns (silver lines, line dimension) as committed."""
-    batch, covered = _batch(wh, "raw_lines", "promoted_lines", mode)
-    if batch.limit(1).count() == 0:
-        if covered is not None:
-            _log_polls(wh, "promoted_lines", batch, covered)
+    batch, last = _to_promote(wh, "raw_lines", "dim_lines", mode, "LineRef")
+    if batch is None:
         return wh.read("silver_lines"), wh.read("dim_lines")
     candidates = line_candidates(batch)
     silver = wh.write("silver_lines", upsert(wh.read("silver_lines"), candidates, ["LineRef"], "last", [TS, "ingest_seq"]))
-    changed = silver.join(candidates.select("LineRef", TS).distinct(), on=["LineRef", TS], how="left_semi")
-    dim = wh.write("dim_lines", upsert(wh.read("dim_lines"), changed, ["LineRef"], "last", [TS]))
-    _log_polls(wh, "promoted_lines", batch, covered)
-    return silver, dim
+    changed = silver.join(candidates.select("LineRef").distinct(), on="LineRef", how="left_semi")
+    # The dimension is written last and names the bronze loads covered: a run that
+    # stops before it is simply done again.
+    return silver, wh.write("dim_lines", upsert(wh.read("dim_lines"), changed, ["LineRef"], "last", [TS]), through=last)
 
 
 def run_stops(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFrame]:
-    """Promote stops to silver, then upsert the promoted rows into the station
+    """Promote stops to silver, then upsert the promoted stops into the station
     dimension. Returns (silver stops, station dimension) as committed."""
-    batch, covered = _batch(wh, "raw_stops", "promoted_stops", mode)
-    if batch.limit(1).count() == 0:
-        if covered is not None:
-            _log_polls(wh, "promoted_stops", batch, covered)
+    batch, last = _to_promote(wh, "raw_stops", "dim_stations", mode, "StopCode")
+    if batch is None:
         return wh.read("silver_stops"), wh.read("dim_stations")
     candidates = stop_candidates(batch)
     silver = wh.write("silver_stops", upsert(wh.read("silver_stops"), candidates, ["StopCode"], "last", [TS, "ingest_seq"]))
-    changed = silver.join(candidates.select("StopCode", TS).distinct(), on=["StopCode", TS], how="left_semi")
-    dim = wh.write("dim_stations", upsert(wh.read("dim_stations"), stations_of(changed), ["StopCode"], "last", [TS]))
-    _log_polls(wh, "promoted_stops", batch, covered)
-    return silver, dim
+    changed = stations_of(silver.join(candidates.select("StopCode").distinct(), on="StopCode", how="left_semi"))
+    return silver, wh.write("dim_stations", upsert(wh.read("dim_stations"), changed, ["StopCode"], "last", [TS]), through=last)
 
 
 # ---------------------------------------------------------------- registered jobs

@@ -3,32 +3,49 @@
 Plain Parquet has no keys, no NOT NULL and no transactions, and a plan cannot
 overwrite the path it reads. Each table is therefore a folder of *loads*::
 
-    <root>/<table>/load=00000001/part-*.parquet
-    <root>/<table>/load=00000002/...
+    <root>/<table>/data-<unique>/part-*.parquet      rows of one load
+    <root>/<table>/_commits/<number>.<...>.<unique>  an empty file: the load is committed
 
 An *append* table is the union of its loads (plus an optional seed dataset, such as
-an existing bronze table); a *snapshot* table is its newest load. A write goes to a
-hidden staging folder first, the staged rows are checked (required columns, key
-uniqueness, references), and only then is the folder renamed to its load name. A
-failed check leaves the table as it was. Readers ignore names starting with ``_``.
-
-Writing a load to a given number is idempotent: if that load is already committed,
-the new attempt is discarded, which is what makes a retried streaming micro-batch
-write nothing twice.
+an existing bronze table); a *snapshot* table is its newest load. Rows are written in
+place and checked (required columns, key uniqueness, references); the marker file is
+created last. Readers only open loads that have a marker, so a load that failed or
+stopped half-way is never seen, and nothing is renamed (on object stores a rename is
+a copy that readers can see half done).
+
+A marker also keeps two facts about its load, committed with it in one step:
+
+* ``batch`` - who made the load, for example one micro-batch of one stream. A second
+  write of the same batch is a retry and adds nothing; other writers never clash.
+* ``through`` - the last load of the source table that went into it. The next run of
+  the job continues after it, wherever an earlier run stopped.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar import specs
 
-_LOAD = re.compile(r"^load=(\d+)$")
+_MARKER = re.compile(r"^(\d+)\.through-(\d*)\.batch-([0-9a-f]*)\.([0-9a-f]{32})$")
+
+
+class Load(NamedTuple):
+    number: int
+    path: str
+    through: int | None
+    batch: str
+
+
+def _digest(batch: str | None) -> str:
+    return hashlib.sha256(batch.encode()).hexdigest()[:32] if batch else ""
 
 
 class ConstraintViolation(Exception):
@@ -56,17 +73,32 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def loads(self, name: str) -> list[tuple[int, str]]:
+    def commits(self, name: str) -> list[Load]:
         """Committed loads of a table, oldest first."""
-        fs, p = self._fs(self._path(name))
+        table = self._path(name)
+        fs, p = self._fs(f"{table}/_commits")
         if not fs.exists(p):
             return []
-        out = []
-        for st in fs.listStatus(p):
-            m = _LOAD.match(st.getPath().getName())
-            if m and st.isDirectory():
-                out.append((int(m.group(1)), st.getPath().toString()))
-        return sorted(out)
+        found = [_MARKER.match(st.getPath().getName()) for st in fs.listStatus(p)]
+        return sorted(
+            Load(int(m[1]), f"{table}/data-{m[4]}", int(m[2]) if m[2] else None, m[3]) for m in found if m
+        )
+
+    def loads(self, name: str) -> list[tuple[int, str]]:
+        """Number and folder of each committed load, oldest first."""
+        return [(c.number, c.path) for c in self.commits(name)]
+
+    def covered(self, name: str) -> int | None:
+        """The last source load that the table's loads cover; None before the first."""
+        return max((c.through for c in self.commits(name) if c.through is not None), default=None)
+
+    def batch_rows(self, name: str, batch: str | None) -> DataFrame | None:
+        """The rows that ``batch`` has committed, or None if it has not."""
+        done = [c.path for c in self.commits(name) if batch and c.batch == _digest(batch)]
+        return self._scan(name, done[:1]) if done else None
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(specs.TABLES[name].schema).parquet(*paths)
 
     def last_load(self, name: str) -> int:
         ls = self.loads(name)
@@ -74,12 +106,11 @@ class Warehouse:
 
     # ------------------------------------------------------------------ reads
 
-    def read(self, name: str, before: int | None = None, after: int | None = None) -> DataFrame:
-        """The table's rows, optionally as of just before load number ``before``, or
-        only the loads numbered above ``after`` (an append table's newer rows, seed
-        excluded): older loads are not listed to the scan at all."""
+    def read(self, name: str, after: int | None = None) -> DataFrame:
+        """The table's rows, or only those of loads numbered above ``after`` (an append
+        table's newer rows, seed excluded): older loads are not listed to the scan."""
         spec = specs.TABLES[name]
-        loads = [p for n, p in self.loads(name) if (before is None or n < before) and (after is None or n > after)]
+        loads = [p for n, p in self.loads(name) if after is None or n > after]
         seed = (self.seeds or {}).get(name) if after is None else None
         if spec.mode == "snapshot":
             if loads:
@@ -99,12 +130,12 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def newest_max(self, name: str, col: str, before: int | None = None):
+    def newest_max(self, name: str, col: str):
         """Greatest value of a column that only grows from load to load (an id or a
         sequence): read from the newest committed load alone, or from the seed when
         the table has no load yet - never from the whole history."""
         spec = specs.TABLES[name]
-        loads = [p for n, p in self.loads(name) if before is None or n < before]
+        loads = [p for _, p in self.loads(name)]
         for path in reversed(loads):
             v = self.spark.read.schema(spec.schema).parquet(path).agg(F.max(col)).first()[0]
             if v is not None:
@@ -124,47 +155,41 @@ class Warehouse:
         self,
         name: str,
         df: DataFrame,
-        load: int | None = None,
+        batch: str | None = None,
+        through: int | None = None,
         check: bool = True,
         unique_key: bool | None = None,
     ) -> DataFrame:
-        """Stage, check and commit ``df`` as the next load (or as load ``load``).
+        """Write, check and commit ``df`` as the next load; see the module's notes on
+        ``batch`` and ``through``.
 
         Returns the committed rows read back from storage, so callers continue from
         written data rather than from the lineage that produced it.
         """
+        done = self.batch_rows(name, batch)
+        if done is not None:
+            return done
         spec = specs.TABLES[name]
         self.ensure(name)
-        table = self._path(name)
-        stage = f"{table}/_staging-{uuid.uuid4().hex}"
+        unique = uuid.uuid4().hex
+        data = f"{self._path(name)}/data-{unique}"
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema])
         if spec.sort_by:
             out = out.sortWithinPartitions(*spec.sort_by)
-        out.write.mode("errorifexists").parquet(stage)
-        staged = self.spark.read.schema(spec.schema).parquet(stage)
+        out.write.mode("errorifexists").parquet(data)
+        written = self._scan(name, [data])
         if check:
-            if unique_key is None:
-                unique_key = bool(spec.key)
-            problems = self.violations(spec, staged, unique_key)
+            problems = self.violations(spec, written, bool(spec.key) if unique_key is None else unique_key)
             if problems:
-                self._delete(stage)
+                # The folder that this call has just made; no reader knows it.
+                fs, p = self._fs(data)
+                fs.delete(p, True)
                 raise ConstraintViolation(name, problems)
-        number = load if load is not None else self.last_load(name) + 1
-        target = f"{table}/load={number:08d}"
-        fs, src = self._fs(stage)
-        dst = self._fs(target)[1]
-        if fs.exists(dst):
-            # Already committed by an earlier attempt of the same load: keep that one.
-            self._delete(stage)
-        elif not fs.rename(src, dst):
-            self._delete(stage)
-            raise OSError(f"could not commit {stage} as {target}")
-        return self.spark.read.schema(spec.schema).parquet(target)
-
-    def _delete(self, staging_path: str) -> None:
-        # Only ever called on a staging folder created by this object in this run.
-        fs, p = self._fs(staging_path)
-        fs.delete(p, True)
+        number = self.last_load(name) + 1
+        marker = f"{number:08d}.through-{'' if through is None else through}.batch-{_digest(batch)}.{unique}"
+        fs, p = self._fs(f"{self._path(name)}/_commits/{marker}")
+        fs.create(p, False).close()
+        return written
 
     # ------------------------------------------------------------------ checks
 
@@ -222,8 +247,3 @@ def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
 def check_unique(df: DataFrame, key: list[str]) -> DataFrame:
     """Key values held by more than one row, with their count."""
     return df.groupBy(*key).count().where(F.col("count") > 1)
-
-
-def check_foreign_key(df: DataFrame, dim_keys: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` has no match among the dimension's keys (exact equality)."""
-    return df.join(dim_keys.select(col).distinct(), on=col, how="left_anti")

@@ -141,8 +141,8 @@ QUARANTINE = struct(
     ("fetched_at", T.TimestampType()),
     ("reason", S),
 )
-# A promoted poll, and the last bronze load the promotion had read (pending mode).
-PROMOTED = struct(("ResponseTimestamp", TS), ("bronze_load", L))
+# Saved responses that a load has taken on.
+CLAIMED = struct(("response_id", L))
 DIRECTION_CONFLICTS = struct(("id", S), ("n_variants", L), ("n_vias", L))
 ORPHAN_CALLS = struct(("id", L), ("StopCode", S), ("LineRef", S), ("missing", S))
 LINE_WINDOWS = struct(("window_start", TS), ("LineRef", S), ("n_calls", L), ("n_realtime", L))
@@ -191,9 +191,9 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("quarantine_timetable", QUARANTINE, "append"),
         TableSpec("quarantine_lines", QUARANTINE, "append"),
         TableSpec("quarantine_stops", QUARANTINE, "append"),
-        TableSpec("promoted_calls", PROMOTED, "append"),
-        TableSpec("promoted_lines", PROMOTED, "append"),
-        TableSpec("promoted_stops", PROMOTED, "append"),
+        TableSpec("claimed_timetable", CLAIMED, "append"),
+        TableSpec("claimed_lines", CLAIMED, "append"),
+        TableSpec("claimed_stops", CLAIMED, "append"),
         TableSpec("line_windows", LINE_WINDOWS, "snapshot", ("window_start", "LineRef")),
         TableSpec("direction_conflicts", DIRECTION_CONFLICTS, "append"),
         TableSpec("orphan_calls", ORPHAN_CALLS, "append"),

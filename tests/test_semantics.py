@@ -233,13 +233,21 @@ def test_fact_keeps_revisions_drops_orphans_and_checks_directions(spark, scratch
     assert gold.refresh_star(wh).count() == before
 
 
-def test_load_number_is_written_once(spark, scratch):
+def test_only_a_retry_of_the_same_batch_is_discarded(spark, scratch):
     wh = Warehouse(spark, scratch)
-    a = spark.createDataFrame([(ts("2025-03-10 08:00:00"), 1)], specs.PROMOTED)
-    b = spark.createDataFrame([(ts("2025-03-11 08:00:00"), 2)], specs.PROMOTED)
-    wh.write("promoted_calls", a, load=1, check=False)
-    wh.write("promoted_calls", b, load=1, check=False)
-    assert rows(wh.read("promoted_calls"), "ResponseTimestamp") == [(dt.datetime(2025, 3, 10, 8),)]
+    a, b, c = (spark.createDataFrame([(i,)], specs.CLAIMED) for i in (1, 2, 3))
+    wh.write("claimed_lines", a, check=False)
+    wh.write("claimed_lines", b, batch="stream:0", check=False)
+    assert rows(wh.write("claimed_lines", c, batch="stream:0", check=False)) == [(2,)]
+    wh.write("claimed_lines", c, batch="other stream:0", check=False)
+    assert rows(wh.read("claimed_lines")) == [(1,), (2,), (3,)]
+
+
+def test_half_written_load_is_invisible(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write("claimed_lines", spark.createDataFrame([(1,)], specs.CLAIMED), check=False)
+    spark.createDataFrame([(2,)], specs.CLAIMED).write.parquet(f"{scratch}/claimed_lines/data-{'0' * 32}")
+    assert rows(wh.read("claimed_lines")) == [(1,)]
 
 
 def test_bucketed_scans_equal_plain_windows(spark):
@@ -258,7 +266,7 @@ def test_bucketed_scans_equal_plain_windows(spark):
     assert rows(got, "g", "o", "prev_v", "rt") == rows(expected, "g", "o", "pv", "rt")
 
 
-def test_pending_promotion_logs_polls_and_never_repeats(spark, scratch):
+def test_pending_promotion_covers_each_load_once(spark, scratch):
     def c(i, stop, t):
         return (i, stop, "N", "D", "S", None, ts("2025-03-10 09:00:00"), ts("2025-03-10 08:59:00"), True, True, "L1", "0", ts(t))
 
@@ -266,8 +274,7 @@ def test_pending_promotion_logs_polls_and_never_repeats(spark, scratch):
     wh = Warehouse(spark, scratch, {"raw_calls": calls})
     first = silver.run_calls(wh, "pending")
     assert first.count() == 2
-    logged = wh.read("promoted_calls").where("ResponseTimestamp IS NOT NULL")
-    assert rows(logged, "ResponseTimestamp") == [(dt.datetime(2025, 3, 10, 8, 0),), (dt.datetime(2025, 3, 10, 8, 1),)]
+    assert wh.covered("silver_calls") == 0
     assert silver.run_calls(wh, "pending").count() == 0
     assert wh.read("silver_calls").count() == 2
     # A new bronze load: the next run reads only that load and promotes its new poll.
