@@ -10,7 +10,7 @@ import pytest
 from builders import call, journey, lines_body, responses, stops_body, timetable_body
 from compare import rows_of
 from quaystar import specs
-from quaystar.plans import bronze, gold
+from quaystar.plans import bronze, gold, silver
 from quaystar.sources.warehouse import Warehouse
 from quaystar.streaming import incremental
 
@@ -71,6 +71,13 @@ def test_a_run_without_new_responses_changes_no_table(spark, scratch):
     assert {t: wh.loads(t) for t in specs.TABLES} == loads
 
 
+def promote(wh):
+    silver.run_lines(wh)
+    silver.run_stops(wh)
+    silver.run_calls(wh)
+    gold.run_directions(wh)
+
+
 @pytest.mark.parametrize("order", [(2, 1, 0), (1, 2, 0)])
 def test_late_and_partial_polls_end_like_the_replay(spark, scratch, order):
     # Poll 1 comes in two responses; poll 5 is the newest. Any order of arrival is possible.
@@ -81,9 +88,9 @@ def test_late_and_partial_polls_end_like_the_replay(spark, scratch, order):
     for i in order:
         for feed, bodies in zip(FEEDS, (lines, stops, calls)):
             bronze.load_feed(wh, feed, responses(spark, [bodies[i]], start=i))
-        gold.refresh_star(wh)
+        promote(wh)
     replay = Warehouse(spark, tempfile.mkdtemp(prefix="quaystar-test-"), {t: wh.read(t) for t in ("raw_calls", "raw_lines", "raw_stops")})
-    gold.refresh_star(replay)
+    promote(replay)
     tables = ("silver_calls", "silver_lines", "dim_lines", "silver_stops", "dim_stations", "dim_directions")
     keep_id = ("dim_directions",)
     assert contents(wh, keep_id) == contents(replay, keep_id)
