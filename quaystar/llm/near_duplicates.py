@@ -6,11 +6,13 @@ threshold. The join never compares all documents, nor all pairs of a group of co
 1. Documents with equal sets become one class, so exact copies count once.
 2. Shingles that only one class holds can't link it. A class whose other shingles are
    too few for the threshold is done.
-3. Similar classes form groups around leaders that the members link with.
+3. Classes that resemble one another form families, each with a base.
 4. A token-group matrix stores the union of each group's tokens. What a class has in
    common with the unions of other groups bounds its similarity to their members; only
-   groups that reach the bound are opened, and their members checked exactly.
-5. Links and groups give the connected components.
+   groups that reach the bound are opened, and their members checked exactly. Between
+   families, the tokens are shingles. Inside a family they are the shingles in which a
+   class differs from the base, since all members share most others.
+5. Links give the connected components.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from quaystar.llm.tables import stored, table
 from quaystar.operators.graph import components_of
 
 SIMILARITY_PERCENT = 80
+#: Classes this similar to a leader belong to its family.
+FAMILY_PERCENT = 50
 #: Passes that look for leaders, each by another order of the tokens. More of them make
-#: fewer and larger groups; the links found are the same.
+#: fewer and larger families; the links found are the same.
 LEADER_PASSES = 4
 
 
@@ -65,54 +69,94 @@ def _linked(common: F.Column, n: str, other: str, percent: int) -> F.Column:
     return 100 * common >= percent * (F.col(n) + F.col(other) - common)
 
 
-def _group(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) of the rows in (id, n, tokens) with leaders of similar rows.
+def _near_leaders(sets: DataFrame, percent: int) -> DataFrame:
+    """Leaders that the rows of (id, n, tokens) resemble: (id, leader, own, linked).
 
     Similar sets mostly agree in the least token of a random order, so rows look for a
     leader among those that do. The row with the fewest tokens of its own leads: it is
-    the nearest to what the copies started from. Leaders look for one in the next pass
-    too, which joins their groups.
+    the nearest to what the copies started from.
     """
-    links = []
+    found = []
     for turn in range(LEADER_PASSES):
         keyed = sets.withColumn("key", F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(turn)))))
         first = keyed.groupBy("key").agg(F.min_by("id", F.struct(F.col("n") - F.size("tokens"), "id")).alias("leader"), F.count(F.lit(1)).alias("rows"))
         led = sets.select(F.col("id").alias("leader"), F.col("n").alias("leader_n"), F.col("tokens").alias("leader_tokens"))
         leaders = first.where("rows > 1").select("key", "leader").join(led, "leader")
-        linked = _linked(_overlap("tokens", "leader_tokens"), "n", "leader_n", percent)
-        links.append(stored(keyed.join(leaders, "key").where(linked & (F.col("id") != F.col("leader"))).select(F.col("id").alias("src"), F.col("leader").alias("dst")), "leaders"))
-    return reduce(DataFrame.unionByName, links)
-
-
-def _links_between_groups(grouped: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) between members of different groups; at least one for each two
-    groups that have any."""
-    matrix = grouped.select("leader", F.explode("tokens").alias("token")).distinct()
-    common = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    held = grouped.select("id", "n", "leader", F.explode("tokens").alias("token")).join(common, "token")
-    rows = held.groupBy("id", "n", "leader").agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("open"))
-    # All that a member may share with other groups is in ``open``; too little closes them all.
-    rows = rows.where(100 * F.size("open") >= percent * F.col("n"))
-    # Rarest tokens first, two linked rows have one in common among their first n - need + 1.
-    # Tokens of no other group come before all these.
-    need = F.ceil(F.col("n") * percent / 100)
-    left = (F.size("open") - need + 1).cast("int")
-    rows = stored(rows.select("id", "n", "leader", F.transform("open", lambda x: x["token"]).alias("tokens"), left.alias("left")), "open")
-    probe = rows.select("id", "n", "leader", F.explode(F.slice("tokens", F.lit(1), F.col("left"))).alias("token"))
-    other = probe.select(F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("leader").alias("group"), "token")
+        met = keyed.join(leaders, "key").where("id != leader").withColumn("common", _overlap("tokens", "leader_tokens"))
+        own, linked = F.col("leader_n") - F.size("leader_tokens"), _linked(F.col("common"), "n", "leader_n", percent)
+        near = met.where(_linked(F.col("common"), "n", "leader_n", min(percent, FAMILY_PERCENT)))
+        found.append(stored(near.select("id", "leader", own.alias("own"), linked.alias("linked")), "leaders"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _families(near: DataFrame) -> DataFrame:
+    """(id, base) of the rows in families of two or more."""
+    up = near.groupBy("id").agg(F.min_by("leader", F.struct("own", "leader")).alias("base"))
+    for _ in range(2):  # leaders follow their own leaders, and the family with them
+        above = up.select(F.col("id").alias("base"), F.col("base").alias("above"))
+        up = up.join(above, "base", "left").select("id", F.coalesce("above", "base").alias("base"))
+    bases = up.select("base").distinct().join(up.select(F.col("id").alias("base")), "base", "left_anti")
+    return stored(up.unionByName(bases.select(F.col("base").alias("id"), "base")), "families")
+
+
+def _differences(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """The rows of families, with the tokens that either they or their base hold."""
+    bases = sets.select(F.col("id").alias("base"), F.col("tokens").alias("base_tokens"))
+    rows = sets.join(families, "id").join(bases, "base")
+    apart = F.concat(F.array_except("tokens", "base_tokens"), F.array_except("base_tokens", "tokens"))
+    own = F.col("n") - F.size("tokens")
+    rows = rows.select("id", "n", "base", own.alias("own"), apart.alias("apart"))
+    tokens = F.transform("apart", lambda t: F.xxhash64("base", t))
+    return stored(rows.select("id", "n", "base", (F.col("own") + F.size("apart")).alias("size"), tokens.alias("tokens"), F.floor(F.col("n") * (100 - percent) / percent).alias("slack")), "differences")
+
+
+def _distance(percent: int) -> F.Column:
+    """Two sets link if and only if the tokens in which they differ are few: their
+    distances from a common base, less twice what these have in common, sum up to 0 or less."""
+    return (100 + percent) * F.col("size") - (100 - percent) * F.col("n")
+
+
+def _links_near_base(rows: DataFrame, percent: int) -> DataFrame:
+    """Links between rows so near their base that they link whatever they differ in."""
+    rows = rows.select("id", "base", _distance(percent).alias("distance"))
+    nearest = rows.groupBy("base").agg(F.min(F.struct("distance", "id")).alias("x"))
+    near = rows.join(nearest, "base").where((F.col("distance") + F.col("x")["distance"] <= 0) & (F.col("id") != F.col("x")["id"]))
+    return near.select(F.col("id").alias("src"), F.col("x")["id"].alias("dst"))
+
+
+def _links_between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between different groups of (id, n, size, slack, tokens, group).
+
+    ``size`` counts all tokens of a row, those that no other row has included; at most
+    ``slack`` of them are missing in a row that it links with.
+    """
+    common = rows.select("group", F.explode("tokens").alias("token")).distinct().groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    held = rows.select("id", F.explode("tokens").alias("token")).join(common, "token").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("open"))
+    # Of two linked rows, the one with fewer tokens lacks at most half of the difference.
+    half = F.floor(F.col("n") * (100 - percent) / (2 * percent))
+    # Rarest tokens first, two linked rows have one in common right after as many as may
+    # be missing. Tokens of no other group come before all these.
+    alone = F.col("size") - F.size("open")
+    held = held.join(rows.drop("tokens"), "id").where(alone <= F.col("slack"))
+    left = lambda missing: F.greatest(F.lit(0), missing + 1 - alone).cast("int")
+    rows = stored(held.select("id", "size", "group", _distance(percent).alias("distance"), F.transform("open", lambda x: x["token"]).alias("tokens"), (F.col("size") - half).alias("need"), left(half).alias("short"), left(F.col("slack")).alias("long")), "open")
+
+    probe = lambda length: rows.select("id", "size", "group", "distance", "need", F.size("tokens").alias("open"), F.explode(F.slice("tokens", F.lit(1), F.col(length))).alias("token"))
+    small = probe("short")
+    large = probe("long").drop("need").withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "group", "distance", "open")})
 
     # The matrix: how much of each row lies in the token union of each group it meets.
-    met = probe.join(other.select("group", "token").distinct(), "token").where("leader < group").select("id", "n", "group").distinct()
-    union = rows.select(F.col("leader").alias("group"), F.explode("tokens").alias("token")).distinct()
-    mine = met.join(rows.select("id", F.explode("tokens").alias("token")), "id").join(union, ["group", "token"])
-    opened = mine.groupBy("id", "n", "group").agg(F.count(F.lit(1)).alias("common")).where(100 * F.col("common") >= percent * F.col("n")).select("id", "group")
+    met = small.join(large.select("other_group", "token").distinct(), "token").where("group != other_group").select("id", "need", "other_group").distinct()
+    union = rows.select(F.col("group").alias("other_group"), F.explode("tokens").alias("token")).distinct()
+    mine = met.join(rows.select("id", F.explode("tokens").alias("token")), "id").join(union, ["other_group", "token"])
+    opened = mine.groupBy("id", "need", "other_group").agg(F.count(F.lit(1)).alias("common")).where("common >= need").select("id", "other_group")
 
-    near = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (F.col("leader") < F.col("group"))
-    pairs = probe.join(other, "token").where(near).join(opened, ["id", "group"]).select("id", "other").distinct()
-    a = rows.select("id", "n", "tokens")
-    b = rows.select(F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("tokens").alias("other_tokens"))
-    checked = pairs.join(a, "id").join(b, "other").where(_linked(_overlap("tokens", "other_tokens"), "n", "other_n", percent))
-    return checked.select(F.col("id").alias("src"), F.col("other").alias("dst"))
+    order = F.struct("size", "id") < F.struct("other_size", "other_id")
+    near = 2 * (100 + percent) * F.least("open", "other_open") >= F.col("distance") + F.col("other_distance")
+    pairs = small.join(opened, "id").join(large, ["other_group", "token"]).where(order & near).select("id", "other_id").distinct()
+    a, b = sets.select("id", "n", "tokens"), sets.select(*(F.col(c).alias(f"other_{c}") for c in ("id", "n", "tokens")))
+    checked = pairs.join(a, "id").join(b, "other_id").where(_linked(_overlap("tokens", "other_tokens"), "n", "other_n", percent))
+    return checked.select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT, shingle_words: int = hashing.SHINGLE_WORDS) -> DataFrame:
@@ -129,13 +173,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = measured.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     shared = shared_tokens(docs.select(F.col(text_col).alias("text")), _sets("text", shingle_words), total)
-    sets = shared.groupBy(F.col("item").alias("digest")).agg(F.collect_list("token").alias("tokens")).join(classes, "digest")
+    sets = shared.groupBy(F.col("item").alias("digest")).agg(F.collect_set("token").alias("tokens")).join(classes, "digest")
     sets = stored(sets.where(100 * F.size("tokens") >= percent * F.col("n")).select(F.col("first").alias("id"), "n", "tokens"), "candidates")
 
-    links = _group(sets, percent)
-    leaders = components_of(links).select(F.col("node").alias("id"), F.col("component").alias("leader"))
-    grouped = sets.join(leaders, "id", "left").withColumn("leader", F.coalesce("leader", "id"))
-    links = links.unionByName(_links_between_groups(grouped, percent))
+    near = _near_leaders(sets, percent)
+    families = _families(near)
+    apart = _differences(sets, families, percent)
+    links = near.where("linked").select(F.col("id").alias("src"), F.col("leader").alias("dst")).unionByName(_links_near_base(apart, percent))
+    groups = components_of(links).withColumnsRenamed({"node": "id", "component": "group"})
+    inside = apart.drop("base").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    between = sets.join(families, "id", "left").select("id", "n", F.col("n").alias("size"), "tokens", F.floor(F.col("n") * (100 - percent) / 100).alias("slack"), F.coalesce("base", "id").alias("group"))
+    for rows in (inside, between):
+        links = links.unionByName(_links_between_groups(rows, sets, percent))
     parts = components_of(links).withColumnRenamed("node", "first")
     classes = classes.join(parts, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     out = measured.join(classes, "digest", "left")

@@ -77,7 +77,8 @@ def _shared_in_slot(key: tuple, rows: pa.Table) -> pa.Table:
 
 
 def shared_tokens(rows: DataFrame, sets: Sets, n_tokens: int) -> DataFrame:
-    """All (item, token) pairs whose token occurs in two or more different items.
+    """All (item, token) pairs whose token occurs in two or more different items, some of
+    them more than once.
 
     ``sets`` turns an Arrow batch of ``rows`` into (item keys, tokens, bounds): item k has
     tokens[bounds[k]:bounds[k + 1]]. Keys are 64-bit and not 0; items with equal keys are

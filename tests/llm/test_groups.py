@@ -2,10 +2,12 @@
 
 import hashlib
 import re
-from collections import Counter
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from quaystar.llm import near_duplicates as near_duplicates_module
 from quaystar.llm.contamination import contamination
 from quaystar.llm.line_dedup import dedup_lines
 from quaystar.llm.near_duplicates import near_duplicates
@@ -53,6 +55,21 @@ def test_groups_of_copies(spark):
     assert got == groups(rows)
 
 
+@pytest.mark.parametrize("passes", [0, 1])
+def test_groups_inside_families(spark, monkeypatch, passes):
+    # Made-up copies of copies: most are too far from the first text to link with it, and
+    # with few or no links to leaders, the joins have to find the rest.
+    random = Random(7)
+    places = [random.sample(range(150), 6) for _ in range(12)]
+    rows = [(k, edited(150, *places[k % 12][: random.randrange(7)], *random.sample(range(150), random.randrange(3)))) for k in range(90)]
+    if passes == 0:
+        found = near_duplicates_module._near_leaders
+        monkeypatch.setattr(near_duplicates_module, "_near_leaders", lambda *a: found(*a).withColumn("linked", F.lit(False)))
+    monkeypatch.setattr(near_duplicates_module, "LEADER_PASSES", 1)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == groups(rows)
+
+
 def test_groups_of_documents(spark, small):
     docs = table(spark, small, "documents")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
