@@ -145,15 +145,20 @@ def _links_between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> Dat
     small = probe("short")
     large = probe("long").drop("need").withColumnsRenamed({c: f"other_{c}" for c in ("id", "size", "group", "distance", "open")})
 
-    # The matrix: how much of each row lies in the token union of each group it meets.
     # Groups whose members are all too small or too far from the base aren't met at all.
     holders = large.groupBy("other_group", "token").agg(*(F.max(c).alias(c) for c in ("other_size", "other_open")), F.min("other_distance").alias("other_distance"))
     near = 2 * (100 + percent) * F.least("open", "other_open") >= F.col("distance") + F.col("other_distance")
     met = small.join(holders, "token").where((F.col("group") != F.col("other_group")) & (F.col("size") <= F.col("other_size")) & near)
     met = met.select("id", "need", "other_group").distinct()
+
+    # The matrix: how much of each row lies in the token union of each group it meets. For
+    # a group of one row, that is what the check of the pair finds.
+    members = rows.groupBy(F.col("group").alias("other_group")).agg(F.count(F.lit(1)).alias("members"))
+    met = met.join(members, "other_group")
     union = rows.select(F.col("group").alias("other_group"), F.explode("tokens").alias("token")).distinct()
-    mine = met.join(rows.select("id", F.explode("tokens").alias("token")), "id").join(union, ["other_group", "token"])
+    mine = met.where("members > 1").join(rows.select("id", F.explode("tokens").alias("token")), "id").join(union, ["other_group", "token"])
     opened = mine.groupBy("id", "need", "other_group").agg(F.count(F.lit(1)).alias("common")).where("common >= need").select("id", "other_group")
+    opened = opened.unionByName(met.where("members = 1").select("id", "other_group"))
 
     order = F.struct("size", "id") < F.struct("other_size", "other_id")
     pairs = small.join(opened, "id").join(large, ["other_group", "token"]).where(order & near).select("id", "other_id").distinct()
