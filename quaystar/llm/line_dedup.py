@@ -219,10 +219,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInArrow(cut, schema).withColumnsRenamed({"id": id_col, "text": text_col})
 
 
-def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which lines of all documents repeat an earlier one of any document: how many lines
-    each has, how many go, and their numbers from 0 on."""
-    docs = table(spark, source_dir, "documents")
-    found = repeated_lines(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text"))
-    lines = F.coalesce("lines", F.array().cast("array<int>"))
-    return found.select(F.col("id").alias("doc_id"), "n_lines", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines"))
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The texts of all documents without the lines that repeat an earlier one of any
+    document; with how many lines each had, and how many went."""
+    return dedup_lines(table(spark, source_dir, "documents").select("doc_id", "text")).drop("others")

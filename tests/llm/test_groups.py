@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaystar.llm import near_duplicates as near_duplicates_module
 from quaystar.llm.contamination import contamination
-from quaystar.llm.line_dedup import dedup_lines
+from quaystar.llm.line_dedup import dedup_lines, documents_without_repeated_lines
 from quaystar.llm.near_duplicates import near_duplicates
 from quaystar.llm.tables import table
 
@@ -98,6 +98,12 @@ def test_repeated_lines(spark):
     assert got == without_repeats(rows)
 
 
+def test_texts_of_documents_without_repeated_lines(spark, small):
+    docs = [tuple(r) for r in table(spark, small, "documents").select("doc_id", "text").collect()]
+    got = {r.doc_id: r.text for r in documents_without_repeated_lines(spark, small).collect()}
+    assert got == without_repeats(docs) != dict(docs)
+
+
 def passages(docs, items):
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     windows = {}
