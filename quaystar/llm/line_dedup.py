@@ -27,15 +27,13 @@ from quaystar.llm.sharing import shared_tokens
 from quaystar.llm.tables import stored, table
 
 SIMILARITY_PERCENT = 80
-#: Lines with fewer words stay: too short to say that one was taken from another.
-LEAST_WORDS = 5
 #: Size of the filter that tells most lines apart from those that the first pass leaves.
 FILTER_BITS = 1 << 26
 
 
-def _lines(s: hashing.Slice, least_words: int, shingle_words: int) -> tuple[np.ndarray, ...]:
-    """For each line of at least ``least_words`` words its text's index, its number in the
-    text, its digest, and the bounds of its tokens; and the tokens."""
+def _lines(s: hashing.Slice, shingle_words: int) -> tuple[np.ndarray, ...]:
+    """For each line with a word its text's index, its number in the text, its digest, and
+    the bounds of its tokens; and the tokens."""
     ends = np.flatnonzero(s.data == hashing.NEWLINE) + 1
     offsets = np.union1d(s.offsets, ends)
     words, bounds = hashing.words(s.data, offsets)
@@ -44,7 +42,7 @@ def _lines(s: hashing.Slice, least_words: int, shingle_words: int) -> tuple[np.n
     number = np.arange(len(text)) - np.searchsorted(text, text)
     tokens, at = hashing.shingles(words, bounds, shingle_words)
     digest = hashing.digests(tokens, at)
-    keep = np.diff(bounds) >= max(1, least_words)
+    keep = np.diff(bounds) > 0
     size = np.diff(at)[keep]
     return text[keep], number[keep], digest[keep], np.concatenate([[0], np.cumsum(size)]), tokens[hashing.ranges(at[:-1][keep], size)]
 
@@ -67,14 +65,14 @@ def _in_common(n):
     return n // 20 + 1
 
 
-def _by_text(docs: DataFrame, least_words: int, shingle_words: int) -> DataFrame:
+def _by_text(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per text the number of its lines; and numbers, digests and set sizes of those to
     compare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in hashing.slices(batch.column("text")):
-                text, number, digest, at, _ = _lines(s, least_words, shingle_words)
+                text, number, digest, at, _ = _lines(s, shingle_words)
                 per_text = np.searchsorted(text, np.arange(s.last - s.first + 1))
                 breaks = np.concatenate([[0], np.cumsum(s.data == hashing.NEWLINE)])[s.offsets]
                 yield pa.RecordBatch.from_arrays(
@@ -85,10 +83,10 @@ def _by_text(docs: DataFrame, least_words: int, shingle_words: int) -> DataFrame
     return docs.mapInArrow(run, "id long, version long, n_lines long, line array<int>, digest array<long>, n array<long>")
 
 
-def _first_tokens(percent: int, least_words: int, shingle_words: int):
+def _first_tokens(percent: int, shingle_words: int):
     def sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for s in hashing.slices(batch.column("text")):
-            _, _, digest, at, tokens = _lines(s, least_words, shingle_words)
+            _, _, digest, at, tokens = _lines(s, shingle_words)
             n = np.diff(at)
             first = n - _need(n, percent) + _in_common(n)
             yield digest, tokens[hashing.ranges(at[:-1], first)], np.concatenate([[0], np.cumsum(first)])
@@ -110,14 +108,14 @@ def _filter_of(digests: DataFrame) -> np.ndarray:
     return bits
 
 
-def _line_sets(docs: DataFrame, bits: np.ndarray, least_words: int, shingle_words: int) -> DataFrame:
+def _line_sets(docs: DataFrame, bits: np.ndarray, shingle_words: int) -> DataFrame:
     """Digest and tokens of the lines that the filter lets through."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in hashing.slices(batch.column("text")):
-                _, _, digest, at, tokens = _lines(s, least_words, shingle_words)
+                _, _, digest, at, tokens = _lines(s, shingle_words)
                 bit = _bit(digest)
                 kept = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 kept = kept[np.unique(digest[kept], return_index=True)[1]]
@@ -161,19 +159,19 @@ def _near_copies(sets: DataFrame, percent: int) -> DataFrame:
     return settled.unionByName(_pairs(prefix.join(settled, "digest", "left_anti"), prefix, sets, percent))
 
 
-def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_words: int = LEAST_WORDS, shingle_words: int = hashing.SHINGLE_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, shingle_words: int = hashing.SHINGLE_WORDS) -> DataFrame:
     """For each row of (id, version, text) the number of its lines and those to remove:
     (id, version, n_lines, lines), by number from 0 on; null if there are none."""
-    texts = stored(_by_text(docs, least_words, shingle_words), "lines")
+    texts = stored(_by_text(docs, shingle_words), "lines")
     lines = texts.select("id", "version", F.explode(F.arrays_zip("line", "digest", "n")).alias("x")).select("id", "version", "x.*")
     at = F.struct("id", "version", "line")
     firsts = stored(lines.groupBy("digest").agg(F.min("n").alias("n"), F.min(at).alias("at"), F.count(F.lit(1)).alias("copies")), "distinct-lines")
 
     total = firsts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] * (100 - percent) // 100
-    shared = shared_tokens(docs.select("text"), _first_tokens(percent, least_words, shingle_words), total).groupBy(F.col("item").alias("digest")).agg(F.count(F.lit(1)).alias("common"))
+    shared = shared_tokens(docs.select("text"), _first_tokens(percent, shingle_words), total).groupBy(F.col("item").alias("digest")).agg(F.count(F.lit(1)).alias("common"))
     enough = F.floor(F.ceil(F.col("n") * percent / 100) / 20) + 1
     candidates = stored(shared.join(firsts, "digest").where(F.col("common") >= enough), "similar-lines").drop("common")
-    sets = _line_sets(docs, _filter_of(candidates), least_words, shingle_words).join(candidates, "digest")
+    sets = _line_sets(docs, _filter_of(candidates), shingle_words).join(candidates, "digest")
     sets = stored(sets.dropDuplicates(["digest"]), "line-sets")
     near = _near_copies(sets, percent).withColumn("near", F.lit(True))
 
@@ -188,18 +186,18 @@ def _key() -> Column:
     return F.struct(F.coalesce("id", F.lit(0)), F.col("id").isNull(), F.coalesce("version", F.lit(0))).alias("key")
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, by order of id and line.
 
     Returns (id column, text column, ``n_lines`` before, ``n_removed``, ``others``), where
     ``others`` is a struct of all other columns of ``docs``. Lines end at U+000A; a line
-    with fewer than ``least_words`` words stays. A null text stays null and has no lines.
-    Rows with the same id and text count as one text, and keep the same lines; rows
-    without an id come first.
+    without words stays, and one of fewer than five goes if an earlier line has the same
+    words in the same order. A null text stays null and has no lines. Rows with the same
+    id and text count as one text, and keep the same lines; rows without an id come first.
     """
     others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"), others.alias("others"))
-    gone = repeated_lines(rows.select("id", "version", "text"), percent, least_words)
+    gone = repeated_lines(rows.select("id", "version", "text"), percent)
     gone = gone.where("lines is not null").select(_key(), "lines").dropDuplicates(["key"])
     rows = rows.withColumn("key", _key()).join(gone, "key", "left").select("id", "text", "others", "lines")
 

@@ -82,17 +82,16 @@ def without_repeats(rows):
         kept = []
         for line in text.split("\n"):
             own = shingles(line)
-            if len(line.split()) < 5 or not any(similar(own, x) for x in seen):
+            if not any(similar(own, x) for x in seen):
                 kept.append(line)
-            if len(line.split()) >= 5:
-                seen.append(own)
+            seen.append(own)
         out[k] = "\n".join(kept)
     return out
 
 
 def test_repeated_lines(spark):
-    # Made-up lines: one and its edits in many texts, exact repeats, and short ones.
-    rows = [(k, f"own line of text number {k} a\n{edited(80, k)}\n{edited(40)}\nshort\n\nshort") for k in range(30)]
+    # Made-up lines: one and its edits in many texts, exact repeats, short ones, and blank ones.
+    rows = [(k, f"own line of text number {k} a\n{edited(80, k)}\n{edited(40)}\nshort\n\nShort\nAll rights reserved.\nshort {k}") for k in range(30)]
     rows.append((31, "one two three four five\n" * 40))
     got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == without_repeats(rows)
