@@ -444,23 +444,22 @@ def test_landing_folder_of_json_files(spark, scratch):
 
 
 def test_journey_stitching(spark, src):
-    rows = sorted((r for r in table(src, "raw_calls") if r["ResponseTimestamp"] is not None), key=lambda r: (r["ResponseTimestamp"], r["id"]))
-    expected, prev, n = Counter(), None, 0
-    for r in rows:
-        t = r["ExpectedDepartureTime"] or r["ExpectedArrivalTime"]
-        new = (
-            prev is None
-            or prev["ResponseTimestamp"] != r["ResponseTimestamp"]
-            or any(prev[c] != r[c] for c in ["LineRef", "DirectionRef", "DestinationName"])
-            or (t is not None and prev["_t"] is not None and t < prev["_t"])
-        )
-        if prev is None or prev["ResponseTimestamp"] != r["ResponseTimestamp"]:
-            n = 0
-        n += int(new)
-        expected[(r["ResponseTimestamp"], n)] += 1
-        prev = dict(r, _t=t)
-    got = {(r["ResponseTimestamp"], r["journey_no"]): r["n_calls"] for r in network.bronze_journey_stitching(spark, src).collect()}
-    assert got == dict(expected)
+    """Calls loaded from the saved responses, whose journeys are known there."""
+    columns = ["ResponseTimestamp", "LineRef", "DirectionRef", "StopCode", "DestinationName", "ExpectedDepartureTime", "ExpectedArrivalTime"]
+    refs = {}
+    for r in bronze.unnest_calls(spark, src).collect():
+        refs.setdefault(tuple(r[c] for c in columns), set()).add(r["journey_ref"])
+    new = bronze.timetable_to_bronze(spark, src).collect()
+    known = {r["id"]: refs[tuple(r[c] for c in columns)] for r in new}
+    known = {k: next(iter(v)) for k, v in known.items() if len(v) == 1 and None not in v}
+    rows = network.bronze_journey_stitching(spark, src).collect()
+    got = {r["id"]: r["journey_id"] for r in rows}
+    assert len(rows) == len(got) == len(table(src, "raw_calls")) + len(new)
+
+    pairs = lambda groups: sum(n * (n - 1) // 2 for n in Counter(groups).values())
+    right = pairs((got[k], ref) for k, ref in known.items())
+    assert right >= 0.9 * pairs(known.values())
+    assert right >= 0.9 * pairs(got[k] for k in known)
 
 
 def test_nest_then_unnest_round_trip(spark, data_root):
