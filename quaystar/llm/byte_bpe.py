@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,46 +178,66 @@ def _vocabulary(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def _each_text(docs: DataFrame, rank_path: str, id_col: str, text_col: str, make, schema: str) -> DataFrame:
-    """``make(bpe, ids, bounds)`` gives the columns after the id for a slice of texts."""
-    with open(rank_path, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
-    names = [part.split()[0] for part in schema.split(", ")]
+def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The token ids of every whole text: (id column, ``ids`` array of int).
+
+    A null text has no ids, like an empty one. Each row is encoded for itself, so
+    repeated ids and texts stay; other columns don't matter.
+    """
+    ranks = _shared_ranks(docs, rank_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(ranks.value)
         for batch in batches:
             for s in hashing.slices(batch.column("text")):
-                texts = [x or "" for x in batch.column("text")[s.first : s.last].to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("id")[s.first : s.last], *make(bpe, *bpe.encode(texts))], names)
+                ids, bounds = bpe.encode([x or "" for x in batch.column("text")[s.first : s.last].to_pylist()])
+                yield pa.RecordBatch.from_arrays([batch.column("id")[s.first : s.last], pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))], ["id", "ids"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 
-def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Adds the token ids of every whole text: (id column, ``ids`` array of int).
+def decode_texts(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """The texts that token ids stand for: (id column, ids column, ``text``).
 
-    A null text has no ids, like an empty one. Each row is encoded for itself, so
-    repeated ids and texts stay; other columns don't matter.
+    Null ids give an empty text. Where ids end inside a character, U+FFFD stands for it.
     """
+    ranks = _shared_ranks(encoded, rank_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _vocabulary(ranks.value)
+        for batch in batches:
+            texts = [bpe.decode(_ids(x)).tobytes().decode("utf-8", "replace") for x in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
+
+    rows = encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).cast("array<int>").alias("ids"))
+    return rows.mapInArrow(run, "id long, ids array<int>, text string").withColumnsRenamed({"id": id_col, "ids": ids_col})
+
+
+def _shared_ranks(rows: DataFrame, rank_path: str) -> Broadcast:
+    with open(rank_path, "rb") as f:
+        return rows.sparkSession.sparkContext.broadcast(f.read())
 
-    def make(bpe: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-        return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))]
 
-    return _each_text(docs, rank_path, id_col, text_col, make, "id long, ids array<int>").withColumnRenamed("id", id_col)
+def _ids(row: pa.ListScalar) -> np.ndarray:
+    return row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
 
 
 def digest_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encodes every whole text, decodes the ids again, and returns a digest of both:
     the number of ids, the SHA-256 of the ids as little-endian unsigned 32-bit integers,
-    and the SHA-256 of the decoded bytes, which is that of the text."""
+    and the SHA-256 of the decoded text."""
 
-    def make(bpe: ByteBpe, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sha = lambda data: hashlib.sha256(data).hexdigest()
-        each = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return [pa.array(np.diff(bounds)), pa.array([sha(x.astype("<u4")) for x in each]), pa.array([sha(bpe.decode(x)) for x in each])]
-
-    return _each_text(docs, rank_path, id_col, text_col, make, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
+        for batch in batches:
+            ids = [_ids(x) for x in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(id_col), pa.array([len(x) for x in ids], pa.int64()), pa.array([sha(x.astype("<u4")) for x in ids], pa.string()), pa.array([sha(x.as_py().encode()) for x in batch.column("text")], pa.string())],
+                ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    decoded = decode_texts(encode_texts(docs, rank_path, id_col, text_col), rank_path, id_col)
+    return decoded.mapInArrow(run, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token ids against the public tokenizer libraries, and files read back."""
 
 import base64
+import hashlib
 import os
 import random
 import zlib
@@ -31,6 +32,15 @@ def test_byte_bpe_matches_library(tokenizers):
         assert bpe.decode(ids[a:b]).tobytes() == text.encode()
 
 
+def test_decoded_texts_are_the_encoded_ones(spark, odd_texts, tokenizers):
+    path = os.path.join(tokenizers, byte_bpe.RANK_FILE)
+    got = byte_bpe.decode_texts(byte_bpe.encode_texts(odd_texts, path), path).collect()
+    want = [(r.doc_id, r.text or "") for r in odd_texts.collect()]
+    assert sorted((str(r.doc_id), r.text) for r in got) == sorted((str(k), text) for k, text in want)
+    digests = byte_bpe.digest_texts(odd_texts, path).collect()
+    assert sorted(r.decoded_sha256 for r in digests) == sorted(hashlib.sha256(text.encode()).hexdigest() for _, text in want)
+
+
 def test_token_files_match_library(spark, tokenizers):
     path = os.path.join(tokenizers, token_files.TOKENIZER_FILE)
     library, made = Tokenizer.from_file(path), texts(200)
