@@ -126,11 +126,12 @@ def line_stop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return line_stop_counts_of(star_from_source(spark, source_dir).fact)
 
 
-def approx_stops_per_line_of(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct stations per line: one fixed-size sketch per
-    line merges across partitions, so memory does not grow with the data. At
-    ``rsd=0.01`` small counts are exact in practice (linear counting)."""
-    return fact.groupBy("LineRef").agg(F.approx_count_distinct("StopCode", rsd).cast("bigint").alias("approx_stops"))
+def approx_stops_per_line_of(fact: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimate of distinct stations per line by theta sketches: one of at most
+    2^``log_entries`` hashes per line merges across partitions, so memory does not grow
+    with the data. Up to that number, counts are exact; beyond, the standard error is
+    below 1 %."""
+    return fact.groupBy("LineRef").agg(F.theta_sketch_estimate(F.theta_sketch_agg("StopCode", log_entries)).cast("bigint").alias("approx_stops"))
 
 
 def approx_distinct_stops_per_line(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from quaystar import specs
 from quaystar.operators.load import assign_ids, insert_ignore
 from quaystar.operators.nested import FeedSpec, classify, unknown_field_occurrences, unnest
 from quaystar.plans.feeds import FEEDS, LINES, STOPS, TIMETABLE
-from quaystar.plans.common import seeded_warehouse
+from quaystar.plans.common import seeded_warehouse, written
 from quaystar.sources.inputs import read_source
 from quaystar.sources.warehouse import Warehouse
 
@@ -130,6 +130,8 @@ def _new_rows(
     if cache:
         cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
     new = insert_ignore(target, cand, key, order, prune_on=prune_on)
+    if cache:  # numbering reads the rows twice
+        new = written(new, "new-records")
     if start is None:
         start = target.agg(F.max(id_col)).first()[0] or 0
     # Buckets: a response, split every 4096 parent records, so one huge response
@@ -383,7 +385,9 @@ def _ts_sql(expr: str) -> str:
     return f"TRY_CAST(regexp_replace({expr}, '([+-][0-9]{{2}}:[0-9]{{2}}|Z)$', '') AS TIMESTAMP)"
 
 
-UNNEST_CALLS_SQL = f"""
+def unnest_calls_sql(*more: str) -> str:
+    """The calls of parsed responses; ``more`` adds columns of the journey ``j``."""
+    return f"""
 WITH p AS ({PARSE_TIMETABLE_PAYLOADS_SQL}),
 r AS (SELECT t.response_id, json_extract(t.body, '{_ETD}[*]') AS ds
       FROM timetable_responses t JOIN p ON t.response_id = p.response_id WHERE p.status = 'parsed'),
@@ -411,11 +415,14 @@ SELECT response_id, CAST(journey_pos AS INTEGER) AS journey_pos, CAST(call_pos A
        {_ts_sql("json_extract_string(c, '$.ExpectedArrivalTime')")} AS ExpectedArrivalTime,
        TRY_CAST(json_extract_string(c, '$.Extension.IsRealTime') AS BOOLEAN) AS IsRealTime,
        TRY_CAST(json_extract_string(c, '$.Extension.IsCheckOut') AS BOOLEAN) AS IsCheckOut,
-       {_ts_sql("rt")} AS ResponseTimestamp
+       {", ".join([_ts_sql("rt") + " AS ResponseTimestamp", *more])}
 FROM c
 """
 
 
+UNNEST_CALLS_SQL = unnest_calls_sql()
+
+
 def _bronze_load_sql(unnest_sql: str, responses: str, target: str, key: list[str], columns: list[str],
                      positions: list[str], id_col: str) -> str:
     order = ", ".join(["t.fetched_at", "u.response_id", *[f"u.{p}" for p in positions]])

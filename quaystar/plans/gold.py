@@ -174,7 +174,7 @@ def run_fact(wh: Warehouse) -> DataFrame:
     if new is None:
         return wh.read("fact_calls").limit(0)
     # Silver ids are unique and each silver load is taken once, so no key can repeat.
-    return wh.write("fact_calls", fact_of(new, stations, lines), through=last)
+    return wh.write("fact_calls", fact_of(new, stations, lines), through=last, unique_key=False)
 
 
 def refresh_star(wh: Warehouse, calls_mode: str = "pending") -> DataFrame:
@@ -314,7 +314,7 @@ FROM f WHERE ms OR ml
 """
 
 
-def _with_new_bronze(sql: str) -> str:
+def with_new_bronze(sql: str) -> str:
     """A statement over bronze tables extended by the rows the saved responses add."""
     from quaystar.plans.bronze import LINES_TO_BRONZE_SQL, STOPS_TO_BRONZE_SQL, TIMETABLE_TO_BRONZE_SQL
 
@@ -327,4 +327,4 @@ SELECT * FROM ({over_new})
 """
 
 
-STAR_SCHEMA_REFRESH_SQL = _with_new_bronze(FACT_FULL_HISTORY_SQL)
+STAR_SCHEMA_REFRESH_SQL = with_new_bronze(FACT_FULL_HISTORY_SQL)

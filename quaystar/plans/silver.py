@@ -119,7 +119,7 @@ def stations_of(silver_stops: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs on a table folder
 
 
-def _to_promote(wh: Warehouse, bronze: str, target: str, mode: str, key: str | None = None) -> tuple[DataFrame | None, int | None]:
+def to_promote(wh: Warehouse, bronze: str, target: str, mode: str, key: str | None = None) -> tuple[DataFrame | None, int | None]:
     """Bronze rows to promote (None: nothing new) and, in pending mode, the last bronze
     load that they cover.
 
@@ -142,7 +142,7 @@ def _to_promote(wh: Warehouse, bronze: str, target: str, mode: str, key: str | N
 
 def run_calls(wh: Warehouse, mode: str = "pending") -> DataFrame:
     """Promote calls into ``silver_calls``. Returns the silver rows this run appended."""
-    batch, last = _to_promote(wh, "raw_calls", "silver_calls", mode)
+    batch, last = to_promote(wh, "raw_calls", "silver_calls", mode)
     if batch is None:
         return wh.read("silver_calls").limit(0)
     # Written before numbering, which reads the rows twice: their grouping is costly.
@@ -153,7 +153,7 @@ def run_calls(wh: Warehouse, mode: str = "pending") -> DataFrame:
 def run_lines(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFrame]:
     """Promote lines to silver, then upsert the promoted lines into the line dimension.
     Returns (silver lines, line dimension) as committed."""
-    batch, last = _to_promote(wh, "raw_lines", "dim_lines", mode, "LineRef")
+    batch, last = to_promote(wh, "raw_lines", "dim_lines", mode, "LineRef")
     if batch is None:
         return wh.read("silver_lines"), wh.read("dim_lines")
     candidates = line_candidates(batch)
@@ -167,7 +167,7 @@ def run_lines(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFram
 def run_stops(wh: Warehouse, mode: str = "pending") -> tuple[DataFrame, DataFrame]:
     """Promote stops to silver, then upsert the promoted stops into the station
     dimension. Returns (silver stops, station dimension) as committed."""
-    batch, last = _to_promote(wh, "raw_stops", "dim_stations", mode, "StopCode")
+    batch, last = to_promote(wh, "raw_stops", "dim_stations", mode, "StopCode")
     if batch is None:
         return wh.read("silver_stops"), wh.read("dim_stations")
     candidates = stop_candidates(batch)
@@ -268,22 +268,22 @@ FROM r WHERE rn = 1
 SILVER_LINES_LATEST_SQL = _lines_sql("ResponseTimestamp = (SELECT max(ResponseTimestamp) FROM raw_lines)")
 LINES_REPLAY_SQL = _lines_sql("ResponseTimestamp IS NOT NULL")
 
-_STOP_COLS_SQL = ", ".join(specs.STOP_FIELDS)
-_STOP_COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in specs.STOP_FIELDS) + " AND NOT isnan(Longitude) AND NOT isnan(Latitude)"
+STOP_COLS_SQL = ", ".join(specs.STOP_FIELDS)
+STOP_COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in specs.STOP_FIELDS) + " AND NOT isnan(Longitude) AND NOT isnan(Latitude)"
 _STATION_COLS_SQL = ", ".join(specs.STATION_FIELDS)
 
 
 def _stops_sql(batch_filter: str) -> str:
     return f"""
 WITH c AS (
-  SELECT {_STOP_COLS_SQL}, min(ingest_seq) AS ingest_seq FROM raw_stops
+  SELECT {STOP_COLS_SQL}, min(ingest_seq) AS ingest_seq FROM raw_stops
   WHERE {batch_filter} GROUP BY ALL),
 l AS (SELECT *, row_number() OVER (PARTITION BY StopCode, ResponseTimestamp ORDER BY ingest_seq DESC) AS rn FROM c),
-k AS (SELECT * FROM l WHERE rn = 1 AND {_STOP_COMPLETE_SQL}),
+k AS (SELECT * FROM l WHERE rn = 1 AND {STOP_COMPLETE_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY StopCode ORDER BY ResponseTimestamp DESC) AS rn2 FROM k)
 SELECT {{cols}} FROM r WHERE rn2 = 1
 """
 
 
-SILVER_STOPS_LATEST_SQL = _stops_sql("ResponseTimestamp = (SELECT max(ResponseTimestamp) FROM raw_stops)").format(cols=_STOP_COLS_SQL)
+SILVER_STOPS_LATEST_SQL = _stops_sql("ResponseTimestamp = (SELECT max(ResponseTimestamp) FROM raw_stops)").format(cols=STOP_COLS_SQL)
 STOPS_REPLAY_SQL = _stops_sql("ResponseTimestamp IS NOT NULL").format(cols=_STATION_COLS_SQL)

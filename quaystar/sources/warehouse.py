@@ -193,29 +193,24 @@ class Warehouse:
 
     # ------------------------------------------------------------------ checks
 
-    def violations(self, spec: specs.TableSpec, df: DataFrame, unique_key: bool, nulls: bool = True) -> dict[str, int]:
+    def violations(self, spec: specs.TableSpec, df: DataFrame, unique_key: bool) -> dict[str, int]:
         """Counts of rows breaking NOT NULL, key uniqueness and references.
 
-        NOT NULL is one aggregation over the staged rows, key uniqueness one grouping
-        by the key, and all references are checked together in one more pass.
+        One pass over the staged rows counts missing values and orphans; key uniqueness
+        needs a grouping by the key.
         """
         problems: dict[str, int] = {}
-        if nulls and spec.required:
-            row = df.agg(*[F.count_if(_missing(df, c)).alias(f"null:{c}") for c in spec.required]).first().asDict()
-            problems.update({k: v for k, v in row.items() if v})
+        counts = [F.count_if(_missing(df, c)).alias(f"null:{c}") for c in spec.required]
         if unique_key and spec.key:
             # One shuffle by key; stops at the first repeated key.
             if check_unique(df, list(spec.key)).limit(1).count():
                 problems["duplicate_key"] = 1
-        if spec.references:
-            probe = df
-            flags = []
-            for i, (col, ref_table, ref_col) in enumerate(spec.references):
-                keys = self.read(ref_table).select(F.col(ref_col).alias(col)).distinct().withColumn(f"_found{i}", F.lit(True))
-                probe = probe.join(keys, on=col, how="left")
-                flags.append(F.count_if(F.col(f"_found{i}").isNull() & F.col(col).isNotNull()).alias(f"orphan:{col}"))
-            row = probe.agg(*flags).first().asDict()
-            problems.update({k: v for k, v in row.items() if v})
+        for i, (col, ref_table, ref_col) in enumerate(spec.references):
+            keys = self.read(ref_table).select(F.col(ref_col).alias(col)).distinct().withColumn(f"_found{i}", F.lit(True))
+            df = df.join(keys, on=col, how="left")
+            counts.append(F.count_if(F.col(f"_found{i}").isNull() & F.col(col).isNotNull()).alias(f"orphan:{col}"))
+        if counts:
+            problems.update({k: v for k, v in df.agg(*counts).first().asDict().items() if v})
         return problems
 
 

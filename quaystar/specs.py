@@ -145,6 +145,20 @@ QUARANTINE = struct(
 CLAIMED = struct(("response_id", L))
 DIRECTION_CONFLICTS = struct(("id", S), ("n_variants", L), ("n_vias", L))
 ORPHAN_CALLS = struct(("id", L), ("StopCode", S), ("LineRef", S), ("missing", S))
+# A station's attributes, and from when until when they held.
+STATION_ATTRIBUTES = [c for c in STATION_FIELDS if c not in ("StopCode", "ResponseTimestamp")]
+STATION_VERSIONS = T.StructType([STOPS["StopCode"], T.StructField("valid_from", TS), T.StructField("valid_to", TS), *[STOPS[c] for c in STATION_ATTRIBUTES]])
+LINE_HOUR_STOPS = struct(("LineRef", S), ("dep_date", T.DateType()), ("dep_hour", T.IntegerType()), ("StopCode", S), ("n_predictions", L), ("n_new", L))
+COMING_CALLS = struct(
+    ("ResponseTimestamp", TS), ("StopCode", S), ("journey_ref", S), ("LineRef", S), ("DestinationName", S), ("ExpectedDepartureTime", TS), ("IsRealTime", B), ("response_id", L), ("call_pos", T.IntegerType())
+)
+DEPARTURE_BOARD = struct(("StopCode", S), ("rank", T.IntegerType()), ("journey_ref", S), ("LineRef", S), ("DestinationName", S), ("ExpectedDepartureTime", TS), ("IsRealTime", B))
+ARRIVAL_PREDICTIONS = struct(
+    ("journey_ref", S), ("StopCode", S), ("ResponseTimestamp", TS), ("LineRef", S), ("ExpectedArrivalTime", TS), ("response_id", L), ("journey_pos", T.IntegerType()), ("call_pos", T.IntegerType())
+)
+PREDICTION_ERRORS = struct(
+    ("journey_ref", S), ("StopCode", S), ("ResponseTimestamp", TS), ("LineRef", S), ("predicted_arrival", TS), ("outcome_arrival", TS), ("error_s", L), ("revision", L)
+)
 LINE_WINDOWS = struct(("window_start", TS), ("LineRef", S), ("n_calls", L), ("n_realtime", L))
 
 
@@ -197,6 +211,12 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("line_windows", LINE_WINDOWS, "snapshot", ("window_start", "LineRef")),
         TableSpec("direction_conflicts", DIRECTION_CONFLICTS, "append"),
         TableSpec("orphan_calls", ORPHAN_CALLS, "append"),
+        TableSpec("station_versions", STATION_VERSIONS, "snapshot", ("StopCode", "valid_from"), ("StopCode", "valid_from")),
+        TableSpec("line_hour_stops", LINE_HOUR_STOPS, "snapshot", ("LineRef", "dep_date", "dep_hour", "StopCode")),
+        TableSpec("coming_calls", COMING_CALLS, "snapshot"),
+        TableSpec("departure_board", DEPARTURE_BOARD, "snapshot", ("StopCode", "rank")),
+        TableSpec("arrival_predictions", ARRIVAL_PREDICTIONS, "append", sort_by=("ResponseTimestamp",)),
+        TableSpec("prediction_errors", PREDICTION_ERRORS, "append"),
     ]
 }
 

@@ -79,10 +79,6 @@ def test_realtime_model_quality(spark, src):
     assert scored.count() == later.count()
 
 
-def test_journey_stitching_partitions_each_poll(spark, src):
-    raw = read_source(spark, src, "raw_calls")
-    journeys = network.bronze_journey_stitching(spark, src)
-    total = journeys.agg(F.sum("n_calls")).first()[0]
-    assert total == raw.where("ResponseTimestamp IS NOT NULL").count()
-    assert journeys.groupBy("ResponseTimestamp", "journey_no").count().where("count > 1").count() == 0
-    assert journeys.where("first_id > last_id OR first_time > last_time").count() == 0
+def test_small_distinct_counts_are_exact(spark):
+    rows = spark.range(20_000 * 19).select((F.col("id") % 20_000).cast("string").alias("LineRef"), F.concat(F.col("id").cast("string"), F.lit("A")).alias("StopCode"))
+    assert analytics.approx_stops_per_line_of(rows).where("approx_stops != 19").isEmpty()

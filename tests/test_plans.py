@@ -20,12 +20,13 @@ def plan(df):
 
 def test_core_plans_run_no_python(spark, src):
     raw = read_source(spark, src, "raw_calls")
+    offsets = spark.createDataFrame([], "LineRef string, DirectionRef string, StopCode string, part string, offset long")
     frames = [
         silver.silver_calls_all(raw),
         silver.silver_calls_latest(raw),
         quality.silver_rejects_of(raw),
         quality.duplicate_keys_of(raw),
-        network.journeys_of(raw),
+        network.journeys_of(raw, offsets),
         network.stop_headways_of(read_source(spark, src, "timetable_responses")),
         network.line_stop_links_of(read_source(spark, src, "timetable_responses")),
         gold.fact_of(silver.silver_calls_all(raw), silver.stations_of(silver.stops_state(read_source(spark, src, "raw_stops"))),
@@ -46,6 +47,7 @@ def test_name_normalising_runs_on_distinct_names_only(spark, src):
 
 def test_row_level_reports_have_no_single_partition_exchange(spark, src):
     raw = read_source(spark, src, "raw_calls")
-    for df in [quality.silver_rejects_of(raw), network.journeys_of(raw), quality.duplicate_keys_of(raw),
+    offsets = spark.createDataFrame([], "LineRef string, DirectionRef string, StopCode string, part string, offset long")
+    for df in [quality.silver_rejects_of(raw), network.journeys_of(raw, offsets), quality.duplicate_keys_of(raw),
                network.stop_headways_of(read_source(spark, src, "timetable_responses"))]:
         assert "SinglePartition" not in plan(df)

@@ -238,16 +238,16 @@ def test_only_a_retry_of_the_same_batch_is_discarded(spark, scratch):
     a, b, c = (spark.createDataFrame([(i,)], specs.CLAIMED) for i in (1, 2, 3))
     wh.write("claimed_lines", a, check=False)
     wh.write("claimed_lines", b, batch="stream:0", check=False)
-    assert rows(wh.write("claimed_lines", c, batch="stream:0", check=False)) == [(2,)]
+    assert rows(wh.write("claimed_lines", c, batch="stream:0", check=False), "response_id") == [(2,)]
     wh.write("claimed_lines", c, batch="other stream:0", check=False)
-    assert rows(wh.read("claimed_lines")) == [(1,), (2,), (3,)]
+    assert rows(wh.read("claimed_lines"), "response_id") == [(1,), (2,), (3,)]
 
 
 def test_half_written_load_is_invisible(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.write("claimed_lines", spark.createDataFrame([(1,)], specs.CLAIMED), check=False)
     spark.createDataFrame([(2,)], specs.CLAIMED).write.parquet(f"{scratch}/claimed_lines/data-{'0' * 32}")
-    assert rows(wh.read("claimed_lines")) == [(1,)]
+    assert rows(wh.read("claimed_lines"), "response_id") == [(1,)]
 
 
 def test_bucketed_scans_equal_plain_windows(spark):
