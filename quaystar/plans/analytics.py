@@ -16,7 +16,7 @@ from quaystar.functions.text import normal_name
 from quaystar.functions.timestamps import seconds_between
 from quaystar.operators.batches import latest_batch
 from quaystar.operators.ordered import previous_in_order
-from quaystar.plans.gold import DIRECTIONS_REPLAY_SQL, FACT_FULL_HISTORY_SQL, star_from_source
+from quaystar.plans.gold import DIRECTIONS_REPLAY_SQL, FACT_FULL_HISTORY_SQL, fact_candidates, star_from_source
 from quaystar.plans.silver import (
     LINES_REPLAY_SQL,
     SILVER_CALLS_PENDING_SQL,
@@ -64,7 +64,8 @@ def star_view_of(fact: DataFrame, stations: DataFrame, lines: DataFrame, directi
 def fact_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full-history fact table denormalised with its dimensions, for analysts."""
     s = star_from_source(spark, source_dir)
-    return star_view_of(s.fact, s.stations, s.lines, s.directions)
+    # Joining the attributes leaves out the same calls as the fact does.
+    return star_view_of(fact_candidates(s.silver_calls), s.stations, s.lines, s.directions)
 
 
 def calls_per_line_hour_of(fact: DataFrame) -> DataFrame:

@@ -261,6 +261,7 @@ def standing_table_runs(spark: SparkSession, source_dir: str, root: str | None =
     half_day = F.floor(F.unix_timestamp("fetched_at") / 43200)
     arrived = reduce(DataFrame.unionByName, [df.select(half_day.alias("half_day")) for df in feeds.values()])
     report = []
+    refresh_star(wh)  # silver and gold of what bronze holds already
     # One row per half-day comes to the driver; each is one run of the job.
     for run, (period, n) in enumerate(arrived.groupBy("half_day").count().orderBy("half_day").collect(), 1):
         refresh_tables(wh, {f: df.where(half_day == period) for f, df in feeds.items()})

@@ -276,23 +276,15 @@ def response_latency(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_responses_of(feeds: dict[str, DataFrame]) -> DataFrame:
     """Responses whose body repeats an earlier body of the same feed.
 
-    Bodies are grouped by a SHA-256 digest, so only digests travel through the
-    shuffle; candidate pairs are then confirmed by exact text comparison."""
+    Bodies count as equal if their SHA-256 digests and lengths are; the bodies themselves
+    are not moved."""
     parts = []
     for feed, responses in feeds.items():
         r = responses.where(F.col("body").isNotNull()).select(
-            F.lit(feed).alias("feed"), "response_id", "fetched_at", F.sha2("body", 256).alias("_digest")
+            F.lit(feed).alias("feed"), "response_id", "fetched_at", F.struct(F.sha2("body", 256), F.octet_length("body")).alias("_digest")
         )
-        first = r.groupBy("feed", "_digest").agg(F.min(F.struct("fetched_at", "response_id")).alias("_first"))
-        cand = r.join(first, on=["feed", "_digest"]).where(F.col("response_id") != F.col("_first.response_id"))
-        cand = cand.select("feed", "response_id", F.col("_first.response_id").alias("first_response_id"))
-        bodies = responses.select("response_id", "body")
-        confirmed = (
-            cand.join(bodies, on="response_id")
-            .join(bodies.select(F.col("response_id").alias("first_response_id"), F.col("body").alias("_first_body")), on="first_response_id")
-            .where(F.col("body") == F.col("_first_body"))
-        )
-        parts.append(confirmed.select("feed", "response_id", "first_response_id"))
+        first = r.groupBy("_digest").agg(F.min(F.struct("fetched_at", "response_id"))["response_id"].alias("first_response_id"))
+        parts.append(r.join(first, "_digest").where("response_id != first_response_id").select("feed", "response_id", "first_response_id"))
     return reduce(DataFrame.unionByName, parts)
 
 
