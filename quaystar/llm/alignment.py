@@ -14,25 +14,30 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.llm import hashing
+from quaystar.llm.pieces import SPLIT_PATTERN, PieceEncoder, segment_text, segments
 from quaystar.llm.tables import stored, table
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text that are aligned at once, and whose pairs are counted together.
-SLICE_BYTES, BATCH_BYTES = 1 << 20, 8 << 20
+SLICE_BYTES, BATCH_BYTES = 1 << 20, 4 << 20
 #: Larger groups are counted by their distinct ids before they are paired.
 LARGE_GROUP = 4096
 
+_FIRST_SPACE = re.compile("(?<=[^ ]) ")
+
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = f"batch long, id long, {', '.join(f'{c} long' for c in COUNTS)}, groups_sha256 string, same array<int>, pair array<int>, times array<int>, pairs array<long>, docs array<int>, own_pairs array<long>, own_docs array<int>"
 
@@ -50,6 +55,12 @@ class Vocabulary:
         return self.bytes[hashing.ranges(self.starts[ids], self.lengths[ids])]
 
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists one after the other, and their lengths."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, lengths.sum()), lengths
+
+
 def _byte_of_letter() -> dict[str, int]:
     """Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others as
     the letters from U+0100 on."""
@@ -80,7 +91,12 @@ class Aligner:
         a = [b""] * self._byte.get_vocab_size()
         for token, k in self._byte.get_vocab().items():
             a[k] = bytes(letters[c] for c in token)
-        b = [_piece_bytes(self._piece.id_to_piece(k)) for k in range(self._piece.get_piece_size())]
+        pieces = [self._piece.id_to_piece(k) for k in range(self._piece.get_piece_size())]
+        b = [_piece_bytes(piece) for piece in pieces]
+        # Without a piece that goes on after a space, words are encoded one by one.
+        self._cuts = not any(re.search("[^▁]▁", piece) for piece in pieces)
+        self._byte_words, self._piece_words = PieceEncoder(self._encode_segments), PieceEncoder(self._encode_words)
+        self._byte_pieces, self._split = PieceEncoder(self._encode_pieces), regex.compile(SPLIT_PATTERN).findall
         self.a, self.b = Vocabulary(a, (b",", b"|")), Vocabulary(b, (b",", b";"))
         lists = self.a.texts + self.b.texts
         self._list_lengths = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -90,16 +106,35 @@ class Aligner:
         #: For each A id the B id with the same bytes, or -1.
         self.same = np.array([ids.get(token, -1) for token in a])
 
+    def _encode_segments(self, found: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = self._byte_pieces([self._split(segment_text(s)) for s in found])
+        return ids, np.diff(bounds)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _flat([x.ids for x in self._byte.encode_batch_fast(pieces, add_special_tokens=False)])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer puts a space before each word, but not before nothing."""
+        space = self._piece.piece_to_id("▁")
+        return _flat([ids or [space] for ids in self._piece.encode(words, num_threads=1)])
+
+    def _words(self, text: str) -> list[str]:
+        """The text cut at the first space after each other character, without this space."""
+        if not text:
+            return []
+        return _FIRST_SPACE.split(text) if self._cuts else [text]
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of both tokenizers, and the text that each belongs to."""
-        a = [x.ids for x in self._byte.encode_batch_fast([f" {t}" if t else "" for t in texts], add_special_tokens=False)]
-        b = self._piece.encode(texts, num_threads=1)
-        return tuple(y for x in (a, b) for n in [np.fromiter(map(len, x), np.int64, len(x))] for y in (np.fromiter(chain.from_iterable(x), np.int64, n.sum()), np.repeat(np.arange(len(x)), n)))
+        a, a_at = self._byte_words([segments(f" {t}") if t else [] for t in texts])
+        b, b_at = self._piece_words([self._words(t) for t in texts])
+        owner = lambda bounds: np.repeat(np.arange(len(texts)), np.diff(bounds))
+        return a.astype(np.int64), owner(a_at), b.astype(np.int64), owner(b_at)
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray]:
         """The counts of each text, and flat arrays: ``same`` and ``same_text`` for groups of
         one token each with the same bytes; ``pair``, ``pair_text`` and ``times`` for the
-        distinct pairs of other groups; ``lists`` and ``list_bounds`` for the groups as text."""
+        distinct pairs of other groups; ``sha256`` of the groups as text."""
         a, a_text, b, b_text = self._encode(texts)
         raw = [f" {t}".encode() if t else b"" for t in texts]
         length = np.fromiter(map(len, raw), np.int64, len(raw))
@@ -144,8 +179,9 @@ class Aligner:
         ids[np.arange(len(a)) + b_first[a_group]] = a + a_mark
         ids[np.arange(len(b)) + a_last[b_group] + 1] = b + b_mark + len(self.a.texts)
         lengths = self._list_lengths[ids]
-        out["lists"] = self._list_bytes[hashing.ranges(self._list_starts[ids], lengths)]
-        out["list_bounds"] = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(out["n_a"] + out["n_b"])])]
+        lists = memoryview(self._list_bytes[hashing.ranges(self._list_starts[ids], lengths)])
+        bounds = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(out["n_a"] + out["n_b"])])].tolist()
+        out["sha256"] = [hashlib.sha256(lists[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(bounds, bounds[1:])]
         return out
 
     def pair(self, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
@@ -170,7 +206,6 @@ def _batch(aligner: Aligner, number: int, ids: list[pa.Array], parts: list[dict[
     flat = lambda name: np.concatenate([x[name] for x in parts])
     owner = lambda name: np.concatenate([x[name] + k for x, k in zip(parts, shift, strict=True)])
     same, same_text, pair, pair_text = flat("same"), owner("same_text"), flat("pair"), owner("pair_text")
-    digests = [hashlib.sha256(memoryview(x["lists"])[i : j - 1]).hexdigest() if j > i else "" for x in parts for i, j in zip(x["list_bounds"][:-1].tolist(), x["list_bounds"][1:].tolist(), strict=True)]
 
     vocabulary = len(aligner.same)
     held = np.unique(same_text * vocabulary + same)
@@ -185,7 +220,7 @@ def _batch(aligner: Aligner, number: int, ids: list[pa.Array], parts: list[dict[
     docs = np.bincount(place, new, len(pairs)).astype(np.int64)
 
     schema = {"batch": pa.int64(), "id": pa.int64(), **dict.fromkeys(COUNTS, pa.int64()), "groups_sha256": pa.string(), **dict.fromkeys(("same", "pair", "times"), pa.list_(pa.int32())), "pairs": pa.list_(pa.int64()), "docs": pa.list_(pa.int32()), "own_pairs": pa.list_(pa.int64()), "own_docs": pa.list_(pa.int32())}
-    texts = {"id": pa.concat_arrays(ids), **{c: pa.array(flat(c)) for c in COUNTS}, "groups_sha256": pa.array(digests, pa.string()), "same": _lists(same, same_text, n, pa.int32()), "pair": _lists(place, pair_text, n, pa.int32()), "times": _lists(flat("times"), pair_text, n, pa.int32())}
+    texts = {"id": pa.concat_arrays(ids), **{c: pa.array(flat(c)) for c in COUNTS}, "groups_sha256": pa.array([d for x in parts for d in x["sha256"]], pa.string()), "same": _lists(same, same_text, n, pa.int32()), "pair": _lists(place, pair_text, n, pa.int32()), "times": _lists(flat("times"), pair_text, n, pa.int32())}
     summary = {"pairs": pairs, "docs": docs, "own_pairs": aligner.pair(own_ids, aligner.same[own_ids]), "own_docs": own[own_ids]}
     summary = {k: pa.array([v], schema[k]) for k, v in summary.items()}
     fill = lambda columns, rows: pa.table([pa.array([number] * rows) if k == "batch" else columns.get(k, pa.nulls(rows, t)) for k, t in schema.items()], schema=pa.schema(schema))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,16 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.llm import hashing
-from quaystar.llm.pieces import PieceEncoder
+from quaystar.llm.pieces import SPLIT_PATTERN, PieceEncoder, segment_text, segments
 from quaystar.llm.tables import table
 
-#: The split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Cells of one padded matrix. A row longer than this has a matrix of its own.
 MATRIX_CELLS = 1 << 20
-_WIDE_SPACE = re.compile(r" (?:\s|$)")
-_CUT = re.compile(r"(?= \S)")
 NO_RANK = np.iinfo(np.int32).max
 
 ENCODED = "id long, ids binary, decoded binary"
@@ -41,7 +36,7 @@ ENCODED = "id long, ids binary, decoded binary"
 class ByteBpe:
     """A byte-level BPE vocabulary, built from the text of a rank file."""
 
-    def __init__(self, rank_file: bytes, pattern: str = PATTERN):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
         self._split = regex.compile(pattern).findall
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
@@ -148,10 +143,10 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the bounds of each text in them."""
-        return self._encode_segments([_segments(text) for text in texts])
+        return self._encode_segments([segments(text) for text in texts])
 
-    def _split_segments(self, segments: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = self._encode_pieces([self._split(s[0] if isinstance(s, tuple) else f" {s}") for s in segments])
+    def _split_segments(self, found: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = self._encode_pieces([self._split(segment_text(s)) for s in found])
         return ids, np.diff(bounds)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
@@ -159,20 +154,6 @@ class ByteBpe:
         return self._bytes[hashing.ranges(self._starts[ids], self._lengths[ids])]
 
 
-def _segments(text: str) -> list[str | tuple[str]]:
-    """The text cut before each space that a visible character follows.
-
-    The pattern never matches across such a place, so segments can be split into pieces
-    one by one, and remembered. A string stands for a segment that begins with a space,
-    without it; a tuple holds a segment as it is.
-    """
-    if _WIDE_SPACE.search(text):
-        return [(part,) for part in _CUT.split(text)]
-    parts = text.split(" ")
-    parts[0] = (parts[0],)
-    return parts
-
-
 @lru_cache(maxsize=2)
 def _vocabulary(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)

@@ -193,11 +193,10 @@ def _neighbours(split: DataFrame) -> DataFrame:
     pages = split.where("host IS NOT NULL AND size(lines) > 0")
     pages = pages.groupBy("page").agg(F.min("host").alias("host"), F.min("path").alias("path"), F.first("lines").alias("lines"))
     # A host's paths are ordered in parts, by their first letters.
-    before = previous_in_order(pages, ["host"], ["path", "page"], F.substring("path", 1, 6), ["page", "path", "lines"])
-    before = before.where("prev_page IS NOT NULL")
-    near = lambda page, path, lines: before.select(F.col(page).alias("page"), F.struct(F.col(path).alias("path"), F.col(lines).alias("lines")).alias("near"))
-    both = near("page", "prev_path", "prev_lines").unionByName(near("prev_page", "path", "lines"))
-    return both.groupBy("page").agg(F.collect_list("near").alias("near"))
+    order = previous_in_order(pages.drop("lines"), ["host"], ["path", "page"], F.substring("path", 1, 6), ["page"]).where("prev_page IS NOT NULL")
+    both = order.select("page", F.col("prev_page").alias("other")).unionByName(order.select(F.col("prev_page").alias("page"), F.col("page").alias("other")))
+    near = both.join(pages.select(F.col("page").alias("other"), F.struct("path", "lines").alias("near")), "other")
+    return near.groupBy("page").agg(F.collect_list("near").alias("near"))
 
 
 def _main_text(text: str, marks: bytes, path: str, near: list[dict] | None) -> str:

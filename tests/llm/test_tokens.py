@@ -11,6 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from quaystar.llm import byte_bpe, token_files
+from quaystar.llm.pieces import SPLIT_PATTERN
 from quaystar.session import run_dir
 
 
@@ -24,7 +25,7 @@ def test_byte_bpe_matches_library(tokenizers):
     with open(os.path.join(tokenizers, byte_bpe.RANK_FILE), "rb") as f:
         raw = f.read()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, raw.splitlines())}
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     bpe, made = byte_bpe.ByteBpe(raw), texts(400)
     ids, bounds = bpe.encode(made)
     for text, a, b in zip(made, bounds[:-1], bounds[1:], strict=True):
