@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.llm.tables import stored, table
+from quaystar.operators.load import BROADCAST_KEYS_LIMIT, estimated_bytes
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -80,7 +81,11 @@ def _passages(docs: DataFrame, items: DataFrame, marked: DataFrame, id_col: str,
         seen = texts.select("doc", F.explode(F.array_distinct(exact("text"))).alias("word"))
         hit = hit.unionByName(seen.join(rare, "word").select("doc"))
 
-    found = texts.join(hit.distinct(), "doc").select("doc", exact("text").alias("words"))
+    # The ids of the few hits are stored for themselves, so that their size is known: texts
+    # are filtered where they are read, and only beyond that size shuffled to be joined.
+    hit = stored(hit.distinct(), "documents-with-hits")
+    hit = F.broadcast(hit) if estimated_bytes(hit) <= BROADCAST_KEYS_LIMIT else hit
+    found = texts.join(hit, "doc", "left_semi").select("doc", exact("text").alias("words"))
     sizes = F.explode(F.array(*map(F.lit, [WINDOW_WORDS, *short_sizes])))
     windows = _windows(item_words, F.least(F.size("words"), F.lit(WINDOW_WORDS))).select("item", "size", "window").distinct()
     return _windows(found, sizes).join(windows, ["size", "window"]).select(F.col("doc").alias(id_col), "at", "size", "item").distinct()
