@@ -3,7 +3,8 @@
 A text is split into pieces by the tokenizer's pattern. The distinct pieces of a batch
 are encoded together: sorted by length into padded matrices of byte ids, every row
 merges its leftmost pair of the lowest rank in each round, until no row has a pair that
-the vocabulary knows. Pairs are looked up in a hash table held in two arrays.
+the vocabulary knows. Pairs are looked up in a hash table held in two arrays. Very long
+pieces, which hardly occur, take their next pair from a heap instead.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,10 @@ from quaystar.llm.tables import table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Cells of one padded matrix. A row longer than this has a matrix of its own.
 MATRIX_CELLS = 1 << 20
+#: Pieces of more bytes are merged through a heap: a matrix moves the whole row each time.
+LONG_PIECE = 2048
 NO_RANK = np.iinfo(np.int32).max
 
-ENCODED = "id long, ids binary, decoded binary"
-
 
 class ByteBpe:
     """A byte-level BPE vocabulary, built from the text of a rank file."""
@@ -48,6 +49,7 @@ class ByteBpe:
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         pairs = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
         self._build_table(np.array(pairs, np.int64).reshape(-1, 3))
+        self._rank_of: dict[bytes, int] | None = None
         self._encode_pieces = PieceEncoder(self._encode_distinct)
         self._encode_segments = PieceEncoder(self._split_segments)
 
@@ -119,6 +121,40 @@ class ByteBpe:
                 ranks[at, after] = np.where(best == after, fresh, ranks[at, after])
         return done[done >= 0], (done >= 0).sum(axis=1)
 
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """As ``_merge``, for one long row: the places of pairs wait in a heap, by rank and
+        then from the left. A place whose pair has changed since is passed over."""
+        ranks = self._pair_ranks(ids[:-1], ids[1:]).tolist()
+        ids, after, before = ids.tolist(), list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        waiting = [(rank, k) for k, rank in enumerate(ranks) if rank != NO_RANK]
+        heapify(waiting)
+        ranks.append(NO_RANK)
+        token = lambda k: self._bytes[self._starts[k] : self._starts[k] + self._lengths[k]].tobytes()
+        if self._rank_of is None:
+            self._rank_of = {token(k): k for k in range(len(self._starts)) if self._lengths[k]}
+
+        def renew(k: int) -> None:
+            ranks[k] = self._rank_of.get(token(ids[k]) + token(ids[after[k]]), NO_RANK) if after[k] < len(ids) else NO_RANK
+            if ranks[k] != NO_RANK:
+                heappush(waiting, (ranks[k], k))
+
+        while waiting:
+            rank, k = heappop(waiting)
+            if ranks[k] != rank:
+                continue
+            gone = after[k]
+            ids[k], after[k], ranks[gone] = rank, after[gone], NO_RANK
+            if after[k] < len(ids):
+                before[after[k]] = k
+            renew(k)
+            if before[k] >= 0:
+                renew(before[k])
+        out, k = [], 0
+        while k < len(ids):
+            out.append(ids[k])
+            k = after[k]
+        return np.array(out, np.int32)
+
     def _encode_distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         raw = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
@@ -131,6 +167,10 @@ class ByteBpe:
             last = first + int(np.searchsorted(lengths[order[first:]], width + max(1, width // 8), "right"))
             last = min(last, first + max(1, MATRIX_CELLS // (width + max(1, width // 8))))
             rows = order[first:last]
+            if width > LONG_PIECE:
+                parts.append(self._merge_long(data[starts[rows[0]] : starts[rows[0]] + width]))
+                counts[rows[0]], first = len(parts[-1]), first + 1
+                continue
             matrix = np.full((len(rows), int(lengths[rows].max())), -1, np.int32)
             matrix[np.arange(matrix.shape[1]) < lengths[rows][:, None]] = data[hashing.ranges(starts[rows], lengths[rows])]
             ids, counts[rows] = self._merge(matrix)
@@ -159,22 +199,50 @@ def _vocabulary(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoded(bpe: ByteBpe, batches: Batches) -> Batches:
+    """(id, text) to (id, ids)."""
+    for batch in batches:
+        for s in hashing.slices(batch.column("text")):
+            ids, bounds = bpe.encode([x or "" for x in batch.column("text")[s.first : s.last].to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("id")[s.first : s.last], pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))], ["id", "ids"])
+
+
+def _decoded(bpe: ByteBpe, batches: Batches) -> Batches:
+    """(id, ids) to (id, ids, text)."""
+    for batch in batches:
+        texts = [bpe.decode(_ids(x)).tobytes().decode("utf-8", "replace") for x in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
+
+
+def _digested(batches: Batches) -> Batches:
+    """(id, ids, text) to the number of ids, and digests of ids and text."""
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    for batch in batches:
+        ids = [_ids(x) for x in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([sha(x.astype("<u4")) for x in ids], pa.string()), pa.array([sha(x.as_py().encode()) for x in batch.column("text")], pa.string())],
+            ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+
+def _run(rows: DataFrame, rank_path: str, id_col: str, work: Callable[[ByteBpe, Batches], Batches], schema: str) -> DataFrame:
+    """``work`` on the batches of ``rows``, in one Python step."""
+    with open(rank_path, "rb") as f:
+        ranks = rows.sparkSession.sparkContext.broadcast(f.read())
+    return rows.mapInArrow(lambda batches: work(_vocabulary(ranks.value), batches), schema).withColumnRenamed("id", id_col)
+
+
 def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every whole text: (id column, ``ids`` array of int).
 
     A null text has no ids, like an empty one. Each row is encoded for itself, so
     repeated ids and texts stay; other columns don't matter.
     """
-    ranks = _shared_ranks(docs, rank_path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(ranks.value)
-        for batch in batches:
-            for s in hashing.slices(batch.column("text")):
-                ids, bounds = bpe.encode([x or "" for x in batch.column("text")[s.first : s.last].to_pylist()])
-                yield pa.RecordBatch.from_arrays([batch.column("id")[s.first : s.last], pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))], ["id", "ids"])
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return _run(rows, rank_path, id_col, _encoded, "id long, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -182,21 +250,8 @@ def decode_texts(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids
 
     Null ids give an empty text. Where ids end inside a character, U+FFFD stands for it.
     """
-    ranks = _shared_ranks(encoded, rank_path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(ranks.value)
-        for batch in batches:
-            texts = [bpe.decode(_ids(x)).tobytes().decode("utf-8", "replace") for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
-
     rows = encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).cast("array<int>").alias("ids"))
-    return rows.mapInArrow(run, "id long, ids array<int>, text string").withColumnsRenamed({"id": id_col, "ids": ids_col})
-
-
-def _shared_ranks(rows: DataFrame, rank_path: str) -> Broadcast:
-    with open(rank_path, "rb") as f:
-        return rows.sparkSession.sparkContext.broadcast(f.read())
+    return _run(rows, rank_path, id_col, _decoded, "id long, ids array<int>, text string").withColumnRenamed("ids", ids_col)
 
 
 def _ids(row: pa.ListScalar) -> np.ndarray:
@@ -207,18 +262,8 @@ def digest_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_c
     """Encodes every whole text, decodes the ids again, and returns a digest of both:
     the number of ids, the SHA-256 of the ids as little-endian unsigned 32-bit integers,
     and the SHA-256 of the decoded text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sha = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in batches:
-            ids = [_ids(x) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), pa.array([len(x) for x in ids], pa.int64()), pa.array([sha(x.astype("<u4")) for x in ids], pa.string()), pa.array([sha(x.as_py().encode()) for x in batch.column("text")], pa.string())],
-                ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    decoded = decode_texts(encode_texts(docs, rank_path, id_col, text_col), rank_path, id_col)
-    return decoded.mapInArrow(run, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return _run(rows, rank_path, id_col, lambda bpe, batches: _digested(_decoded(bpe, _encoded(bpe, batches))), "id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

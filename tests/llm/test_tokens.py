@@ -67,3 +67,16 @@ def test_odd_rows(spark, odd_texts, tokenizers):
         folder = run_dir(spark, "test-token-files")
         token_files.write_token_files(docs, folder, words)
         assert token_files.read_token_files(spark, folder, lambda ids, b: [np.array([zlib.crc32(b"")] * (len(b) - 1))], "x long").count() == docs.count()
+
+
+def test_long_words_match_library(tokenizers):
+    with open(os.path.join(tokenizers, byte_bpe.RANK_FILE), "rb") as f:
+        raw = f.read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, raw.splitlines())}
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, bpe = random.Random(7), byte_bpe.ByteBpe(raw)
+    words = ["".join(rng.choice(letters) for _ in range(n)) for letters, n in (("abcdefghijklmnopqrst", 9000), ("an", 5000), ("éñ中", 3000))]
+    ids, bounds = bpe.encode(words)
+    for word, a, b in zip(words, bounds[:-1], bounds[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode_ordinary(word)
+    assert len(bpe.decode(bpe.encode(["ab" * 250_000])[0])) == 500_000
