@@ -33,6 +33,8 @@ from quaystar.llm.tables import stored, table
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text that are aligned at once, and whose pairs are counted together.
 SLICE_BYTES, BATCH_BYTES = 1 << 20, 4 << 20
+#: Pieces that each of a task's encoders remembers.
+MEMORY_PIECES = 500_000
 #: Larger groups are counted by their distinct ids before they are paired.
 LARGE_GROUP = 4096
 
@@ -95,8 +97,8 @@ class Aligner:
         b = [_piece_bytes(piece) for piece in pieces]
         # Without a piece that goes on after a space, words are encoded one by one.
         self._cuts = not any(re.search("[^▁]▁", piece) for piece in pieces)
-        self._byte_words, self._piece_words = PieceEncoder(self._encode_segments), PieceEncoder(self._encode_words)
-        self._byte_pieces, self._split = PieceEncoder(self._encode_pieces), regex.compile(SPLIT_PATTERN).findall
+        self._byte_words, self._piece_words = (PieceEncoder(f, MEMORY_PIECES) for f in (self._encode_segments, self._encode_words))
+        self._byte_pieces, self._split = PieceEncoder(self._encode_pieces, MEMORY_PIECES), regex.compile(SPLIT_PATTERN).findall
         self.a, self.b = Vocabulary(a, (b",", b"|")), Vocabulary(b, (b",", b";"))
         lists = self.a.texts + self.b.texts
         self._list_lengths = np.fromiter(map(len, lists), np.int64, len(lists))

@@ -56,8 +56,8 @@ class PieceEncoder:
     """Encodes texts given as lists of pieces. ``encode`` returns the ids of many pieces,
     one after the other, and the number of ids of each."""
 
-    def __init__(self, encode: EncodePieces):
-        self._encode = encode
+    def __init__(self, encode: EncodePieces, memory_pieces: int = MEMORY_PIECES):
+        self._encode, self._memory_pieces = encode, memory_pieces
         self._forget()
 
     def _forget(self) -> None:
@@ -67,7 +67,7 @@ class PieceEncoder:
 
     def __call__(self, texts: Sequence[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text in them."""
-        if len(self._places) > MEMORY_PIECES or self._characters > MEMORY_CHARACTERS:
+        if len(self._places) > self._memory_pieces or self._characters > MEMORY_CHARACTERS:
             self._forget()
         known = len(self._starts)
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
