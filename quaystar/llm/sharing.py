@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Tokens that a task gathers before it packs them, and that a range gets on average.
-BATCH_TOKENS = 3_000_000
-RANGE_TOKENS = 1_500_000
+#: Packing takes about 130 bytes of memory for each.
+BATCH_TOKENS = 800_000
+RANGE_TOKENS = 800_000
 
 PACKED = "slot int, tokens binary, items binary"
 
