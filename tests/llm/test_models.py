@@ -40,6 +40,17 @@ def test_model_beats_frequencies_on_held_out_documents(spark, small):
     assert got[0] > got[1]
 
 
+def test_probabilities_of_all_tokens_add_up_to_one():
+    words = language_model.Vocabulary(np.arange(1, 101, dtype=np.uint64), np.arange(200, 100, -1), 20_000)
+    part, rng = language_model.Part(words), np.random.Generator(np.random.PCG64(2))
+    seen = rng.integers(0, 100, 3000).astype(np.uint64)
+    before = seen % np.uint64(7) << np.uint64(language_model.ID_BITS)
+    first = part.logs(seen | before, learn=True).mean()
+    assert part.logs(seen | before).mean() > first
+    leaves = np.flatnonzero(words.parent[: words.parent.size - len(words.start)] >= 0).astype(np.uint64)
+    assert math.isclose(np.exp(part.logs(leaves | np.uint64(3 << language_model.ID_BITS))).sum(), 1, rel_tol=1e-4)
+
+
 def test_scores_of_odd_rows(spark, odd_texts):
     got = {r.doc_id: r for r in language_model.score_texts(odd_texts, F.lit(True)).collect()}
     assert got[1].n_tokens == got[2].n_tokens == 1 and got[4].n_known == 30_001
