@@ -27,8 +27,9 @@ from quaystar.llm.sharing import shared_tokens
 from quaystar.llm.tables import stored, table
 
 SIMILARITY_PERCENT = 80
-#: Size of the filter that tells most lines apart from those that the first pass leaves.
-FILTER_BITS = 1 << 26
+#: The filter for lines that the first pass leaves has 32 to 64 bits for each, so that it
+#: lets through few others. It stops growing at 256 MB, from where on it lets through more.
+BITS_PER_LINE, LEAST_BITS, MOST_BITS = 32, 1 << 20, 1 << 31
 
 
 def _lines(s: hashing.Slice, shingle_words: int) -> tuple[np.ndarray, ...]:
@@ -95,13 +96,13 @@ def _first_tokens(percent: int, shingle_words: int):
 
 
 def _filter_of(digests: DataFrame) -> np.ndarray:
-    """Bits that are set for each of the digests, and for few others: a table of fixed
-    size."""
+    """Bits that are set for each of the digests, and for few others."""
+    size = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_LINE * digests.count()).bit_length()))
     # Spark's bitmaps count from 1.
-    bit = digests.select((F.col("digest").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("bit"))
+    bit = digests.select((F.col("digest").bitwiseAND(F.lit(size - 1)) + 1).alias("bit"))
     found = bit.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     width = 1 << 15
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits = np.zeros(size // 8, np.uint8)
     for row in found.toLocalIterator():
         start = (row.bucket - 1) * width // 8
         bits[start : start + len(row.bits)] = np.frombuffer(bytes(row.bits), np.uint8)
@@ -116,7 +117,7 @@ def _line_sets(docs: DataFrame, bits: np.ndarray, shingle_words: int) -> DataFra
         for batch in batches:
             for s in hashing.slices(batch.column("text")):
                 _, _, digest, at, tokens = _lines(s, shingle_words)
-                bit = _bit(digest)
+                bit = digest & (8 * len(shared.value) - 1)
                 kept = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 kept = kept[np.unique(digest[kept], return_index=True)[1]]
                 n = np.diff(at)[kept]
@@ -125,10 +126,6 @@ def _line_sets(docs: DataFrame, bits: np.ndarray, shingle_words: int) -> DataFra
     return docs.select("text").mapInArrow(run, "digest long, tokens array<long>")
 
 
-def _bit(digest: np.ndarray) -> np.ndarray:
-    return digest & (FILTER_BITS - 1)
-
-
 def _pairs(later: DataFrame, earlier: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Digests of ``later`` that are similar to an earlier line with which they share a
     token of both prefixes."""
