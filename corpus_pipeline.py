@@ -22,9 +22,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes lines that repeat an earlier one, and documents of which nothing is left."""
+    """Removes lines that repeat an earlier one, and documents of which only white space is left."""
     rows = line_dedup.dedup_lines(docs)
-    rows = rows.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    rows = rows.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x09-\x0D\x20]"))
     new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return rows.select(*(new.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
