@@ -143,6 +143,13 @@ def uncovered_silver(wh: Warehouse, target: str) -> tuple[DataFrame | None, int]
     return wh.read("silver_calls", after=covered), last
 
 
+def add_directions(wh: Warehouse, silver_calls: DataFrame, through: int | None = None) -> DataFrame:
+    """Upsert the directions of silver calls; a newer poll's values stay."""
+    held = wh.read("dim_directions").withColumn("_new", F.lit(0))
+    rows = held.unionByName(directions_of(silver_calls).withColumn("_new", F.lit(1)))
+    return wh.write("dim_directions", last_per_key(rows, ["id"], [TS, "_new"]), through=through)
+
+
 def run_directions(wh: Warehouse) -> DataFrame:
     """Upsert the directions of new silver calls into the direction dimension; values of
     a newer poll are kept when an older one arrives late.
@@ -157,9 +164,7 @@ def run_directions(wh: Warehouse) -> DataFrame:
     new, last = uncovered_silver(wh, "dim_directions")
     if new is None:
         return wh.read("dim_directions")
-    held = wh.read("dim_directions").withColumn("_new", F.lit(0))
-    rows = held.unionByName(directions_of(new).withColumn("_new", F.lit(1)))
-    return wh.write("dim_directions", last_per_key(rows, ["id"], [TS, "_new"]), through=last)
+    return add_directions(wh, new, through=last)
 
 
 def run_fact(wh: Warehouse) -> DataFrame:

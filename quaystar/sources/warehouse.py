@@ -13,6 +13,9 @@ created last. Readers only open loads that have a marker, so a load that failed
 stopped half-way is never seen, and nothing is renamed (on object stores a rename is
 a copy that readers can see half done).
 
+A table may name a table of *corrections*: ids of rows to leave out, and rows that take
+their place. One commit there changes several tables at once, and no load is rewritten.
+
 A marker also keeps two facts about its load, committed with it in one step:
 
 * ``batch`` - who made the load, for example one micro-batch of one stream. A second
@@ -128,20 +131,43 @@ class Warehouse:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return self._corrected(spec, out, replace=after is None)
+
+    def corrections(self, name: str) -> DataFrame | None:
+        """The table's corrections, or None if it has none."""
+        table = specs.TABLES[name].corrected_by
+        return self.read(table).where(F.col("corrects") == name) if table and self.loads(table) else None
+
+    def replacements(self, name: str) -> DataFrame | None:
+        """The rows that take the place of corrected ones, or None."""
+        fixes = self.corrections(name)
+        return None if fixes is None else fixes.where("NOT removed").select(*[F.col(f.name).cast(f.dataType) for f in specs.TABLES[name].schema])
+
+    def _corrected(self, spec: specs.TableSpec, rows: DataFrame, replace: bool) -> DataFrame:
+        """The rows without corrected ones; with ``replace``, also what takes their place
+        (a reader of new loads has seen those rows before)."""
+        fixes = self.corrections(spec.name)
+        if fixes is None:
+            return rows
+        rows = rows.join(fixes.select(F.col("id").cast(spec.schema["id"].dataType)), "id", "left_anti").select(*spec.schema.names)
+        return rows.unionByName(self.replacements(spec.name)) if replace else rows
 
     def newest_max(self, name: str, col: str):
         """Greatest value of a column that only grows from load to load (an id or a
         sequence): read from the newest committed load alone, or from the seed when
-        the table has no load yet - never from the whole history."""
+        the table has no load yet - never from the whole history. Rows added by a
+        correction count too."""
         spec = specs.TABLES[name]
+        added = self.replacements(name)
+        added = added.agg(F.max(col)).first()[0] if added is not None else None
         loads = [p for _, p in self.loads(name)]
         for path in reversed(loads):
             v = self.spark.read.schema(spec.schema).parquet(path).agg(F.max(col)).first()[0]
             if v is not None:
-                return v
+                return v if added is None else max(v, added)
         seed = (self.seeds or {}).get(name)
-        return seed.agg(F.max(col)).first()[0] if seed is not None else None
+        v = seed.agg(F.max(col)).first()[0] if seed is not None else None
+        return max((x for x in (v, added) if x is not None), default=None)
 
     def ensure(self, name: str) -> None:
         """Create the table, empty and typed, if it does not exist yet."""

@@ -159,6 +159,9 @@ ARRIVAL_PREDICTIONS = struct(
 PREDICTION_ERRORS = struct(
     ("journey_ref", S), ("StopCode", S), ("ResponseTimestamp", TS), ("LineRef", S), ("predicted_arrival", TS), ("outcome_arrival", TS), ("error_s", L), ("revision", L)
 )
+# What a withdrawal of responses changes in other tables: rows to leave out, and rows that
+# take their place (``removed`` is false). Ids are text, as each table has its own kind.
+CORRECTIONS = struct(("corrects", S), ("id", S), ("removed", B), *CALL_COLUMNS)
 LINE_WINDOWS = struct(("window_start", TS), ("LineRef", S), ("n_calls", L), ("n_realtime", L))
 
 
@@ -175,15 +178,17 @@ class TableSpec:
     # Rows of a load are sorted by these columns inside each file, so Parquet row-group
     # statistics let range filters on them skip most of the table.
     sort_by: tuple[str, ...] = ()
+    # A snapshot table of corrections by ``id``, which readers of this table apply.
+    corrected_by: str | None = None
 
 
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in [
-        TableSpec("raw_calls", CALLS, "append", ("id",), ("id",), sort_by=("ExpectedDepartureTime",)),
+        TableSpec("raw_calls", CALLS, "append", ("id",), ("id",), sort_by=("ExpectedDepartureTime",), corrected_by="call_corrections"),
         TableSpec("raw_lines", RAW_LINES, "append", ("ingest_seq",), ("ingest_seq",)),
         TableSpec("raw_stops", RAW_STOPS, "append", ("ingest_seq",), ("ingest_seq",)),
-        TableSpec("silver_calls", CALLS, "append", ("id",), tuple(["id", *CALL_REQUIRED]), sort_by=("ExpectedDepartureTime",)),
+        TableSpec("silver_calls", CALLS, "append", ("id",), tuple(["id", *CALL_REQUIRED]), sort_by=("ExpectedDepartureTime",), corrected_by="call_corrections"),
         TableSpec("silver_lines", LINES, "snapshot", ("LineRef",), tuple(LINE_REQUIRED)),
         TableSpec("silver_stops", STOPS, "snapshot", ("StopCode",), tuple(STOP_FIELDS)),
         TableSpec("dim_lines", LINES, "snapshot", ("LineRef",), tuple(LINE_REQUIRED)),
@@ -201,6 +206,7 @@ TABLES: dict[str, TableSpec] = {
                 ("DirectionRef", "dim_directions", "id"),
             ),
             sort_by=("ExpectedDepartureTime",),
+            corrected_by="call_corrections",
         ),
         TableSpec("quarantine_timetable", QUARANTINE, "append"),
         TableSpec("quarantine_lines", QUARANTINE, "append"),
@@ -208,6 +214,7 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("claimed_timetable", CLAIMED, "append"),
         TableSpec("claimed_lines", CLAIMED, "append"),
         TableSpec("claimed_stops", CLAIMED, "append"),
+        TableSpec("call_corrections", CORRECTIONS, "snapshot", ("corrects", "id"), ("corrects", "id", "removed")),
         TableSpec("line_windows", LINE_WINDOWS, "snapshot", ("window_start", "LineRef")),
         TableSpec("direction_conflicts", DIRECTION_CONFLICTS, "append"),
         TableSpec("orphan_calls", ORPHAN_CALLS, "append"),
