@@ -1,17 +1,20 @@
 """Exact top-k search by inner product, with a KD-tree for each shard of the vectors.
 
 A shard's tree splits its vectors at the median of their widest dimension, down to small
-leaves, and keeps the tight bounding box of each. The largest inner product that a box
-allows bounds all vectors in it. Leaves are visited from the best bound on, and only for
-queries whose kth result so far isn't better than the bound. A task passes the results
-from shard to shard, so later shards start with a high kth score.
-
-Queries travel in blocks. Shards are dealt into lots of a fixed size, and each block of
-queries goes to every lot, where it meets the shards one after the other.
+leaves, and keeps the tight bounding box of each node. The largest inner product that a box
+allows bounds all vectors in it. Queries go down the tree in small groups of similar ones,
+best bound first, and leave a node if their kth result so far is better than its bound. The
+results pass from shard to shard, so later shards start with a high kth score.
+
+Shards are dealt into lots. A task holds the trees of one lot, and all queries stream past
+them in blocks, so a query is copied once for each lot. Lots are few: as large as a task can
+hold, or small enough to keep all cores busy where that costs few copies.
 """
 
 from __future__ import annotations
 
+import heapq
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,37 +28,55 @@ from quaystar.llm.tables import table
 K = 20
 #: Components are multiplied by this and rounded down.
 SCALE = 64
-#: Vector components in a shard, in a block of queries, and in a lot of shards.
-SHARD_SIZE, BLOCK_SIZE, LOT_SIZE = 1 << 18, 1 << 17, 1 << 19
-#: Blocks of queries whose results a task holds at once.
-HELD_BLOCKS = 16
-LEAF_VECTORS = 512
+#: Vector components in a shard, in a block of queries, and at most in a lot of shards.
+SHARD_SIZE, BLOCK_SIZE, LOT_SIZE = 1 << 18, 1 << 17, 1 << 26
+#: Below the greatest size of a lot, queries are copied up to this many times the table.
+COPIES = 4
+LEAF_VECTORS, GROUP_QUERIES = 512, 128
 #: Sums of products up to here are exact in 64-bit floating point.
 EXACT = 2.0**53
 FOUND = "query_id long, vec_id long, score long"
 
 
 @dataclass
-class Leaf:
-    ids: np.ndarray
-    vectors: np.ndarray
+class Node:
+    """A box around vectors: those of its two parts, or its own in a leaf."""
+
     low: np.ndarray
     high: np.ndarray
+    parts: tuple[Node, ...] = ()
+    ids: np.ndarray | None = None
+    vectors: np.ndarray | None = None
+
+
+def median_split(vectors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in two halves, by the dimension in which they are spread widest."""
+    own = vectors[rows]
+    widest = int((own.max(axis=0).astype(float) - own.min(axis=0)).argmax())
+    order = rows[np.argpartition(own[:, widest], len(rows) // 2)]
+    return order[: len(rows) // 2], order[len(rows) // 2 :]
+
 
+def kd_tree(ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
+    """The KD-tree over ``vectors``, or over some of its rows."""
+    rows = np.arange(len(ids)) if rows is None else rows
+    if len(rows) <= LEAF_VECTORS:
+        own = vectors[rows]
+        return Node(own.min(axis=0).astype(float), own.max(axis=0).astype(float), ids=ids[rows], vectors=own)
+    parts = tuple(kd_tree(ids, vectors, half) for half in median_split(vectors, rows))
+    return Node(np.minimum(parts[0].low, parts[1].low), np.maximum(parts[0].high, parts[1].high), parts)
 
-def kd_leaves(ids: np.ndarray, vectors: np.ndarray) -> list[Leaf]:
-    """The leaves of the KD-tree over ``vectors``."""
-    todo, leaves = [np.arange(len(ids))], []
+
+def similar_groups(vectors: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of small groups of vectors that lie close together."""
+    todo, groups = [np.arange(len(vectors))], []
     while todo:
         rows = todo.pop()
-        low, high = vectors[rows].min(axis=0), vectors[rows].max(axis=0)
-        widest = int((high - low).argmax())
-        if len(rows) <= LEAF_VECTORS or low[widest] == high[widest]:
-            leaves += [Leaf(ids[part], vectors[part], low, high) for part in np.array_split(rows, -(-len(rows) // LEAF_VECTORS))]
-            continue
-        order = rows[np.argpartition(vectors[rows, widest], len(rows) // 2)]
-        todo += [order[: len(rows) // 2], order[len(rows) // 2 :]]
-    return leaves
+        if len(rows) <= GROUP_QUERIES:
+            groups.append(rows)
+        else:
+            todo += median_split(vectors, rows)
+    return groups
 
 
 class Best:
@@ -66,16 +87,32 @@ class Best:
         self.ids, self.vectors, self.k = ids, vectors, k
         self.found = np.full((len(ids), k), -1), np.full((len(ids), k), -np.inf)
 
-    def search(self, leaves: list[Leaf]) -> None:
-        up, down = np.maximum(self.vectors, 0), np.minimum(self.vectors, 0)
-        bounds = up @ np.stack([x.high for x in leaves]).T + down @ np.stack([x.low for x in leaves]).T
-        for n in np.argsort(-bounds.max(axis=0)):
-            open_ = np.flatnonzero(bounds[:, n] >= self.found[1][:, -1])
-            if len(open_):
-                self._visit(leaves[n], open_)
-
-    def _visit(self, leaf: Leaf, rows: np.ndarray) -> None:
-        scores = self.vectors[rows] @ leaf.vectors.T
+        self.groups = similar_groups(vectors)
+        self.up, self.down = np.maximum(vectors, 0), np.minimum(vectors, 0)
+
+    def search(self, tree: Node) -> None:
+        if np.abs(self.vectors).sum(axis=1).max() * max(np.abs(tree.low).max(), np.abs(tree.high).max()) >= EXACT:
+            raise ValueError("components are too large for exact scores")
+        for rows in self.groups:
+            self._descend(tree, rows)
+
+    def _descend(self, tree: Node, rows: np.ndarray) -> None:
+        """Best-first through the tree; ``count`` settles ties in the queue."""
+        count = itertools.count()
+        queue = [(0.0, next(count), tree, rows, np.full(len(rows), np.inf))]
+        while queue:
+            _, _, node, rows, bounds = heapq.heappop(queue)
+            rows = rows[bounds >= self.found[1][rows, -1]]
+            if not len(rows):
+                continue
+            if not node.parts:
+                self._visit(node, rows)
+            for part in node.parts:
+                bounds = self.up[rows] @ part.high + self.down[rows] @ part.low
+                heapq.heappush(queue, (-bounds.max(), next(count), part, rows, bounds))
+
+    def _visit(self, leaf: Node, rows: np.ndarray) -> None:
+        scores = self.vectors[rows] @ leaf.vectors.astype(float).T
         ids, best = self.found
         last, last_id = best[rows, -1][:, None], ids[rows, -1][:, None]
         better = (scores > last) | (scores == last) & ((leaf.ids < last_id) | np.isneginf(last))
@@ -99,8 +136,8 @@ class Best:
 
 
 def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """Rows of up to ``size`` vector components: (width, ids, vectors), ids and components
-    as little-endian 64-bit numbers."""
+    """Rows of up to ``size`` vector components: (width, type, ids, vectors), components in
+    the smallest little-endian type that holds them all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,15 +146,11 @@ def _packed(rows: DataFrame, size: int) -> DataFrame:
                 alike = batch.filter(pa.array(width == w))
                 for a in range(0, len(alike), max(1, size // int(w))):
                     own = alike.slice(a, max(1, size // int(w)))
-                    flat = own.column("v").flatten().to_numpy().astype("<f8")
-                    yield pa.RecordBatch.from_arrays([pa.array([int(w)], pa.int32()), pa.array([own.column("id").to_numpy().tobytes()]), pa.array([flat.tobytes()])], ["width", "ids", "vectors"])
-
-    return rows.mapInArrow(run, "width int, ids binary, vectors binary")
+                    flat = own.column("v").flatten().to_numpy()
+                    kind = next((t for t in ("<i1", "<i2", "<i4") if np.iinfo(t).min <= flat.min() and flat.max() <= np.iinfo(t).max), "<f8")
+                    yield pa.RecordBatch.from_pydict({"width": pa.array([int(w)], pa.int32()), "type": [kind], "ids": [own.column("id").to_numpy().tobytes()], "vectors": [flat.astype(kind).tobytes()]})
 
-
-def _unpack(row: dict, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(row[f"{kind}ids"], "<i8")
-    return ids, np.frombuffer(row[f"{kind}vectors"], "<f8").reshape(len(ids), -1)
+    return rows.mapInArrow(run, "width int, type string, ids binary, vectors binary")
 
 
 def top_k(vectors: DataFrame, queries: F.Column, k: int = K, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:
@@ -132,35 +165,32 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = K, id_col: str = "vec_
     x = F.transform(vector_col, lambda v: F.floor(v.cast("double") * scale).cast("double"))
     whole = F.forall(vector_col, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), x.alias("v"), queries.alias("asks"), F.col(vector_col)).where(F.col("id").isNotNull() & (F.size(vector_col) > 0) & whole).select("id", "v", "asks")
+    spark = vectors.sparkSession
     size, ask_size = rows.agg(F.coalesce(F.sum(F.size("v")), F.lit(0)), F.coalesce(F.sum(F.when(F.col("asks"), F.size("v"))), F.lit(0))).first()
-    lots = size // LOT_SIZE + 1
+    busy = min(spark.sparkContext.defaultParallelism, COPIES * size // max(ask_size, 1), size // SHARD_SIZE)
+    lots = max(size // LOT_SIZE, busy) + 1
     shards = _packed(rows.select("id", "v"), SHARD_SIZE).withColumn("lot", F.pmod(F.xxhash64("ids"), F.lit(lots).cast("long")))
     asked = _packed(rows.where("asks").select("id", "v").repartition(ask_size // BLOCK_SIZE + 1), BLOCK_SIZE)
-    asked = asked.select("width", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1).cast("long"))).alias("lot"), F.xxhash64("ids").alias("block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    asked = asked.withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1).cast("long"))))
+    met = shards.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[tuple[int, int], Best] = {}
-        leaves, of = [], b""
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["ids"] != of:
-                    ids, held = _unpack(row, "")
-                    leaves, of = kd_leaves(ids, held), row["ids"]
-                key = row["width"], row["block"]
-                if key not in blocks:
-                    if len(blocks) >= HELD_BLOCKS:
-                        yield blocks.pop(next(iter(blocks))).rows()
-                    blocks[key] = Best(*_unpack(row, "q_"), k)
-                best = blocks[key]
-                if np.abs(best.vectors).sum(axis=1).max() * max(np.abs([x.low for x in leaves]).max(), np.abs([x.high for x in leaves]).max()) >= EXACT:
-                    raise ValueError("components are too large for exact scores")
-                best.search(leaves)
-        for best in blocks.values():
+        lot, trees = None, {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["lot"] != lot:
+                lot, trees = row["lot"], {}
+            ids = np.frombuffer(row["ids"], "<i8")
+            held = np.frombuffer(row["vectors"], row["type"]).reshape(len(ids), -1)
+            if not row["asks"]:
+                trees.setdefault(row["width"], []).append(kd_tree(ids, held))
+                continue
+            best = Best(ids, held.astype(float), k)
+            for tree in trees.get(row["width"], []):
+                best.search(tree)
             yield best.rows()
 
-    # Rows of thousands of vectors each; all shards and blocks meet.
-    met = shards.join(asked, ["width", "lot"])
-    found = met.mapInArrow(run, FOUND)
+    # The shards of a lot come before the queries.
+    found = met.repartition(lots, "lot").sortWithinPartitions("lot", "asks").mapInArrow(run, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
