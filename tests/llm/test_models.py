@@ -35,6 +35,29 @@ def test_quality_of_odd_rows(spark, odd_texts):
     assert quality.keep_good_texts(odd_texts, model).columns == odd_texts.columns
 
 
+def test_quality_is_learned_from_all_labels(spark):
+    # Made-up texts, more than a lot holds; the good ones have fewer marks.
+    rng = np.random.Generator(np.random.PCG64(3))
+    texts = ["word " * int(a) + "!" * int(b) for a, b in zip(rng.integers(1, 40, 25_000), rng.integers(0, 30, 25_000), strict=True)]
+    rows = [(k, t, int(t.count("!") + k % 7 < 12)) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train_quality_model(docs, docs.select("doc_id", "quality"))
+    sizes = np.log1p([len(t) for t in texts])
+    assert math.isclose(model.middle[0], sizes.mean(), rel_tol=1e-12) and math.isclose(model.spread[0], sizes.std(), rel_tol=1e-9)
+    found = [(r.value,) for r in quality.score_quality(docs, model).select(F.col("score").alias("value")).collect()]
+    kept = np.mean([x >= quality.CUT for x, in found])
+    assert abs(kept - np.mean([good for _, _, good in rows])) < 0.01
+    for share in (0, 0.3, 0.5, 1):
+        assert math.isclose(quality.exact_quantile(spark.createDataFrame(found, "value double"), share), np.quantile(found, share), rel_tol=1e-9)
+
+
+def test_few_good_texts_meet_all_others(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LOT_TEXTS", 50)
+    marked = spark.range(1000).select("id", (F.col("id") < 3).cast("int").alias("good"))
+    lots = quality._dealt_out(marked).groupBy("lot").agg(F.sum("good").alias("good"), F.count_if(~F.col("again")).alias("own")).collect()
+    assert len(lots) == 20 and all(r.good == 3 for r in lots) and sum(r.own for r in lots) == 1000
+
+
 def test_model_beats_frequencies_on_held_out_documents(spark, small):
     got = language_model.document_scores(spark, small).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert got[0] > got[1]
