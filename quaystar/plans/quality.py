@@ -18,6 +18,7 @@ from quaystar.functions.keys import direction_id
 from quaystar.functions.timestamps import exact_seconds_between, instant, seconds_between
 from quaystar.operators.batches import latest_batch, rank_batches
 from quaystar.operators.clean import distinct_rows, is_complete
+from quaystar.operators.load import estimated_bytes
 from quaystar.operators.ordered import previous_in_order
 from quaystar.plans.bronze import classify_responses, parsed
 from quaystar.plans.feeds import TIMETABLE
@@ -116,10 +117,20 @@ def null_profile_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keys
 
 
+#: Stored bytes of calls whose keys one task groups.
+KEYS_PART_BYTES = 16 * 1024 * 1024
+
+
 def duplicate_keys_of(raw_calls: DataFrame) -> DataFrame:
+    """Keys that repeat, with their rows counted. Almost every row has a key of its own, so
+    counting before the shuffle would only hold all keys of a task in memory. The rows are
+    dealt out by key first, into as many parts as the table's size asks for."""
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in specs.CALL_KEY])
+    parts = max(raw_calls.sparkSession.sparkContext.defaultParallelism, estimated_bytes(raw_calls) // KEYS_PART_BYTES + 1)
     return (
         raw_calls.where(complete)
+        .select("id", *specs.CALL_KEY)
+        .repartition(parts, *specs.CALL_KEY)
         .groupBy(*specs.CALL_KEY)
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("id").alias("first_id"))
         .where(F.col("n_rows") > 1)

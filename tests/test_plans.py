@@ -4,7 +4,10 @@ per-row reports never funnel data rows through one partition."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from quaystar import specs
+from quaystar.operators.load import estimated_bytes
 from quaystar.plans import analytics, gold, network, quality, silver
 from quaystar.sources.inputs import read_source
 
@@ -51,3 +54,13 @@ def test_row_level_reports_have_no_single_partition_exchange(spark, src):
     for df in [quality.silver_rejects_of(raw), network.journeys_of(raw, offsets), quality.duplicate_keys_of(raw),
                network.stop_headways_of(read_source(spark, src, "timetable_responses"))]:
         assert "SinglePartition" not in plan(df)
+
+
+def test_repeated_keys_are_found_in_parts_by_size(spark, src, monkeypatch):
+    calls = read_source(spark, src, "raw_calls")
+    calls = calls.unionByName(calls.where("id % 3 = 0").withColumn("id", -F.col("id")))
+    expected = calls.dropna(subset=specs.CALL_KEY).groupBy(*specs.CALL_KEY).agg(F.count("id").alias("n_rows"), F.min("id").alias("first_id")).where("n_rows > 1")
+    monkeypatch.setattr(quality, "KEYS_PART_BYTES", estimated_bytes(calls) // 10)
+    found = quality.duplicate_keys_of(calls)
+    assert found.rdd.getNumPartitions() >= 10
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
