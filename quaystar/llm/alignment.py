@@ -27,18 +27,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.llm import hashing
-from quaystar.llm.pieces import SPLIT_PATTERN, PieceEncoder, segment_text, segments
+from quaystar.llm.pieces import SPLIT_PATTERN, PieceEncoder
 from quaystar.llm.tables import stored, table
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text that are aligned at once, and whose pairs are counted together.
 SLICE_BYTES, BATCH_BYTES = 1 << 20, 4 << 20
-#: Pieces that each of a task's encoders remembers.
-MEMORY_PIECES = 500_000
+#: Words that a task remembers, each with the ids of both tokenizers.
+MEMORY_WORDS = 500_000
 #: Larger groups are counted by their distinct ids before they are paired.
 LARGE_GROUP = 4096
 
-_FIRST_SPACE = re.compile("(?<=[^ ]) ")
+_WORD_END = re.compile(r"(?<=[^ ]) (?=\S)")
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = f"batch long, id long, {', '.join(f'{c} long' for c in COUNTS)}, groups_sha256 string, same array<int>, pair array<int>, times array<int>, pairs array<long>, docs array<int>, own_pairs array<long>, own_docs array<int>"
@@ -97,8 +97,8 @@ class Aligner:
         b = [_piece_bytes(piece) for piece in pieces]
         # Without a piece that goes on after a space, words are encoded one by one.
         self._cuts = not any(re.search("[^▁]▁", piece) for piece in pieces)
-        self._byte_words, self._piece_words = (PieceEncoder(f, MEMORY_PIECES) for f in (self._encode_segments, self._encode_words))
-        self._byte_pieces, self._split = PieceEncoder(self._encode_pieces, MEMORY_PIECES), regex.compile(SPLIT_PATTERN).findall
+        self._both = PieceEncoder(self._encode_words, MEMORY_WORDS)
+        self._byte_pieces, self._split = PieceEncoder(self._encode_pieces), regex.compile(SPLIT_PATTERN).findall
         self.a, self.b = Vocabulary(a, (b",", b"|")), Vocabulary(b, (b",", b";"))
         lists = self.a.texts + self.b.texts
         self._list_lengths = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -108,30 +108,31 @@ class Aligner:
         #: For each A id the B id with the same bytes, or -1.
         self.same = np.array([ids.get(token, -1) for token in a])
 
-    def _encode_segments(self, found: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = self._byte_pieces([self._split(segment_text(s)) for s in found])
-        return ids, np.diff(bounds)
-
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return _flat([x.ids for x in self._byte.encode_batch_fast(pieces, add_special_tokens=False)])
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokenizer puts a space before each word, but not before nothing."""
-        space = self._piece.piece_to_id("▁")
-        return _flat([ids or [space] for ids in self._piece.encode(words, num_threads=1)])
+        """A's ids of each word and the space before it, then B's, which puts this space
+        there itself. B's are numbered after all of A's."""
+        a, bounds = self._byte_pieces([self._split(f" {w}") for w in words])
+        b, n_b = _flat(self._piece.encode(words, num_threads=1))
+        n_a, word = np.diff(bounds), np.arange(len(words))
+        order = np.argsort(np.concatenate([np.repeat(word, n_a), np.repeat(word, n_b)]), kind="stable")
+        return np.concatenate([a, b + len(self.same)])[order], n_a + n_b
 
     def _words(self, text: str) -> list[str]:
-        """The text cut at the first space after each other character, without this space."""
+        """The text cut at single spaces, without these. Neither tokenizer joins characters
+        across such a place."""
         if not text:
             return []
-        return _FIRST_SPACE.split(text) if self._cuts else [text]
+        return _WORD_END.split(text) if self._cuts else [text]
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of both tokenizers, and the text that each belongs to."""
-        a, a_at = self._byte_words([segments(f" {t}") if t else [] for t in texts])
-        b, b_at = self._piece_words([self._words(t) for t in texts])
-        owner = lambda bounds: np.repeat(np.arange(len(texts)), np.diff(bounds))
-        return a.astype(np.int64), owner(a_at), b.astype(np.int64), owner(b_at)
+        ids, bounds = self._both([self._words(t) for t in texts])
+        ids, text = ids.astype(np.int64), np.repeat(np.arange(len(texts)), np.diff(bounds))
+        is_a = ids < len(self.same)
+        return ids[is_a], text[is_a], ids[~is_a] - len(self.same), text[~is_a]
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray]:
         """The counts of each text, and flat arrays: ``same`` and ``same_text`` for groups of

@@ -9,6 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from quaystar.llm import alignment
+from quaystar.llm.pieces import PieceEncoder
 
 
 def plain(rows, folder):
@@ -57,6 +58,18 @@ def test_matches_plain_version(spark, small, odd_texts, tokenizers, monkeypatch,
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, plain([tuple(r) for r in docs.collect()], tokenizers)))
 
 
+def test_both_tokenizers_share_remembered_words(tokenizers):
+    files = []
+    for name in (alignment.BYTE_TOKENIZER, alignment.PIECE_TOKENIZER):
+        with open(os.path.join(tokenizers, name), "rb") as f:
+            files.append(f.read())
+    aligner = alignment.Aligner(*files)
+    words = [f"{a}{b}" for a in "bcdfghjk" for b in "aeiou"]
+    aligner.align([" ".join(words)])
+    # Each word once, and once as a piece of the byte-level tokenizer.
+    assert sum(len(x._places) for x in vars(aligner).values() if isinstance(x, PieceEncoder)) == 2 * len(words)
+
+
 def test_large_groups_and_no_rows(spark, odd_texts, tokenizers, monkeypatch):
     paths = [os.path.join(tokenizers, x) for x in (alignment.BYTE_TOKENIZER, alignment.PIECE_TOKENIZER)]
     want = sorted(map(repr, map(tuple, alignment.align_tokenizers(odd_texts, *paths).collect())))
