@@ -72,7 +72,7 @@ def _by_text(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s in hashing.slices(batch.column("text")):
+            for s in hashing.slices(batch.column("text"), hashing.SMALL_SLICE_BYTES):
                 text, number, digest, at, _ = _lines(s, shingle_words)
                 per_text = np.searchsorted(text, np.arange(s.last - s.first + 1))
                 breaks = np.concatenate([[0], np.cumsum(s.data == hashing.NEWLINE)])[s.offsets]
@@ -86,7 +86,7 @@ def _by_text(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _first_tokens(percent: int, shingle_words: int):
     def sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for s in hashing.slices(batch.column("text")):
+        for s in hashing.slices(batch.column("text"), hashing.SMALL_SLICE_BYTES):
             _, _, digest, at, tokens = _lines(s, shingle_words)
             n = np.diff(at)
             first = n - _need(n, percent) + _in_common(n)
@@ -115,7 +115,7 @@ def _line_sets(docs: DataFrame, bits: np.ndarray, shingle_words: int) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s in hashing.slices(batch.column("text")):
+            for s in hashing.slices(batch.column("text"), hashing.SMALL_SLICE_BYTES):
                 _, _, digest, at, tokens = _lines(s, shingle_words)
                 bit = digest & (8 * len(shared.value) - 1)
                 kept = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
@@ -126,15 +126,23 @@ def _line_sets(docs: DataFrame, bits: np.ndarray, shingle_words: int) -> DataFra
     return docs.select("text").mapInArrow(run, "digest long, tokens array<long>")
 
 
+def _to_compare(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """Lines of ``later`` and earlier ones that share a token of both prefixes and may be
+    similar: (digest, n, other_digest, other_n)."""
+    other = earlier.select("token", *(F.col(c).alias(f"other_{c}") for c in ("digest", "n", "place", "held", "at")))
+    least = F.ceil((F.col("n") + F.col("other_n")) * percent / (100 + percent))
+    length = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    # At best all tokens up to this one are in both, but for those that one line alone
+    # holds, and all after it. Edits of one line that differ too much to be similar mostly
+    # have such tokens, so that they are not compared with one another.
+    position = F.least("held", "other_held") + F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) >= least
+    return later.join(other, "token").where((F.col("other_at") < F.col("at")) & length & position).select("digest", "n", "other_digest", "other_n").distinct()
+
+
 def _pairs(later: DataFrame, earlier: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Digests of ``later`` that are similar to an earlier line with which they share a
     token of both prefixes."""
-    other = earlier.select("token", *(F.col(c).alias(f"other_{c}") for c in ("digest", "n", "place", "at")))
-    least = F.ceil((F.col("n") + F.col("other_n")) * percent / (100 + percent))
-    length = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
-    # At best all tokens up to this one are in both, and all after it.
-    position = F.least("place", "other_place") + F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) >= least
-    pairs = later.join(other, "token").where((F.col("other_at") < F.col("at")) & length & position).select("digest", "n", "other_digest", "other_n").distinct()
+    pairs = _to_compare(later, earlier, percent)
     a, b = sets.select("digest", "tokens"), sets.select(F.col("digest").alias("other_digest"), F.col("tokens").alias("other_tokens"))
     common = F.size(F.array_intersect("tokens", "other_tokens"))
     return pairs.join(a, "digest").join(b, "other_digest").where(100 * common >= percent * (F.col("n") + F.col("other_n") - common)).select("digest").distinct()
@@ -148,10 +156,10 @@ def _near_copies(sets: DataFrame, percent: int) -> DataFrame:
     held = held.join(sets.select("digest", "n", "at", "copies"), "digest").where(100 * F.size("open") >= percent * F.col("n"))
     # Tokens of one line only come first and match nothing; the rest follow by rarity.
     alone = F.col("n") - F.size("open")
-    prefix = held.select("digest", "n", "at", "copies", alone.alias("alone"), F.posexplode("open").alias("k", "x")).select("digest", "n", "at", "copies", (F.col("alone") + F.col("k") + 1).alias("place"), F.col("x")["token"].alias("token"))
+    prefix = held.select("digest", "n", "at", "copies", alone.alias("alone"), F.posexplode("open").alias("k", "x")).select("digest", "n", "at", "copies", (F.col("alone") + F.col("k") + 1).alias("place"), (F.col("k") + 1).alias("held"), F.col("x")["token"].alias("token"))
     prefix = stored(prefix.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1), "line-prefixes")
 
-    most = prefix.groupBy("token").agg(F.max_by(F.struct("digest", "n", "place", "at"), F.struct("copies", "digest")).alias("x")).select("token", "x.*")
+    most = prefix.groupBy("token").agg(F.max_by(F.struct("digest", "n", "place", "held", "at"), F.struct("copies", "digest")).alias("x")).select("token", "x.*")
     settled = stored(_pairs(prefix, most, sets, percent), "settled-lines")
     return settled.unionByName(_pairs(prefix.join(settled, "digest", "left_anti"), prefix, sets, percent))
 

@@ -40,7 +40,7 @@ LEADER_PASSES = 4
 
 def _sets(column: str, shingle_words: int):
     def sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for s in hashing.slices(batch.column(column)):
+        for s in hashing.slices(batch.column(column), hashing.SMALL_SLICE_BYTES):
             tokens, bounds = hashing.shingles(*hashing.words(s.data, s.offsets), shingle_words)
             yield hashing.digests(tokens, bounds), tokens, bounds
 

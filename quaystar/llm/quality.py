@@ -188,7 +188,7 @@ def fit_ranking(lots: DataFrame, width: int) -> QualityModel:
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
-        for s in hashing.slices(batch.column("text")):
+        for s in hashing.slices(batch.column("text"), hashing.SMALL_SLICE_BYTES):
             yield batch.slice(s.first, s.last - s.first), features(s.data, s.offsets)
 
 
@@ -230,7 +230,7 @@ def keep_good_texts(docs: DataFrame, model: QualityModel, text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [shared.value.score(features(s.data, s.offsets)) >= CUT for s in hashing.slices(batch.column(place))]
+            good = [shared.value.score(features(s.data, s.offsets)) >= CUT for s in hashing.slices(batch.column(place), hashing.SMALL_SLICE_BYTES)]
             if good:
                 yield batch.filter(pa.array(np.concatenate(good)))
 

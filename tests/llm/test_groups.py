@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from quaystar.llm import line_dedup as line_dedup_module
 from quaystar.llm import near_duplicates as near_duplicates_module
 from quaystar.llm.contamination import contamination
 from quaystar.llm.line_dedup import dedup_lines, documents_without_repeated_lines
@@ -97,6 +98,23 @@ def test_repeated_lines(spark):
     assert got == without_repeats(rows)
 
 
+def test_distant_edits_of_a_line_are_not_compared(spark, monkeypatch):
+    # Made-up edits of one line, each too far from it and from all others to be similar.
+    line = lambda k: " ".join(f"edit{k}" if k and p % 40 == 20 else f"w{p}" for p in range(120))
+    rows = [(k, line(k)) for k in range(40)]
+    compared, found = [], line_dedup_module._to_compare
+
+    def count(*args):
+        pairs = found(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup_module, "_to_compare", count)
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == without_repeats(rows) == dict(rows)
+    assert len(compared) == 2 and sum(compared) < 2 * len(rows)
+
+
 def test_texts_of_documents_without_repeated_lines(spark, small):
     docs = [tuple(r) for r in table(spark, small, "documents").select("doc_id", "text").collect()]
     got = {r.doc_id: r.text for r in documents_without_repeated_lines(spark, small).collect()}
