@@ -124,13 +124,26 @@ def _links_near_base(rows: DataFrame, percent: int) -> DataFrame:
     return near.select(F.col("id").alias("src"), F.col("x")["id"].alias("dst"))
 
 
+def _open_groups(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may link with another group by what their whole group has in common
+    with others, and in how many groups each token of several groups is.
+
+    A large group of copies that shares a short passage with others is settled here, once
+    and not for each copy.
+    """
+    union = rows.select("group", F.explode("tokens").alias("token")).distinct()
+    common = union.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    held = union.join(common, "token").groupBy("group").agg(F.count(F.lit(1)).alias("held"))
+    return rows.join(held, "group").where("size - held <= slack").select(rows.columns), common
+
+
 def _links_between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) between different groups of (id, n, size, slack, tokens, group).
 
     ``size`` counts all tokens of a row, those that no other row has included; at most
     ``slack`` of them are missing in a row that it links with.
     """
-    common = rows.select("group", F.explode("tokens").alias("token")).distinct().groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    rows, common = _open_groups(rows)
     held = rows.select("id", F.explode("tokens").alias("token")).join(common, "token").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("open"))
     # Of two linked rows, the one with fewer tokens lacks at most half of the difference.
     half = F.floor(F.col("n") * (100 - percent) / (2 * percent))

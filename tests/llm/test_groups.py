@@ -71,6 +71,15 @@ def test_groups_inside_families(spark, monkeypatch, passes):
     assert got == groups(rows)
 
 
+def test_copies_with_a_common_passage_stay_closed(spark):
+    # Made-up tokens: 30 copies have two of their 50 in common with other texts, which
+    # are alike in nine of ten.
+    rows = [(k, 50, 50, 10, [*range(48), 900, 901], 0) for k in range(30)]
+    rows += [(100 + k, 10, 10, 2, [*range(900, 909), 1000 + k], 100 + k) for k in range(2)]
+    found, _ = near_duplicates_module._open_groups(spark.createDataFrame(rows, "id long, n long, size long, slack long, tokens array<long>, group long"))
+    assert sorted(r.id for r in found.collect()) == [100, 101]
+
+
 def test_groups_of_documents(spark, small):
     docs = table(spark, small, "documents")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
