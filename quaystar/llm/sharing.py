@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Tokens that a task gathers before it packs them, and that a range gets on average.
-#: Packing takes about 130 bytes of memory for each.
+#: Either takes about 130 bytes of memory for each. Spark sorts the packed rows while the
+#: ranges are read, so these are smaller.
 BATCH_TOKENS = 800_000
-RANGE_TOKENS = 800_000
+RANGE_TOKENS = 400_000
 
 PACKED = "slot int, tokens binary, items binary"
 
