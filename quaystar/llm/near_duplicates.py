@@ -142,6 +142,9 @@ def _links_between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> Dat
 
     ``size`` counts all tokens of a row, those that no other row has included; at most
     ``slack`` of them are missing in a row that it links with.
+
+    The steps are written one by one: Spark plans a query anew after each of its shuffles,
+    and all of them in one plan take hundreds of MB of the driver's memory.
     """
     rows, common = _open_groups(rows)
     held = rows.select("id", F.explode("tokens").alias("token")).join(common, "token").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("open"))
@@ -171,13 +174,13 @@ def _links_between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> Dat
     union = rows.select(F.col("group").alias("other_group"), F.explode("tokens").alias("token")).distinct()
     mine = met.where("members > 1").join(rows.select("id", F.explode("tokens").alias("token")), "id").join(union, ["other_group", "token"])
     opened = mine.groupBy("id", "need", "other_group").agg(F.count(F.lit(1)).alias("common")).where("common >= need").select("id", "other_group")
-    opened = opened.unionByName(met.where("members = 1").select("id", "other_group"))
+    opened = stored(opened.unionByName(met.where("members = 1").select("id", "other_group")), "opened")
 
     order = F.struct("size", "id") < F.struct("other_size", "other_id")
     pairs = small.join(opened, "id").join(large, ["other_group", "token"]).where(order & near).select("id", "other_id").distinct()
     a, b = sets.select("id", "n", "tokens"), sets.select(*(F.col(c).alias(f"other_{c}") for c in ("id", "n", "tokens")))
     checked = pairs.join(a, "id").join(b, "other_id").where(_linked(_overlap("tokens", "other_tokens"), "n", "other_n", percent))
-    return checked.select(F.col("id").alias("src"), F.col("other_id").alias("dst"))
+    return stored(checked.select(F.col("id").alias("src"), F.col("other_id").alias("dst")), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT, shingle_words: int = hashing.SHINGLE_WORDS) -> DataFrame:

@@ -56,6 +56,18 @@ def test_groups_of_copies(spark):
     assert got == groups(rows)
 
 
+def test_links_are_found_in_small_plans(spark, monkeypatch):
+    plans, components_of = [], near_duplicates_module.components_of
+
+    def components(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components_of(links)
+
+    monkeypatch.setattr(near_duplicates_module, "components_of", components)
+    near_duplicates(spark.createDataFrame([(k, edited(120, k)) for k in range(9)], "doc_id long, text string"))
+    assert all(p.count("Join") <= 2 for p in plans)
+
+
 @pytest.mark.parametrize("passes", [0, 1])
 def test_groups_inside_families(spark, monkeypatch, passes):
     # Made-up copies of copies: most are too far from the first text to link with it, and
