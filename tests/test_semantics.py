@@ -9,7 +9,7 @@ from builders import call, empty, journey, lines_body, responses, stops_body, ti
 from quaystar import specs
 from quaystar.functions.keys import composite_label, direction_id, prefix_colour
 from quaystar.functions.timestamps import wall_clock
-from quaystar.operators import assign_ids, distinct_rows, drop_incomplete, insert_ignore, latest_batch, upsert
+from quaystar.operators import assign_ids, distinct_rows, drop_incomplete, insert_ignore, latest_batch, nested, upsert
 from quaystar.plans import bronze, gold, silver
 from quaystar.sources.warehouse import ConstraintViolation, Warehouse
 
@@ -131,6 +131,21 @@ def test_payload_flattening_and_rejects(spark):
     assert rows(rejects, "response_id", "reason") == [(2, "invalid_json"), (3, "wrong_shape"), (4, "null_body")]
 
 
+def test_shape_by_outline_equals_the_walk(spark, monkeypatch):
+    # Documents made up for the test: complete ones, and some that lack or misuse an array.
+    whole = timetable_body("2025-03-10T08:00:00+01:00", [journey("A", "0", [call("1A"), call("1B")]), journey("B", "0", [])])
+    odd = [[journey("A", "0", None), journey("B", "0", [call("1A")])], [{"LineRef": "A"}], ["text", None], [journey("A", "0", {"a": 1})], None, "text"]
+    docs = [whole, *[timetable_body("2025-03-10T08:00:00+01:00", x) for x in odd], '{"ServiceDelivery": []}', '{"ServiceDelivery": {}}', "{}", "null", "1", None, whole + "x"]
+    report = lambda: rows(bronze.payload_report(responses(spark, docs), bronze.TIMETABLE), "response_id", "status", "reason", "n_journeys", "n_calls", "response_ts")
+    found = report()
+    with monkeypatch.context() as m:
+        m.setattr(nested, "_outline", lambda root, levels: F.lit(None))
+        assert report() == found
+    # A complete document is not walked.
+    monkeypatch.setattr(nested, "_shape", lambda root, v, spec: F.lit(None))
+    assert report()[0] == found[0]
+
+
 def test_object_in_place_of_array_is_wrong_shape(spark):
     import json
 
