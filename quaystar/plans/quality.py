@@ -162,7 +162,8 @@ def direction_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def direction_conflicts_of(silver_calls: DataFrame) -> DataFrame:
     attrs = ["DirectionRef", "DestinationName", "DestinationShortName", "Via", TS]
-    variants = silver_calls.select(direction_id().alias("id"), *attrs).distinct()
+    named = silver_calls.select("LineRef", *attrs).distinct()
+    variants = named.select(direction_id().alias("id"), *attrs).distinct()
     return (
         variants.groupBy("id")
         .agg(

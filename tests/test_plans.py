@@ -84,3 +84,8 @@ def test_only_calls_with_repeated_keys_are_grouped(spark, monkeypatch, limit):
     assert sorted(r.id for r in new.collect()) == [*range(1, 51)]
     held = calls.where("id in (0, 7)").localCheckpoint()
     assert sorted(r.id for r in silver.new_silver_calls(calls, held).collect()) == [*range(1, 7), *range(8, 50)]
+
+
+def test_directions_are_reduced_before_they_are_sorted(spark):
+    p = plan(gold.directions_of(made_up_calls(spark, 5)))
+    assert p.rindex("HashAggregate") > p.rindex("SortAggregate")
