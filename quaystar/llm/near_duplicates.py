@@ -36,6 +36,10 @@ FAMILY_PERCENT = 50
 #: Passes that look for leaders, each by another order of the tokens. More of them make
 #: fewer and larger families; the links found are the same.
 LEADER_PASSES = 4
+#: Further orders for rows that have found no leader by then, and how similar these have to
+#: be: from a third on, sets of one size differ in no more tokens than either has.
+LATE_ORDERS = 16
+LATE_PERCENT = 33
 
 
 def _sets(column: str, shingle_words: int):
@@ -76,19 +80,36 @@ def _near_leaders(sets: DataFrame, percent: int) -> DataFrame:
     leader among those that do. The row with the fewest tokens of its own leads: it is
     the nearest to what the copies started from.
     """
+    led = sets.select(F.col("id").alias("leader"), F.col("n").alias("leader_n"), F.col("tokens").alias("leader_tokens"))
+    first = F.min_by("id", F.struct(F.col("n") - F.size("tokens"), "id")).alias("leader")
     found = []
     for turn in range(LEADER_PASSES):
-        keyed = sets.withColumn("key", F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(turn)))))
-        first = keyed.groupBy("key").agg(F.min_by("id", F.struct(F.col("n") - F.size("tokens"), "id")).alias("leader"), F.count(F.lit(1)).alias("rows"))
-        led = sets.select(F.col("id").alias("leader"), F.col("n").alias("leader_n"), F.col("tokens").alias("leader_tokens"))
-        leaders = first.where("rows > 1").select("key", "leader").join(led, "leader")
-        met = keyed.join(leaders, "key").where("id != leader").withColumn("common", _overlap("tokens", "leader_tokens"))
-        own, linked = F.col("leader_n") - F.size("leader_tokens"), _linked(F.col("common"), "n", "leader_n", percent)
-        near = met.where(_linked(F.col("common"), "n", "leader_n", min(percent, FAMILY_PERCENT)))
-        found.append(stored(near.select("id", "leader", own.alias("own"), linked.alias("linked")), "leaders"))
+        keyed = sets.withColumn("key", _least(turn))
+        leaders = keyed.groupBy("key").agg(first, F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key", "leader").join(led, "leader")
+        found.append(_resembling(keyed.join(leaders, "key"), percent))
+    # The few rows still without a leader try more orders at once: one distant copy outside
+    # the family would have all tokens of all its members compared with it.
+    left = stored(sets.join(reduce(DataFrame.unionByName, found).select("id").distinct(), "id", "left_anti"), "left")
+    keyed = left.select("id", (F.col("n") - F.size("tokens")).alias("own"), F.explode(F.array(*(_least(LEADER_PASSES + turn) for turn in range(LATE_ORDERS)))).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min_by("id", F.struct("own", "id")).alias("leader"))
+    met = keyed.join(leaders, "key").where("id != leader").select("id", "leader").distinct()
+    found.append(_resembling(met.join(left, "id").join(led, "leader"), percent, LATE_PERCENT))
     return reduce(DataFrame.unionByName, found)
 
 
+def _least(turn: int) -> F.Column:
+    """The least of a row's tokens in the random order ``turn``."""
+    return F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(turn))))
+
+
+def _resembling(met: DataFrame, percent: int, family_percent: int = FAMILY_PERCENT) -> DataFrame:
+    """The rows of ``met`` that resemble the leader beside them."""
+    met = met.where("id != leader").withColumn("common", _overlap("tokens", "leader_tokens"))
+    own, linked = F.col("leader_n") - F.size("leader_tokens"), _linked(F.col("common"), "n", "leader_n", percent)
+    near = met.where(_linked(F.col("common"), "n", "leader_n", min(percent, family_percent)))
+    return stored(near.select("id", "leader", own.alias("own"), linked.alias("linked")), "leaders")
+
+
 def _families(near: DataFrame) -> DataFrame:
     """(id, base) of the rows in families of two or more."""
     up = near.groupBy("id").agg(F.min_by("leader", F.struct("own", "leader")).alias("base"))
@@ -125,16 +146,26 @@ def _links_near_base(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_groups(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may link with another group by what their whole group has in common
-    with others, and in how many groups each token of several groups is.
+    """The rows that may link with another group by what they have in common with others,
+    and in how many groups each token of several groups is.
 
-    A large group of copies that shares a short passage with others is settled here, once
-    and not for each copy.
+    A large group of copies that shares a short passage with others is settled here: at once
+    by the tokens of the whole group, or else each copy by its own. Copies are alike, so of
+    each only the tokens that one row of the group lacks are looked up.
     """
     union = rows.select("group", F.explode("tokens").alias("token")).distinct()
-    common = union.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    common = stored(union.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1"), "common")
     held = union.join(common, "token").groupBy("group").agg(F.count(F.lit(1)).alias("held"))
-    return rows.join(held, "group").where("size - held <= slack").select(rows.columns), common
+    rows = stored(rows.join(held, "group").where("size - held <= slack").select(rows.columns), "open-groups")
+
+    model = rows.groupBy("group").agg(F.min_by("tokens", F.struct(F.col("id") != F.col("group"), "id")).alias("model"))
+    known = model.select("group", F.explode("model").alias("token")).join(common, "token").groupBy("group").agg(F.collect_list("token").alias("known"))
+    model = model.join(known, "group", "left").withColumn("known", F.coalesce("known", F.array().cast("array<long>")))
+    apart = rows.join(model, "group").select("id", _overlap("tokens", "known").alias("known"), F.array_except("tokens", "model").alias("apart"))
+    apart = stored(apart, "apart")
+    own = apart.select("id", F.explode("apart").alias("token")).join(common, "token").select("id", F.lit(1).alias("known"))
+    held = apart.select("id", "known").unionByName(own).groupBy("id").agg(F.sum("known").alias("held"))
+    return rows.join(held, "id").where("size - held <= slack").select(rows.columns), common
 
 
 def _links_between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

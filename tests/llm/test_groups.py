@@ -92,6 +92,23 @@ def test_copies_with_a_common_passage_stay_closed(spark):
     assert sorted(r.id for r in found.collect()) == [100, 101]
 
 
+def test_copies_stay_closed_if_only_their_group_has_enough_in_common(spark):
+    # Made-up tokens: 30 copies, each with one of 30 tokens of other texts. Together they
+    # have more in common with those than one text has tokens.
+    rows = [(k, 50, 50, 10, [*range(48), 900 + k, 2000 + k], 0) for k in range(30)] + [(100, 50, 50, 10, [*range(20), *range(900, 930)], 100)]
+    rows += [(200 + k, 50, 50, 10, [*range(3000, 3045), *range(5 * k, 5 * k + 5)], 200 + k) for k in range(2)]
+    found, _ = near_duplicates_module._open_groups(spark.createDataFrame(rows, "id long, n long, size long, slack long, tokens array<long>, group long"))
+    assert sorted(r.id for r in found.collect()) == [100, 200, 201]
+
+
+def test_distant_copies_join_the_family(spark):
+    # Made-up tokens: copies that hold 80 of 160, too few to find the first text in most orders.
+    random = Random(3)
+    rows = [(0, 160, [*range(160)])] + [(k, 160, [*random.sample(range(160), 90), *range(1000 * k, 1000 * k + 70)]) for k in range(1, 60)]
+    near = near_duplicates_module._near_leaders(spark.createDataFrame(rows, "id long, n long, tokens array<long>"), 80)
+    assert {r.id for r in near.select("id").collect()} >= set(range(2, 60))
+
+
 def test_groups_of_documents(spark, small):
     docs = table(spark, small, "documents")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
