@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Tokens that a task gathers before it packs them, and that a range gets on average.
-#: Either takes about 130 bytes of memory for each. Spark sorts the packed rows while the
-#: ranges are read, so these are smaller.
-BATCH_TOKENS = 800_000
+#: Either takes about 130 bytes of memory for each, and idle workers keep much of it.
+BATCH_TOKENS = 400_000
 RANGE_TOKENS = 400_000
 
 PACKED = "slot int, tokens binary, items binary"
@@ -67,6 +66,24 @@ def _pack(tokens: np.ndarray, items: np.ndarray, slots: int, seed: int) -> pa.Re
     return pa.RecordBatch.from_arrays([pa.array(slot[at].astype(np.int32)), *packed], ["slot", "tokens", "items"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch], sets: Sets, slots: int) -> Iterator[pa.RecordBatch]:
+    """All tokens of ``batches``, packed ``BATCH_TOKENS`` at a time however long a text is."""
+    tokens, items = np.empty(BATCH_TOKENS, np.uint64), np.empty(BATCH_TOKENS, np.int64)
+    size = turn = 0
+    for batch in batches:
+        for keys, found, bounds in sets(batch):
+            owners, at = np.repeat(keys, np.diff(bounds)), 0
+            while at < len(found):
+                n = min(len(found) - at, BATCH_TOKENS - size)
+                tokens[size : size + n], items[size : size + n] = found[at : at + n], owners[at : at + n]
+                size, at = size + n, at + n
+                if size == BATCH_TOKENS:
+                    yield _pack(tokens, items, slots, turn)
+                    size, turn = 0, turn + 1
+    if size:
+        yield _pack(tokens[:size], items[:size], slots, turn)
+
+
 def _shared_in_slot(key: tuple, rows: pa.Table) -> pa.Table:
     join = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
     tokens, items = join("tokens", np.uint64), join("items", np.int64)
@@ -90,15 +107,6 @@ def shared_tokens(rows: DataFrame, sets: Sets, n_tokens: int) -> DataFrame:
     slots = max(16, n_tokens // RANGE_TOKENS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, turn = [], 0, 0
-        for batch in batches:
-            for keys, tokens, bounds in sets(batch):
-                held.append((tokens, np.repeat(keys, np.diff(bounds))))
-                size += len(tokens)
-                if size >= BATCH_TOKENS:
-                    yield _pack(*(np.concatenate(x) for x in zip(*held, strict=True)), slots, turn)
-                    held, size, turn = [], 0, turn + 1
-        if size:
-            yield _pack(*(np.concatenate(x) for x in zip(*held, strict=True)), slots, turn)
+        return _packed(batches, sets, slots)
 
     return rows.mapInArrow(pack, PACKED).groupBy("slot").applyInArrow(_shared_in_slot, "item long, token long")
