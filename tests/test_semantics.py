@@ -326,3 +326,17 @@ def test_null_in_required_column_refuses_the_load(spark, scratch):
         wh.write("dim_lines", twice)
     assert rows(wh.read("dim_lines"), "LineRef", "LineName") == [("L1", "Line")]
     assert len(wh.loads("dim_lines")) == 1
+
+
+def test_calls_are_written_once_to_stitch_journeys(spark, monkeypatch):
+    from quaystar.plans import network
+
+    labels, written = [], network.written
+    monkeypatch.setattr(network, "written", lambda df, label: labels.append(label) or written(df, label))
+    # A call every 100 s for nearly three hours, with one longer gap.
+    at = F.timestamp_seconds(F.expr("id * 100 + if(id >= 60, 500, 0)"))
+    calls = spark.range(100).select("id", *[F.lit("x").alias(c) for c in ("LineRef", "DirectionRef", "StopCode")], at.alias("ExpectedDepartureTime"), at.alias("ExpectedArrivalTime"))
+    offsets = spark.createDataFrame([], "LineRef string, DirectionRef string, StopCode string, part string, offset long")
+    got = {r.id: r.journey_id for r in network.journeys_of(calls, offsets).collect()}
+    assert got == {k: 60 if k >= 60 else 0 for k in range(100)}
+    assert len(labels) == 1
